@@ -141,8 +141,8 @@ def json_contact_documents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return docs.select(
         "file_path", "element_index",
         D.integer_at(F.col("doc"), "$.id").alias("contact_id"),
-        D.text_at(F.col("doc"), "$.email").alias("email"),
-        D.text_at(F.col("doc"), "$.address.city").alias("city"),
+        D.text_at(F.col("doc_text"), "$.email").alias("email"),
+        D.text_at(F.col("doc_text"), "$.address.city").alias("city"),
         F.col("doc").alias("json_data")), bad
 
 
