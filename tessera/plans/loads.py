@@ -318,3 +318,24 @@ SELECT (SELECT max(customer_id) FROM customers) + row_number() OVER (ORDER BY fi
        first_name, last_name, email, NULL::DATE AS signup_date, file_path AS source_file, line_no AS source_line
 FROM c
 """
+
+
+def run_external_load(spark: SparkSession, uri: str, target: str) -> DataFrame:
+    """The external load as a job: the loaded rows, or no rows when the load
+    is refused for a bad record (the refusal is logged; nothing is written)."""
+    import logging
+
+    try:
+        return load_external_location(spark, uri, target)
+    except BadLoadError as err:
+        logging.getLogger(__name__).error("external contact load refused: %s", err)
+        schema = ", ".join(f"{c} string" for c in S.EXTERNAL_CONTACT_FIELDS) + \
+            ", file_path string, line_no bigint"
+        return spark.createDataFrame([], schema)
+
+EXTERNAL_CONTACT_LOAD_SQL = _records_sql(
+    r"starts_with(file_path, 'stage/contacts/') AND regexp_full_match(file_path, '.*\.csv')", "|") + r"""
+SELECT """ + ", ".join(f"nullif(fields[{i + 1}], '') AS {n}" for i, n in enumerate(S.EXTERNAL_CONTACT_FIELDS)) + r""",
+       file_path, line_no::BIGINT AS line_no
+FROM rec WHERE NOT EXISTS (SELECT 1 FROM rec WHERE len(fields) <> 10)
+"""

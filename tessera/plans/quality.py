@@ -278,3 +278,53 @@ def length_violations(df: DataFrame, key: str, max_lengths: dict[str, int]) -> D
 def customer_schema_conformance(spark: SparkSession, folder: str) -> DataFrame:
     return length_violations(read_table(spark, folder, "customers"), "customer_id",
                              CUSTOMER_MAX_LENGTHS)
+
+
+# --- reference SQL (DuckDB), for the rule tables as given --------------------
+
+_CUSTOMER_STATUS = """CASE WHEN email IS NULL THEN 'ERR_EMAIL_MISSING'
+            WHEN NOT contains(email, '@') THEN 'ERR_EMAIL_SHAPE'
+            WHEN first_name IS NULL THEN 'ERR_FIRST_NAME_MISSING' ELSE 'PASS' END"""
+
+CUSTOMER_VALIDATION_SQL = f"""
+SELECT customer_id, first_name, last_name, email, signup_date,
+       {_CUSTOMER_STATUS} AS validation_status
+FROM customers
+"""
+
+CUSTOMER_QUARANTINE_SQL = f"""
+SELECT * FROM ({CUSTOMER_VALIDATION_SQL}) WHERE validation_status <> 'PASS'
+"""
+
+PRODUCT_VALIDATION_SQL = """
+SELECT product_id, product_name, category, unit_price,
+       CASE WHEN unit_price IS NULL THEN 'ERR_PRICE_MISSING' ELSE 'PASS' END AS validation_status
+FROM products
+"""
+
+ORDER_VALIDATION_SQL = """
+SELECT order_id, customer_id, order_date, status,
+       CASE WHEN status IS NULL THEN 'ERR_STATUS_MISSING' ELSE 'PASS' END AS validation_status
+FROM shop_orders
+"""
+
+VALIDATION_FAILURE_SUMMARY_SQL = f"""
+WITH s AS (
+  SELECT 'customers' AS source_table, {_CUSTOMER_STATUS} AS validation_status FROM customers
+  UNION ALL SELECT 'products', CASE WHEN unit_price IS NULL THEN 'ERR_PRICE_MISSING' ELSE 'PASS' END FROM products
+  UNION ALL SELECT 'shop_orders', CASE WHEN status IS NULL THEN 'ERR_STATUS_MISSING' ELSE 'PASS' END FROM shop_orders
+)
+SELECT source_table, validation_status, count(*) AS row_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY source_table) AS share
+FROM s GROUP BY 1, 2
+"""
+
+PRODUCT_CONFIG_MAPPING_SQL = """
+SELECT product_id, product_name, category, unit_price,
+       trim(product_name, ' ') AS PRODUCT_NAME_STD, trim(upper(category), ' ') AS CATEGORY_STD
+FROM products
+"""
+
+ORDER_CONFIG_MAPPING_SQL = """
+SELECT order_id, customer_id, order_date, status, upper(status) AS STATUS_STD FROM shop_orders
+"""

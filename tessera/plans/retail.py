@@ -467,3 +467,89 @@ def table_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Any ``n`` rows of customers, as a quick look at the table."""
     return _customers(spark, folder).select(
         "customer_id", "first_name", "last_name", "email", "signup_date").limit(n)
+
+
+# --- basket_pairs -----------------------------------------------------------
+
+BASKET_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_items),
+p AS (
+  SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
+  FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+  GROUP BY 1, 2
+)
+SELECT product_a, product_b, orders,
+       orders / (SELECT count(DISTINCT order_id) FROM order_items) AS support
+FROM p ORDER BY orders DESC, product_a, product_b LIMIT 100
+"""
+
+
+def _pair_counts(baskets: DataFrame) -> DataFrame:
+    a = baskets.select("order_id", F.col("product_id").alias("product_a"))
+    b = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    return a.join(b, "order_id").where(F.col("product_a") < F.col("product_b")) \
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def top_basket_pairs(items: DataFrame, k: int = 100, seed_products: int = 16) -> DataFrame:
+    """The ``k`` product pairs bought together in the most orders, exactly.
+
+    Counting every pair of every basket is quadratic in basket size. A pair
+    held by ``c`` orders needs both products in at least ``c`` orders, so:
+
+    1. count the pairs among the ``seed_products`` most frequent products;
+       the k-th best of those counts, ``t``, is a lower bound on the k-th best
+       count overall;
+    2. count pairs only among products found in at least ``t`` orders. Every
+       pair of the true top k (ties included) is among them.
+
+    Baskets are only expanded into pairs of frequent products, and the
+    scalars that reach the driver are ``t`` and the order count.
+    """
+    baskets = items.select("order_id", "product_id").distinct()
+    support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    seed = support.orderBy(F.desc("n"), F.asc("product_id")).limit(max(seed_products, 2))
+    seed_pairs = _pair_counts(baskets.join(F.broadcast(seed.select("product_id")), "product_id",
+                                           "left_semi"))
+    kth = seed_pairs.orderBy(F.desc("orders")).limit(k).agg(
+        F.count(F.lit(1)).alias("n"), F.min("orders").alias("t")).first()
+    floor = kth["t"] if kth["n"] >= k else 1
+    frequent = support.where(F.col("n") >= floor).select("product_id")
+    pairs = _pair_counts(baskets.join(frequent, "product_id", "left_semi"))
+    total_orders = items.select("order_id").distinct().count()
+    return pairs.orderBy(F.desc("orders"), F.asc("product_a"), F.asc("product_b")).limit(k).select(
+        "product_a", "product_b", "orders",
+        (F.col("orders") / F.lit(float(total_orders) if total_orders else None)).alias("support"))
+
+
+def basket_pairs(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    return top_basket_pairs(_items(spark, folder), k)
+
+
+# --- column_defaults_on_insert ----------------------------------------------
+
+# The declared orders table: columns in table order and the defaults of the
+# columns an insert may omit.
+ORDERS_DECLARED = [("order_id", "bigint"), ("customer_id", "bigint"), ("order_date", "date"),
+                   ("status", "string"), ("created_at", "timestamp_ntz"),
+                   ("updated_at", "timestamp_ntz")]
+
+
+def order_defaults(now=None) -> dict:
+    stamp = F.lit(now).cast("timestamp_ntz") if now is not None else F.localtimestamp()
+    return {"status": F.lit("PLACED"), "created_at": stamp}
+
+
+def insert_orders(rows: DataFrame, now=None) -> DataFrame:
+    """Conform an insert into the declared orders table: omitted columns get
+    their default (status PLACED, created_at now) or NULL; supplied columns,
+    explicit NULLs included, are kept."""
+    from tessera.operators.schema import apply_defaults
+
+    return apply_defaults(rows, ORDERS_DECLARED, order_defaults(now))
+
+
+def column_defaults_on_insert(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert the shop orders with their four columns; timestamps default."""
+    rows = _orders(spark, folder).select("order_id", "customer_id", "order_date", "status")
+    return insert_orders(rows)

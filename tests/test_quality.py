@@ -8,20 +8,10 @@ from tessera.plans import customers as C
 from tessera.plans import quality as Q
 from tests.compare import rows_of, same_rows
 
-CUSTOMER_VALIDATION_SQL = """
-SELECT customer_id, first_name, last_name, email, signup_date,
-       CASE WHEN email IS NULL THEN 'ERR_EMAIL_MISSING'
-            WHEN NOT contains(email, '@') THEN 'ERR_EMAIL_SHAPE'
-            WHEN first_name IS NULL THEN 'ERR_FIRST_NAME_MISSING'
-            ELSE 'PASS' END AS validation_status
-FROM customers
-"""
-
-
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_customer_validation_with_given_rules(spark, request, which):
     folder = request.getfixturevalue(which)
-    same_rows(Q.customer_validation(spark, folder), folder, CUSTOMER_VALIDATION_SQL)
+    same_rows(Q.customer_validation(spark, folder), folder, Q.CUSTOMER_VALIDATION_SQL)
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])
@@ -152,30 +142,20 @@ def test_order_mapping(spark, sf):
     assert out.columns == ["order_id", "customer_id", "order_date", "status", "STATUS_STD"]
 
 
-VALIDATION_FAILURE_SUMMARY_SQL = """
-WITH s AS (
-  SELECT 'customers' AS source_table,
-         CASE WHEN email IS NULL THEN 'ERR_EMAIL_MISSING' WHEN NOT contains(email, '@') THEN 'ERR_EMAIL_SHAPE'
-              WHEN first_name IS NULL THEN 'ERR_FIRST_NAME_MISSING' ELSE 'PASS' END AS validation_status
-  FROM customers
-  UNION ALL SELECT 'products', CASE WHEN unit_price IS NULL THEN 'ERR_PRICE_MISSING' ELSE 'PASS' END FROM products
-  UNION ALL SELECT 'shop_orders', CASE WHEN status IS NULL THEN 'ERR_STATUS_MISSING' ELSE 'PASS' END FROM shop_orders
-)
-SELECT source_table, validation_status, count(*) AS row_count,
-       count(*) / sum(count(*)) OVER (PARTITION BY source_table) AS share
-FROM s GROUP BY 1, 2
-"""
-
-
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_validation_failure_summary(spark, request, which):
     folder = request.getfixturevalue(which)
-    same_rows(Q.validation_failure_summary(spark, folder), folder, VALIDATION_FAILURE_SUMMARY_SQL)
+    same_rows(Q.validation_failure_summary(spark, folder), folder, Q.VALIDATION_FAILURE_SUMMARY_SQL)
 
 
 SIMPLE = [
     (Q.customer_column_profile, Q.CUSTOMER_COLUMN_PROFILE_SQL),
     (Q.customer_schema_conformance, Q.CUSTOMER_SCHEMA_CONFORMANCE_SQL),
+    (Q.customer_quarantine, Q.CUSTOMER_QUARANTINE_SQL),
+    (Q.product_validation, Q.PRODUCT_VALIDATION_SQL),
+    (Q.order_validation, Q.ORDER_VALIDATION_SQL),
+    (Q.product_config_mapping, Q.PRODUCT_CONFIG_MAPPING_SQL),
+    (Q.order_config_mapping, Q.ORDER_CONFIG_MAPPING_SQL),
     (C.duplicate_customer_emails, C.DUPLICATE_CUSTOMER_EMAILS_SQL),
     (C.email_domain_profile, C.EMAIL_DOMAIN_PROFILE_SQL),
     (C.key_violations, C.KEY_VIOLATIONS_SQL),

@@ -16,6 +16,7 @@ QUERIES = [
     (retail.order_status_monthly, retail.ORDER_STATUS_MONTHLY_SQL),
     (retail.revenue_rollup, retail.REVENUE_ROLLUP_SQL),
     (retail.customer_cohort_retention, retail.CUSTOMER_COHORT_RETENTION_SQL),
+    (retail.basket_pairs, retail.BASKET_PAIRS_SQL),
 ]
 
 
@@ -36,3 +37,11 @@ def test_table_preview(spark, sf):
     rows = retail.table_preview(spark, sf).collect()
     assert len(rows) == 5
     assert len({r.customer_id for r in rows}) == 5
+
+
+def test_basket_pairs_pruning_is_exact_on_small_seeds(spark, sf):
+    from tests.compare import duckdb_rows
+    items = spark.read.parquet(f"{sf}/order_items.parquet")
+    got = [tuple(r) for r in retail.top_basket_pairs(items, k=30, seed_products=2).collect()]
+    want = duckdb_rows(sf, retail.BASKET_PAIRS_SQL.replace("LIMIT 100", "LIMIT 30"))
+    assert sorted((a, b, n) for a, b, n, _ in got) == sorted((a, b, n) for a, b, n, _ in want)
