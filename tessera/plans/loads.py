@@ -86,6 +86,12 @@ def contact_file_load(spark: SparkSession, folder: str) -> DataFrame:
     return run_contact_load(spark, stage(spark, folder), run_dir(spark, "contact_file_load")).rows
 
 
+def contact_load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per selected pipe file: loaded, skipped (a bad record) or empty, with
+    its record and bad-record counts."""
+    return run_contact_load(spark, stage(spark, folder), run_dir(spark, "contact_load")).outcomes
+
+
 def contact_load_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Every record the pipe file load rejected, with file, line and reason."""
     return run_contact_load(spark, stage(spark, folder), run_dir(spark, "contact_load")).errors
@@ -339,3 +345,16 @@ SELECT """ + ", ".join(f"nullif(fields[{i + 1}], '') AS {n}" for i, n in enumera
        file_path, line_no::BIGINT AS line_no
 FROM rec WHERE NOT EXISTS (SELECT 1 FROM rec WHERE len(fields) <> 10)
 """
+
+CONTACT_LOAD_OUTCOMES_SQL = _records_sql(
+    r"regexp_full_match(file_path, '.*/contacts[0-9]+\.csv')", "|") + r"""
+, bad AS (
+  SELECT *, CASE WHEN len(fields) <> 10 THEN 'FIELD_COUNT'
+                 WHEN NOT regexp_full_match(fields[1], '[+-]?[0-9]+') OR TRY_CAST(fields[1] AS BIGINT) IS NULL
+                 THEN 'BAD_ID' END AS error_code FROM rec
+), v AS (SELECT file_path, count(*) AS records, count(error_code) AS bad_records FROM bad GROUP BY 1)
+SELECT f.file_path,
+       CASE WHEN coalesce(v.records, 0) = 0 THEN 'empty' WHEN v.bad_records > 0 THEN 'skipped' ELSE 'loaded' END AS outcome,
+       coalesce(v.records, 0) AS records, coalesce(v.bad_records, 0) AS bad_records
+FROM sel f LEFT JOIN v USING (file_path)
+"""

@@ -71,7 +71,30 @@ def drain_once(changes: DataFrame, log_path: str, checkpoint: str, after_version
     return read_log(changes.sparkSession, log_path)
 
 
+def wait_idle(query: StreamingQuery, timeout: float = 600.0, poll: float = 0.2) -> None:
+    """Block until the query has run at least one trigger and none is active.
+
+    With a processing-time trigger the first trigger fires at start and takes
+    everything pending; once it is done the query waits for its next slot.
+    """
+    import time
+
+    deadline = time.monotonic() + timeout
+    while time.monotonic() < deadline:
+        if query.exception() is not None:
+            raise query.exception()
+        status = query.status
+        if status["message"] == "Waiting for next trigger" and not status["isTriggerActive"]:
+            return
+        time.sleep(poll)
+    raise TimeoutError(f"streaming query {query.id} still busy after {timeout} s")
+
+
 def suspend(query: StreamingQuery) -> None:
-    """Finish the work already pending, then stop; the checkpoint keeps the position."""
-    query.processAllAvailable()
+    """Let the running trigger finish, then stop; the checkpoint keeps the position.
+
+    Stopping mid-batch would also be safe: the uncommitted batch is replayed
+    on resume and the log's anti-join keeps it from being written twice.
+    """
+    wait_idle(query)
     query.stop()

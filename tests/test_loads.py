@@ -13,6 +13,7 @@ QUERIES = [
     (L.stage_file_select, L.STAGE_FILE_SELECT_SQL),
     (L.contact_file_load, L.CONTACT_FILE_LOAD_SQL),
     (L.contact_load_errors, L.CONTACT_LOAD_ERRORS_SQL),
+    (L.contact_load_outcomes, L.CONTACT_LOAD_OUTCOMES_SQL),
     (L.comma_contact_load, L.COMMA_CONTACT_LOAD_SQL),
     (L.contacts_to_customers, L.CONTACTS_TO_CUSTOMERS_SQL),
 ]
