@@ -18,9 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.sequence import with_previous
+
 INSERT = "INSERT"
 DELETE = "DELETE"
 META = ["_version", "_changed_at", "_action", "_is_update"]
@@ -139,21 +141,21 @@ def net_changes(changes: DataFrame, key: str, columns: Sequence[str],
     return deletes.unionByName(inserts)
 
 
-def _ordered(key: str) -> Window:
-    return Window.partitionBy(key).orderBy("_version", "_rank")
-
-
 def validity_history(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per INSERT image with ``valid_from`` and ``valid_to``.
 
     ``valid_to`` is the time of the key's next change row after the INSERT
-    (NULL while it is still current).
+    (NULL while it is still current): the previous row in descending
+    (version, action) order, found by a range-partitioned pass that splits
+    keys with very many changes across tasks.
     """
     rows = distinct_changes(changes, key).withColumn("_rank", action_rank(F.col("_action")))
-    with_next = rows.withColumn("valid_to", F.lead("_changed_at").over(_ordered(key)))
+    with_next = with_previous(rows, key, [F.col("_version").desc(), F.col("_rank").desc()],
+                              ["_changed_at"])
     return with_next.where(F.col("_action") == INSERT).select(
-        key, *columns, F.col("_changed_at").alias("valid_from"), "valid_to",
-        F.col("valid_to").isNull().alias("is_current"))
+        key, *columns, F.col("_changed_at").alias("valid_from"),
+        F.col("_prev__changed_at").alias("valid_to"),
+        F.col("_prev__changed_at").isNull().alias("is_current"))
 
 
 def sequence_violations(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -161,16 +163,13 @@ def sequence_violations(changes: DataFrame, key: str, columns: Sequence[str]) ->
 
     The state before a change row is decided by the key's previous row alone
     (present with its image after an INSERT, absent otherwise), so each check
-    needs only ``lag`` over the key's ordered rows, plus a count of actions
-    per (key, version) for unpaired update halves.
+    needs only the previous row in (version, DELETE before INSERT) order,
+    plus a count of actions per (key, version) for unpaired update halves.
     """
     rows = distinct_changes(changes, key).withColumn("_rank", action_rank(F.col("_action")))
-    w = _ordered(key)
-    prev = rows.select(
-        "*",
-        F.lag("_action").over(w).alias("_prev_action"),
-        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in columns])
-    present = F.coalesce(F.col("_prev_action") == INSERT, F.lit(False))
+    prev = with_previous(rows, key, [F.col("_version").asc(), F.col("_rank").asc()],
+                         ["_action", *columns])
+    present = F.coalesce(F.col("_prev__action") == INSERT, F.lit(False))
     same = F.lit(True)
     for c in columns:
         same = same & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
