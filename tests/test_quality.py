@@ -154,8 +154,6 @@ SIMPLE = [
     (Q.customer_quarantine, Q.CUSTOMER_QUARANTINE_SQL),
     (Q.product_validation, Q.PRODUCT_VALIDATION_SQL),
     (Q.order_validation, Q.ORDER_VALIDATION_SQL),
-    (Q.product_config_mapping, Q.PRODUCT_CONFIG_MAPPING_SQL),
-    (Q.order_config_mapping, Q.ORDER_CONFIG_MAPPING_SQL),
     (C.duplicate_customer_emails, C.DUPLICATE_CUSTOMER_EMAILS_SQL),
     (C.email_domain_profile, C.EMAIL_DOMAIN_PROFILE_SQL),
     (C.key_violations, C.KEY_VIOLATIONS_SQL),
@@ -249,3 +247,18 @@ def test_stratified_sample_is_reproducible_and_sized(spark, data_root):
     for stratum, n in totals.items():
         expect = 0.01 * n
         assert abs(sizes.get(stratum, 0) - expect) <= 3 * expect ** 0.5 + 1, (stratum, n)
+
+
+@pytest.mark.parametrize("query,sql", [(Q.product_config_mapping, Q.PRODUCT_CONFIG_MAPPING_SQL),
+                                       (Q.order_config_mapping, Q.ORDER_CONFIG_MAPPING_SQL)])
+def test_mapping_with_given_rules(spark, sf, query, sql):
+    same_rows(query(spark, sf), sf, sql)
+
+
+def test_mapping_skips_rule_without_transformation(spark, odd):
+    # In the odd copy, the rule that trims CATEGORY_STD has no transformation.
+    out = Q.product_config_mapping(spark, odd)
+    want = spark.read.parquet(f"{odd}/products.parquet").select(
+        "product_id", "product_name", "category", "unit_price",
+        F.trim("product_name"), F.upper("category"))
+    assert rows_of(out) == rows_of(want)
