@@ -63,15 +63,16 @@ def stage_file_select(spark: SparkSession, folder: str,
 # --- pipe-delimited typed contacts ------------------------------------------
 
 
-def load_pipe_contacts(files: DataFrame) -> S.LoadResult:
-    return S.load_delimited(S.select_files(files, PIPE_CONTACT_PATTERN), S.PIPE_CONTACTS)
+def load_pipe_contacts(files: DataFrame, staging: str | None = None) -> S.LoadResult:
+    return S.load_delimited(S.select_files(files, PIPE_CONTACT_PATTERN), S.PIPE_CONTACTS,
+                            staging=staging)
 
 
 def run_contact_load(spark: SparkSession, files: DataFrame, target: str) -> S.LoadResult:
     """Load the selected pipe files: append good rows to ``target``/contacts,
     save the error report and the per-file outcomes under ``target``.
     """
-    result = load_pipe_contacts(files)
+    result = load_pipe_contacts(files, staging=f"{target}/_parsed")
     append(result.rows, f"{target}/contacts")
     result.errors.write.mode("overwrite").parquet(f"{target}/load_errors")
     result.outcomes.write.mode("overwrite").parquet(f"{target}/load_outcomes")
@@ -102,8 +103,8 @@ def contact_load_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def comma_contact_load(spark: SparkSession, folder: str) -> DataFrame:
     files = S.select_files(stage(spark, folder), COMMA_CONTACT_PATTERN, COMMA_CONTACT_PREFIX)
-    result = S.load_delimited(files, S.COMMA_CONTACTS)
     target = run_dir(spark, "comma_contact_load")
+    result = S.load_delimited(files, S.COMMA_CONTACTS, staging=f"{target}/_parsed")
     append(result.rows, f"{target}/contacts")
     result.outcomes.write.mode("overwrite").parquet(f"{target}/load_outcomes")
     result.errors.write.mode("overwrite").parquet(f"{target}/load_errors")
@@ -186,8 +187,9 @@ def incremental_load(spark: SparkSession, uploads: DataFrame, target: str) -> Da
         F.col("modified_at").cast("timestamp_ntz").alias("modified_at"), "content")
     new = offered.join(ledger.select(*UPLOAD_KEYS), UPLOAD_KEYS, "left_anti")
     selected = S.select_files(new, PIPE_CONTACT_PATTERN)
-    result = S.load_delimited(selected, S.PIPE_CONTACTS, keys=UPLOAD_KEYS)
     run = uuid.uuid4().hex
+    result = S.load_delimited(selected, S.PIPE_CONTACTS, keys=UPLOAD_KEYS,
+                              staging=f"{target}/_parsed/run={run}")
     rows_path = f"{target}/contacts/run={run}"
     result.rows.write.mode("overwrite").parquet(rows_path)
     result.errors.write.mode("append").parquet(f"{target}/load_errors")

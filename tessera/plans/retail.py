@@ -212,15 +212,16 @@ def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     items = _items(spark, folder)
     products = _products(spark, folder).select(
         "product_id", F.upper(F.trim("category")).alias("category"))
-    # Item rows -> (order, product) -> (order, category): each (order, category)
-    # row is then unique, so counting rows counts distinct orders.
-    per_order_product = items.groupBy("order_id", "product_id").agg(
-        F.sum(line_amount(F.col("quantity"), F.col("unit_price"))).alias("amount"),
-        F.sum("quantity").alias("units"))
+    # Item rows -> (order, category): each (order, category) row is then
+    # unique, so counting rows counts distinct orders. Products are joined to
+    # the raw items (one shuffle of the items, or none when products are
+    # broadcast) rather than after an (order, product) grouping, which would
+    # barely shrink the items and cost a second shuffle.
     per_order_category = (
-        per_order_product.join(products, "product_id")
+        items.join(products, "product_id")
         .groupBy("order_id", "category")
-        .agg(F.sum("amount").alias("amount"), F.sum("units").alias("units"))
+        .agg(F.sum(line_amount(F.col("quantity"), F.col("unit_price"))).alias("amount"),
+             F.sum("quantity").alias("units"))
     )
     months = _orders(spark, folder).select(
         "order_id", F.trunc("order_date", "month").alias("month"))

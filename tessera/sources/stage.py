@@ -147,16 +147,23 @@ class LoadResult:
 
 
 def load_delimited(files: DataFrame, fmt: DelimitedFormat, keys: list[str] | None = None,
-                   id_column: str = "id", field_names: list[str] | None = None) -> LoadResult:
+                   id_column: str = "id", field_names: list[str] | None = None,
+                   staging: str | None = None) -> LoadResult:
     """Parse selected files with whole-file rejection.
 
     ``keys`` identify a file (default ``file_path``; an upload ledger adds
     ``modified_at`` and ``size_bytes``). A file with any bad record loads
     nothing; empty and header-only files load nothing and are not errors.
+    With ``staging``, the parsed records are written there once and the rows,
+    errors and outcomes are all read from that table, so each file is split
+    and parsed once however many results are written.
     """
     keys = keys or ["file_path"]
     names = field_names or CONTACT_FIELDS
     records = parse_records(file_lines(files, keys), keys, fmt)
+    if staging:
+        records.write.mode("overwrite").parquet(staging)
+        records = files.sparkSession.read.parquet(staging)
     verdicts = records.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("error_code").isNotNull()).alias("bad_records"))
