@@ -461,7 +461,15 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("active_customers") / F.col("cohort_size")).alias("retention"))
 
 
-# --- table_preview ----------------------------------------------------------
+# --- table_scan and table_preview ------------------------------------------
+
+TABLE_SCAN_SQL = "SELECT * FROM customers"
+
+
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row and column of the customers table."""
+    return _customers(spark, folder)
+
 
 
 def table_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
