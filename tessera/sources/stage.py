@@ -9,7 +9,7 @@ that is the same DataFrame plan:
 
 * lines are produced with ``split`` + ``posexplode`` inside the task that
   holds the file, so no file crosses the network as lines before parsing;
-* a file's verdict is one partially aggregated ``groupBy`` over its records,
+* a file's outcome is one partially aggregated ``groupBy`` over its records,
   and good rows are kept with a semi-join against the (small) set of good
   files, which Spark broadcasts when its size estimate allows;
 * only the file list is ever handled on the driver.
@@ -164,10 +164,10 @@ def load_delimited(files: DataFrame, fmt: DelimitedFormat, keys: list[str] | Non
     if staging:
         records.write.mode("overwrite").parquet(staging)
         records = files.sparkSession.read.parquet(staging)
-    verdicts = records.groupBy(*keys).agg(
+    file_counts = records.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("error_code").isNotNull()).alias("bad_records"))
-    good = verdicts.where(F.col("bad_records") == 0).select(*keys)
+    good = file_counts.where(F.col("bad_records") == 0).select(*keys)
     id_value = F.col("fields")[0].cast("bigint") if fmt.typed_id else _field(F.col("fields"), 0, fmt)
     rows = records.join(good, keys, "left_semi").select(
         id_value.alias(id_column),
@@ -177,7 +177,7 @@ def load_delimited(files: DataFrame, fmt: DelimitedFormat, keys: list[str] | Non
         *keys, "line_no", "error_code",
         F.when(F.col("error_code") == "BAD_ID", F.lit(id_column)).alias("column_name"),
         F.col("line").alias("rejected_record"))
-    outcomes = files.select(*keys).join(verdicts, keys, "left").select(
+    outcomes = files.select(*keys).join(file_counts, keys, "left").select(
         *keys,
         F.when(F.coalesce(F.col("records"), F.lit(0)) == 0, F.lit(EMPTY))
         .when(F.col("bad_records") > 0, F.lit(SKIPPED))
