@@ -29,15 +29,21 @@ def _append_new_changes(log_path: str):
         spark = batch.sparkSession
         rows = batch.dropDuplicates(["customer_id", "_version", "_action"]).select(
             "customer_id", "first_name", "last_name", "email",
-            F.col("_action").alias("change_type"), "_version")
-        bounds = rows.agg(F.min("_version"), F.max("_version")).first()
-        if bounds[0] is None:
-            return
-        logged = read_or_empty(spark, log_path, LOG_SCHEMA).where(
-            F.col("_version").between(bounds[0], bounds[1])).select(*LOG_KEYS)
-        fresh = rows.join(logged, LOG_KEYS, "left_anti").withColumn(
-            "processed_at", F.localtimestamp())
-        fresh.write.mode("append").partitionBy("_version").parquet(log_path)
+            F.col("_action").alias("change_type"), "_version").persist()
+        try:
+            bounds = rows.agg(F.min("_version"), F.max("_version")).first()
+            if bounds[0] is None:
+                return
+            logged = read_or_empty(spark, log_path, LOG_SCHEMA).where(
+                F.col("_version").between(bounds[0], bounds[1])).select(*LOG_KEYS)
+            fresh = rows.join(logged, LOG_KEYS, "left_anti").withColumn(
+                "processed_at", F.localtimestamp())
+            # Rebalance by version: adaptive execution groups each version's
+            # rows into few files and splits a version that is too large.
+            fresh.hint("rebalance", "_version").write.mode("append") \
+                .partitionBy("_version").parquet(log_path)
+        finally:
+            rows.unpersist()
     return write
 
 

@@ -123,15 +123,34 @@ def _alert_batch(monitors: DataFrame, store: str, alerts: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.dropDuplicates(["usage_id"]).withColumn(
-            "month", F.trunc(F.to_date("used_at"), "month"))
-        kept = read_or_empty(spark, store, USAGE_SCHEMA).select("usage_id", "warehouse_name", "month")
-        new = rows.join(kept, ["usage_id", "warehouse_name", "month"], "left_anti")
+            "month", F.trunc(F.to_date("used_at"), "month")).persist()
+        try:
+            _apply_usage(spark, rows, monitors, store, alerts)
+        finally:
+            rows.unpersist()
+    return write
+
+
+def _apply_usage(spark: SparkSession, rows: DataFrame, monitors: DataFrame, store: str,
+                 alerts: str) -> None:
+    """Add a batch's new charges to the store and refresh the touched alerts."""
+    kept = read_or_empty(spark, store, USAGE_SCHEMA).select("usage_id", "warehouse_name", "month")
+    # Pinned before the store is appended to, so the anti-join is not
+    # re-evaluated against the rows this batch adds.
+    new = rows.join(kept, ["usage_id", "warehouse_name", "month"], "left_anti").persist()
+    try:
+        # The warehouse-months a batch touches are few (late rows reach back
+        # days, not years); as a small local frame they carry no link to the
+        # store's own scan.
+        touched_rows = new.select("warehouse_name", "month").distinct().collect()
+        if not touched_rows:
+            return
+        touched = spark.createDataFrame(touched_rows, "warehouse_name string, month date")
         new.select("usage_id", "warehouse_name", "used_at", "credits", "recorded_at", "month") \
+            .hint("rebalance", "warehouse_name", "month") \
             .write.mode("append").partitionBy("warehouse_name", "month").parquet(store)
-        touched = new.select("warehouse_name", "month").distinct()
-        if touched.isEmpty():
-            return
-        usage = spark.read.parquet(store).join(touched, ["warehouse_name", "month"], "left_semi")
+        usage = spark.read.parquet(store).join(F.broadcast(touched), ["warehouse_name", "month"],
+                                               "left_semi")
         crossings = U.threshold_crossings(U.usage_rows(usage), U.monitor_thresholds(monitors))
         # Every touched warehouse-month gets at least one row (a NULL action
         # when nothing is reached), so overwriting its partition also clears
@@ -141,10 +160,12 @@ def _alert_batch(monitors: DataFrame, store: str, alerts: str):
             F.lit(None).cast(U.CREDITS_TYPE).alias("threshold"),
             F.lit(None).cast("timestamp_ntz").alias("reached_at"),
             F.lit(None).cast(U.CREDITS_TYPE).alias("total_at_reach"), "warehouse_name", "month")
-        crossings.select(*placeholder.columns).unionByName(placeholder).write.mode("overwrite") \
+        crossings.select(*placeholder.columns).unionByName(placeholder) \
+            .hint("rebalance", "warehouse_name", "month").write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("warehouse_name", "month") \
             .parquet(alerts)
-    return write
+    finally:
+        new.unpersist()
 
 
 def start_quota_alerts(usage: DataFrame, monitors: DataFrame, base: str,
