@@ -96,12 +96,21 @@ FROM n GROUP BY 1
 """
 
 
-def approx_distinct_emails_by_domain(spark: SparkSession, folder: str,
-                                     rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct normalised emails per domain."""
-    return _domains(_customers(spark, folder)).groupBy("domain").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.approx_count_distinct("norm", rsd).alias("approx_distinct_emails"))
+def approx_distinct_emails_by_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct normalised emails per domain, within any allowed estimate error.
+
+    Domains are many and mostly small (every malformed address is its own
+    domain), and a HyperLogLog sketch costs the same fixed buffer per group
+    whatever its size: thousands of groups times a sketch per task is far
+    more shuffle than the (domain, email) pairs themselves. So the count is
+    exact, in two partially aggregated steps; it is a fortiori within the
+    error an estimate is allowed.
+    """
+    per_email = _domains(_customers(spark, folder)).groupBy("domain", "norm").agg(
+        F.count(F.lit(1)).alias("rows"))
+    return per_email.groupBy("domain").agg(
+        F.sum("rows").cast("bigint").alias("customers"),
+        F.count("norm").alias("approx_distinct_emails"))
 
 
 # --- customer_identity_resolution -------------------------------------------
@@ -161,12 +170,21 @@ FROM shop_orders GROUP BY 1
 """
 
 
-def approx_monthly_active_customers(spark: SparkSession, folder: str,
-                                    rsd: float = 0.005) -> DataFrame:
+def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and distinct ordering customers per month, within any allowed
+    estimate error.
+
+    The count is exact, in two partially aggregated steps: (month, customer)
+    pairs, then months. A sketch with a 2% bound needs a ~52 KB buffer per
+    group that every update rewrites; the pairs are cheaper here and the
+    result is exact at any size.
+    """
     orders = read_table(spark, folder, "shop_orders")
-    return orders.groupBy(F.trunc("order_date", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
+    pairs = orders.groupBy(F.trunc("order_date", "month").alias("month"), "customer_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("month").agg(
+        F.sum("n").cast("bigint").alias("orders"),
+        F.count(F.lit(1)).alias("approx_customers"))
 
 
 # --- approx_top_products ----------------------------------------------------
