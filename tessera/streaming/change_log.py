@@ -2,7 +2,8 @@
 
 The stream's position lives in its checkpoint. Each micro-batch removes
 copies, drops rows the log already holds (an anti-join against only the log
-partitions of the batch's versions), stamps ``processed_at`` and appends.
+partitions, blocks of versions, that the batch's versions fall in), stamps
+``processed_at`` and appends.
 That makes a replayed batch - after a crash between the write and the
 checkpoint commit - add nothing, so the log holds every change exactly once
 whatever the trigger timing, batch sizes, stops and restarts. The state is
@@ -20,7 +21,11 @@ from tessera.sources.tables import read_or_empty
 LOG_COLUMNS = ["customer_id", "first_name", "last_name", "email", "change_type", "_version",
                "processed_at"]
 LOG_SCHEMA = ("customer_id bigint, first_name string, last_name string, email string, "
-              "change_type string, processed_at timestamp_ntz, _version bigint")
+              "change_type string, _version bigint, processed_at timestamp_ntz, "
+              "_version_block bigint")
+# The log is partitioned by blocks of this many versions: a per-minute feed
+# adds one folder about every 16 hours, instead of one per version.
+VERSIONS_PER_BLOCK = 1000
 LOG_KEYS = ["customer_id", "_version", "change_type"]
 
 
@@ -34,14 +39,17 @@ def _append_new_changes(log_path: str):
             bounds = rows.agg(F.min("_version"), F.max("_version")).first()
             if bounds[0] is None:
                 return
+            lo, hi = bounds
             logged = read_or_empty(spark, log_path, LOG_SCHEMA).where(
-                F.col("_version").between(bounds[0], bounds[1])).select(*LOG_KEYS)
-            fresh = rows.join(logged, LOG_KEYS, "left_anti").withColumn(
-                "processed_at", F.localtimestamp())
-            # Rebalance by version: adaptive execution groups each version's
-            # rows into few files and splits a version that is too large.
-            fresh.hint("rebalance", "_version").write.mode("append") \
-                .partitionBy("_version").parquet(log_path)
+                F.col("_version_block").between(lo // VERSIONS_PER_BLOCK, hi // VERSIONS_PER_BLOCK)
+                & F.col("_version").between(lo, hi)).select(*LOG_KEYS)
+            fresh = rows.join(logged, LOG_KEYS, "left_anti").select(
+                *LOG_COLUMNS[:-1], F.localtimestamp().alias("processed_at"),
+                F.floor(F.col("_version") / VERSIONS_PER_BLOCK).cast("bigint").alias("_version_block"))
+            # Sorted by version inside each file, so Parquet statistics let
+            # later batches skip row groups outside their version range.
+            fresh.sortWithinPartitions("_version", "customer_id").write.mode("append") \
+                .partitionBy("_version_block").parquet(log_path)
         finally:
             rows.unpersist()
     return write

@@ -114,9 +114,9 @@ def streaming_contact_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 USAGE_SCHEMA = ("usage_id bigint, warehouse_name string, used_at timestamp_ntz, "
                 "credits decimal(18,6), recorded_at timestamp_ntz, month date")
-ALERT_SCHEMA = ("monitor_name string, action string, threshold decimal(38,6), "
-                "reached_at timestamp_ntz, total_at_reach decimal(38,6), "
-                "warehouse_name string, month date")
+ALERT_SCHEMA = ("monitor_name string, warehouse_name string, action string, "
+                "threshold decimal(38,6), reached_at timestamp_ntz, "
+                "total_at_reach decimal(38,6), month date")
 
 
 def _alert_batch(monitors: DataFrame, store: str, alerts: str):
@@ -133,37 +133,34 @@ def _alert_batch(monitors: DataFrame, store: str, alerts: str):
 
 def _apply_usage(spark: SparkSession, rows: DataFrame, monitors: DataFrame, store: str,
                  alerts: str) -> None:
-    """Add a batch's new charges to the store and refresh the touched alerts."""
+    """Add a batch's new charges to the store and refresh the touched months."""
     kept = read_or_empty(spark, store, USAGE_SCHEMA).select("usage_id", "warehouse_name", "month")
     # Pinned before the store is appended to, so the anti-join is not
     # re-evaluated against the rows this batch adds.
     new = rows.join(kept, ["usage_id", "warehouse_name", "month"], "left_anti").persist()
     try:
-        # The warehouse-months a batch touches are few (late rows reach back
-        # days, not years); as a small local frame they carry no link to the
-        # store's own scan.
-        touched_rows = new.select("warehouse_name", "month").distinct().collect()
-        if not touched_rows:
+        # The months a batch touches are few (late rows reach back days, not
+        # years); as a small local frame they carry no link to the store scan.
+        months = [r.month for r in new.select("month").distinct().collect()]
+        if not months:
             return
-        touched = spark.createDataFrame(touched_rows, "warehouse_name string, month date")
         new.select("usage_id", "warehouse_name", "used_at", "credits", "recorded_at", "month") \
-            .hint("rebalance", "warehouse_name", "month") \
-            .write.mode("append").partitionBy("warehouse_name", "month").parquet(store)
-        usage = spark.read.parquet(store).join(F.broadcast(touched), ["warehouse_name", "month"],
-                                               "left_semi")
+            .hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(store)
+        usage = spark.read.parquet(store).where(F.col("month").isin(months))
         crossings = U.threshold_crossings(U.usage_rows(usage), U.monitor_thresholds(monitors))
-        # Every touched warehouse-month gets at least one row (a NULL action
-        # when nothing is reached), so overwriting its partition also clears
-        # alerts that a late negative adjustment has undone.
-        placeholder = touched.select(
-            F.lit(None).cast("string").alias("monitor_name"), F.lit(None).cast("string").alias("action"),
+        # Every touched month gets at least one row (a NULL action), so
+        # overwriting its partition also clears alerts that a late negative
+        # adjustment has undone.
+        placeholder = spark.createDataFrame([(m,) for m in months], "month date").select(
+            F.lit(None).cast("string").alias("monitor_name"),
+            F.lit(None).cast("string").alias("warehouse_name"),
+            F.lit(None).cast("string").alias("action"),
             F.lit(None).cast(U.CREDITS_TYPE).alias("threshold"),
             F.lit(None).cast("timestamp_ntz").alias("reached_at"),
-            F.lit(None).cast(U.CREDITS_TYPE).alias("total_at_reach"), "warehouse_name", "month")
+            F.lit(None).cast(U.CREDITS_TYPE).alias("total_at_reach"), "month")
         crossings.select(*placeholder.columns).unionByName(placeholder) \
-            .hint("rebalance", "warehouse_name", "month").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("warehouse_name", "month") \
-            .parquet(alerts)
+            .hint("rebalance", "month").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(alerts)
     finally:
         new.unpersist()
 
@@ -172,10 +169,10 @@ def start_quota_alerts(usage: DataFrame, monitors: DataFrame, base: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Keep quota alerts current as credit rows arrive.
 
-    Each batch adds its new charges to a usage store partitioned by
-    warehouse and month and recomputes the crossings of the warehouse-months
-    it touched, so a late row can move a crossing earlier and the alert is
-    corrected in place. Replayed batches add no charge twice.
+    Each batch adds its new charges to a usage store partitioned by month
+    and recomputes the crossings of the months it touched, so a late row can
+    move a crossing earlier and the alert is corrected in place. Replayed
+    batches add no charge twice.
     """
     return (usage.writeStream.foreachBatch(_alert_batch(monitors, f"{base}/usage", f"{base}/alerts"))
             .option("checkpointLocation", f"{base}/checkpoint")
