@@ -42,3 +42,16 @@ def test_latest_users_ignores_merge_order(spark, sf, scratch):
     again = A.upsert_users(spark, f"{scratch}/u", users)
     twice = A.upsert_users(spark, f"{scratch}/u", users.union(users))
     assert rows_of(again) == rows_of(users) == rows_of(twice)
+
+
+def test_users_match_customers_by_normalised_email(spark):
+    # Made-up users and customers.
+    users = spark.createDataFrame(
+        [(1, " Ada@X.org\t", "Oslo", "Acme"), (2, None, "Rome", None), (3, "", "Nice", None),
+         (4, "bo@y", None, "Beta")],
+        "user_id bigint, email string, city string, company_name string")
+    customers = spark.createDataFrame(
+        [(10, "ada@x.org"), (11, "ADA@X.ORG "), (12, None), (13, ""), (14, "b o@y")],
+        "customer_id bigint, email string")
+    got = sorted(tuple(r) for r in A.match_users_to_customers(users, customers).collect())
+    assert got == [(1, 10, "ada@x.org", "Oslo", "Acme"), (1, 11, "ada@x.org", "Oslo", "Acme")]

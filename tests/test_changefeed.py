@@ -94,3 +94,39 @@ def test_branch_leaves_parent_unchanged(spark, sf):
 
 def test_changes_since_latest_is_empty(spark, sf):
     assert CF.customer_changes_since(spark, sf, version=10**9).count() == 0
+
+
+def test_every_kind_of_sequence_violation(spark):
+    # Made-up change feed with one defect of each kind.
+    ch = _changes(spark, [
+        (1, "a", "x", 1, "DELETE", False),                                       # delete while absent
+        (2, "b", "y", 1, "INSERT", False), (2, "b", "y", 2, "INSERT", False),    # insert while present
+        (3, "c", "z", 1, "INSERT", False), (3, "c", "OLD", 2, "DELETE", False),  # stale image
+        (4, "d", "w", 1, "INSERT", False), (4, "d", "w2", 2, "INSERT", True),    # unpaired half (+ insert present)
+        (5, "e", None, 1, "INSERT", False), (5, "e", None, 2, "DELETE", True),
+        (5, "e", "n", 2, "INSERT", True),                                        # clean update, NULL = NULL
+        (6, "f", "v", 1, "INSERT", False), (6, "f", "v", 1, "INSERT", False),    # copy, counted once
+    ])
+    got = sorted((r.customer_id, r._version, r._action, r.violation)
+                 for r in H.sequence_violations(ch, "customer_id",
+                                                ["first_name", "last_name", "email", "signup_date"]).collect())
+    assert got == [
+        (1, 1, "DELETE", "DELETE_ABSENT"),
+        (2, 2, "INSERT", "INSERT_PRESENT"),
+        (3, 2, "DELETE", "STALE_IMAGE"),
+        (4, 2, "INSERT", "INSERT_PRESENT"),
+        (4, 2, "INSERT", "UNPAIRED_UPDATE"),
+    ]
+
+
+def test_validity_history_intervals(spark):
+    # Made-up feed: insert, update, delete, insert again.
+    ch = _changes(spark, [
+        (7, "a", "x", 1, "INSERT", False),
+        (7, "a", "x", 3, "DELETE", True), (7, "a", "y", 3, "INSERT", True),
+        (7, "a", "y", 5, "DELETE", False), (7, "a", "z", 9, "INSERT", False),
+    ])
+    got = sorted((r.email, r.valid_from.day, r.valid_to.day if r.valid_to else None, r.is_current)
+                 for r in H.validity_history(ch, "customer_id",
+                                             ["first_name", "last_name", "email", "signup_date"]).collect())
+    assert got == [("x", 1, 3, False), ("y", 3, 5, False), ("z", 9, None, True)]
