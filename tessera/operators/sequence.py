@@ -108,3 +108,110 @@ def _previous(key: str, carry: list[str], boundary: dict, names: list[str]):
             carried = {key: keys[-1], **{c: values(pdf[c])[-1] for c in carry}}
             yield out[names]
     return run
+
+
+def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
+                     partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``_running``: the sum of ``value`` over the rows of the same
+    ``keys`` up to and including this one, in ``order``.
+
+    ``value`` must be an integer column (scale exact decimals to integers
+    first), so the sums are exact. Rows are range-partitioned on
+    (keys, order): a group with a large share of the rows is split across
+    tasks. Each partition reports one row (its last group and that group's
+    sum inside the partition, and whether the partition holds that group
+    alone); the carry into each partition is folded from those rows on the
+    driver, and every task then adds its own running sums.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [*[F.col(k).asc() for k in keys], *order]
+    ranged = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    summary_schema = T.StructType(
+        [T.StructField("_pid", T.IntegerType()), T.StructField("_single", T.BooleanType()),
+         T.StructField("_tail_sum", T.LongType())]
+        + [T.StructField(f"_last_{i}", ranged.schema[k].dataType) for i, k in enumerate(keys)])
+    summaries = ranged.mapInPandas(_group_tails(list(keys), value), summary_schema).collect()
+    by_pid = {r["_pid"]: r for r in summaries}
+    carry: dict[int, tuple] = {}
+    group, total = None, 0
+    for pid in range(n):
+        carry[pid] = (group, total)
+        r = by_pid.get(pid)
+        if r is None:
+            continue
+        last = tuple(r[f"_last_{i}"] for i in range(len(keys)))
+        if r["_single"] and last == group:
+            total += r["_tail_sum"]
+        else:
+            group, total = last, r["_tail_sum"]
+    out_schema = T.StructType([f for f in ranged.schema.fields if f.name != "_pid"]
+                              + [T.StructField("_running", T.LongType())])
+    return ranged.mapInPandas(_running(list(keys), value, carry, out_schema.names), out_schema)
+
+
+def _group_ids(pdf, keys):
+    """Row-wise key tuples of a pandas frame, with missing values as None."""
+    cols = [pdf[k].tolist() for k in keys]
+    return [tuple(None if (v is None or (isinstance(v, float) and v != v)) else v for v in row)
+            for row in zip(*cols)]
+
+
+def _group_tails(keys: list[str], value: str):
+    def run(batches):
+        import pandas as pd
+
+        pid, last, tail, single, seen = None, None, 0, True, False
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            pid = int(pdf["_pid"].iloc[0])
+            groups = _group_ids(pdf, keys)
+            values = pdf[value].tolist()
+            for g, v in zip(groups, values):
+                if not seen or g != last:
+                    if seen:
+                        single = False
+                    seen = True
+                    last, tail = g, 0
+                tail += int(v) if v == v and v is not None else 0
+        if pid is None:
+            yield pd.DataFrame({c: [] for c in ["_pid", "_single", "_tail_sum",
+                                                *[f"_last_{i}" for i in range(len(keys))]]})
+            return
+        row = {"_pid": [pid], "_single": [single], "_tail_sum": [tail]}
+        for i, v in enumerate(last):
+            row[f"_last_{i}"] = [v]
+        yield pd.DataFrame(row)
+    return run
+
+
+def _running(keys: list[str], value: str, carry: dict, names: list[str]):
+    def run(batches):
+        import numpy as np
+
+        state = None  # (group, running total) at the end of the previous row
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            if state is None:
+                state = carry.get(int(pdf["_pid"].iloc[0]), (None, 0))
+            groups = _group_ids(pdf, keys)
+            values = np.nan_to_num(pdf[value].to_numpy(dtype="float64"), nan=0.0).astype("int64") \
+                if pdf[value].dtype.kind == "f" else pdf[value].fillna(0).to_numpy(dtype="int64")
+            starts = np.array([g != p for g, p in zip(groups, [state[0], *groups[:-1]])])
+            sums = np.cumsum(values)
+            # Subtract the cumulative sum before each group's first row, then
+            # add the carried total for a group continuing from before.
+            base = np.maximum.accumulate(np.where(starts, np.arange(len(values)), 0))
+            before = (sums - values)[base]
+            running = sums - before
+            if groups[0] == state[0]:
+                running = running + np.where(base == 0, state[1], 0)
+            out = pdf.drop(columns=["_pid"])
+            out["_running"] = running
+            state = (groups[-1], int(running[-1]))
+            yield out[names]
+    return run

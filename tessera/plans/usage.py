@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import statement_fingerprint
+from tessera.operators.sequence import with_running_sum
 from tessera.sources.tables import read_table
 
 MIB = 1024 * 1024
@@ -267,49 +268,37 @@ def monitor_thresholds(monitors: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+# Credits carry six decimals; running totals are summed exactly as integers
+# of millionths of a credit.
+MICRO = 1_000_000
+
+
 def threshold_crossings(usage: DataFrame, thresholds: DataFrame) -> DataFrame:
     """First row of each warehouse-month whose running credit total reaches a
     threshold, in (used_at, usage_id) order.
 
-    ``usage`` must be free of copies and NULL credits. The running total is
-    built in two levels so that no task orders a whole warehouse-month:
-
-    1. per (warehouse, used_at): the instant's total and the peak of the
-       running sum inside it (ordered by usage_id);
-    2. per warehouse-month, over its distinct instants: the total before each
-       instant. The first instant whose total-before plus peak reaches the
-       threshold holds the crossing; only that instant's rows are revisited
-       to find the exact row and running total.
-
-    Negative adjustments are handled because the peak, not the end total, of
-    each instant is tested.
+    ``usage`` must be free of copies and NULL credits. Running totals come
+    from a range-partitioned running sum (no window per warehouse-month, so
+    a busy warehouse is split across tasks), summed exactly in millionths.
+    Negative adjustments are handled: the first row at or above the
+    threshold counts, even when later rows fall below it again. The
+    thresholds (one row per monitor and action) are broadcast.
     """
-    rows = usage.select("warehouse_name", "used_at", "usage_id", "credits",
-                        F.trunc(F.to_date("used_at"), "month").alias("month"))
-    within = Window.partitionBy("warehouse_name", "used_at").orderBy("usage_id") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("prefix", F.sum("credits").over(within))
-    instants = rows.groupBy("warehouse_name", "month", "used_at").agg(
-        F.sum("credits").alias("total"), F.max("prefix").alias("peak"))
-    before = Window.partitionBy("warehouse_name", "month").orderBy("used_at") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    instants = instants.withColumn("carried", F.coalesce(F.sum("total").over(before), F.lit(0)))
-    reached = instants.join(F.broadcast(thresholds), "warehouse_name").where(
-        F.col("carried") + F.col("peak") >= F.col("threshold")).groupBy(
-        "monitor_name", "warehouse_name", "month", "action", "threshold").agg(
-        F.min(F.struct("used_at", "carried")).alias("first"))
-    hit = reached.select("monitor_name", "warehouse_name", "month", "action", "threshold",
-                         F.col("first.used_at").alias("used_at"),
-                         F.col("first.carried").alias("carried"))
-    exact = hit.join(rows.select("warehouse_name", "used_at", "usage_id", "prefix"),
-                     ["warehouse_name", "used_at"]).where(
-        F.col("carried") + F.col("prefix") >= F.col("threshold")).groupBy(
-        "monitor_name", "warehouse_name", "month", "action", "threshold", "used_at").agg(
-        F.min(F.struct("usage_id", (F.col("carried") + F.col("prefix")).alias("t"))).alias("row"))
-    return exact.select(
+    rows = usage.select(
+        "warehouse_name", "used_at", "usage_id",
+        F.trunc(F.to_date("used_at"), "month").alias("month"),
+        (F.col("credits") * MICRO).cast("bigint").alias("micro"))
+    running = with_running_sum(rows, ["warehouse_name", "month"],
+                               [F.col("used_at").asc(), F.col("usage_id").asc()], "micro")
+    total = (F.col("_running").cast("decimal(38,0)") / MICRO).cast(CREDITS_TYPE)
+    hits = running.withColumn("total", total).join(F.broadcast(thresholds), "warehouse_name") \
+        .where(F.col("total") >= F.col("threshold"))
+    first = hits.groupBy("monitor_name", "warehouse_name", "month", "action", "threshold").agg(
+        F.min(F.struct("used_at", "usage_id", "total")).alias("first"))
+    return first.select(
         "monitor_name", "warehouse_name", "month", "action", "threshold",
-        F.col("used_at").alias("reached_at"),
-        F.col("row.t").cast(CREDITS_TYPE).alias("total_at_reach"))
+        F.col("first.used_at").alias("reached_at"),
+        F.col("first.total").alias("total_at_reach"))
 
 
 QUOTA_THRESHOLDS_SQL = """

@@ -36,3 +36,23 @@ def test_empty_partitions_are_bridged(spark):
     df = spark.createDataFrame([(1, i) for i in range(3)], "k bigint, v bigint")
     got = with_previous(df, "k", [F.col("v").asc()], ["v"], partitions=16)
     assert sorted((r.v, r._prev_v) for r in got.collect()) == [(0, None), (1, 0), (2, 1)]
+
+
+def test_running_sum_matches_window_sum_with_a_hot_group(spark):
+    from tessera.operators.sequence import with_running_sum
+    # Made-up rows: group ("a", 1) holds half of them; values include negatives.
+    rows = [("a" if i % 2 == 0 else f"g{i % 11}", 1 if i % 2 == 0 else i % 3, i, (i * 37) % 101 - 50)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "k1 string, k2 bigint, pos bigint, v bigint")
+    got = with_running_sum(df, ["k1", "k2"], [F.col("pos").asc()], "v", partitions=7)
+    w = Window.partitionBy("k1", "k2").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("_running", F.sum("v").over(w))
+    assert rows_of(got.select("k1", "k2", "pos", "_running")) == \
+        rows_of(want.select("k1", "k2", "pos", "_running"))
+
+
+def test_running_sum_bridges_empty_partitions(spark):
+    from tessera.operators.sequence import with_running_sum
+    df = spark.createDataFrame([("a", i, 1) for i in range(5)], "k string, pos bigint, v bigint")
+    got = with_running_sum(df, ["k"], [F.col("pos").asc()], "v", partitions=20)
+    assert sorted((r.pos, r._running) for r in got.collect()) == [(i, i + 1) for i in range(5)]
