@@ -46,17 +46,16 @@ def build_session(app_name: str = "tessera", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and saved tables.
 
-    Taken from ``spark.checkpoint.dir``; when the session has none, one is
-    set under ``spark.sql.warehouse.dir`` so that RDD checkpoints and the
-    tables written here end up in the same place.
+    Taken from ``spark.checkpoint.dir``. When the session has none (a core
+    setting, fixed once the context starts), a folder under
+    ``spark.sql.warehouse.dir`` is used and registered with
+    ``SparkContext.setCheckpointDir``, so RDD checkpoints and the tables
+    written here end up in the same place.
     """
-    current = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not current:
-        current = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
-    if not current:
+    current = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, "") or ""
+    if not current.strip():
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         current = warehouse.rstrip("/") + "/_tessera_checkpoints"
-        spark.conf.set(CHECKPOINT_DIR_KEY, current)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
