@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.times import ntz_literal
 from tessera.operators.sequence import with_previous
 
 INSERT = "INSERT"
@@ -56,7 +57,7 @@ def replay(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 
 def state_as_of_time(changes: DataFrame, key: str, columns: Sequence[str], instant) -> DataFrame:
     """The table as it stood at ``instant`` (changes at exactly that time count)."""
-    upto = distinct_changes(changes, key).where(F.col("_changed_at") <= F.lit(instant))
+    upto = distinct_changes(changes, key).where(F.col("_changed_at") <= ntz_literal(instant))
     return replay(upto, key, columns)
 
 
@@ -91,8 +92,7 @@ def update_where(state: DataFrame, key: str, predicate: Column,
         (F.when(F.col("_hit"), assignments[c]).otherwise(F.col(c)) if c in assignments
          else F.col(c)).alias(c) for c in columns])
     matched = flagged.where(F.col("_hit"))
-    stamp = F.lit(changed_at).cast("timestamp_ntz") if changed_at is not None \
-        else F.localtimestamp()
+    stamp = ntz_literal(changed_at) if changed_at is not None else F.localtimestamp()
     old = matched.select(*[F.col(c) for c in columns],
                          F.lit(version).cast("bigint").alias("_version"),
                          stamp.alias("_changed_at"), F.lit(DELETE).alias("_action"),

@@ -15,7 +15,7 @@ stage ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,23 @@ EVENT_SCHEMA = T.StructType([
 ])
 
 
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def utc_from_epoch_millis(ms: Column) -> Column:
+    """Epoch milliseconds as a zone-less timestamp of the UTC wall clock,
+    independent of the session time zone."""
+    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), (ms / 1000).cast("decimal(18,6)"))
+
+
+def epoch_millis_of_utc(ts: Column) -> Column:
+    """The inverse of :func:`utc_from_epoch_millis` (whole milliseconds)."""
+    return (F.unix_date(F.to_date(ts)).cast("bigint") * 86_400_000
+            + F.hour(ts) * 3_600_000 + F.minute(ts) * 60_000
+            + F.floor(F.date_part(F.lit("SECOND"), ts) * 1000)).cast("bigint")
+
+
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Events of every log file under ``path``, tagged with their file."""
     events = spark.read.schema(EVENT_SCHEMA).option("recursiveFileLookup", "true").json(path)
@@ -75,7 +92,7 @@ def statements_from_events(events: DataFrame) -> DataFrame:
                     (F.col("end_ms") - F.col("start_ms")).alias("total_elapsed_time"),
                     F.coalesce(F.col("bytes_scanned"), F.lit(0)).cast("bigint").alias("bytes_scanned"),
                     "warehouse_name",
-                    F.timestamp_millis("start_ms").cast("timestamp_ntz").alias("start_time")))
+                    utc_from_epoch_millis(F.col("start_ms")).alias("start_time")))
 
 
 def query_log(spark: SparkSession, path: str) -> DataFrame:

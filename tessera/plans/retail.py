@@ -545,7 +545,9 @@ ORDERS_DECLARED = [("order_id", "bigint"), ("customer_id", "bigint"), ("order_da
 
 
 def order_defaults(now=None) -> dict:
-    stamp = F.lit(now).cast("timestamp_ntz") if now is not None else F.localtimestamp()
+    from tessera.functions.times import ntz_literal
+
+    stamp = ntz_literal(now) if now is not None else F.localtimestamp()
     return {"status": F.lit("PLACED"), "created_at": stamp}
 
 
