@@ -334,3 +334,66 @@ def quota_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     return threshold_crossings(
         usage_rows(read_table(spark, folder, "credit_usage")),
         monitor_thresholds(read_table(spark, folder, "resource_monitors")))
+
+
+# --- credit_usage_forecast ----------------------------------------------------
+
+
+def _hours_between(start: Column, end: Column) -> Column:
+    """Hours from ``start`` to ``end`` (zone-less timestamps)."""
+    return F.timestamp_diff("SECOND", start, end) / 3600.0
+
+
+def credit_forecast(usage: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Month-end credit forecast and projected threshold times per warehouse.
+
+    For each warehouse, the forecast is made for the month of its latest
+    charge, as of the end of that charge's hour: credits so far, the hourly
+    rate so far (credits over elapsed hours since the start of the month),
+    the projected month total at that rate, and for each monitor action the
+    time the threshold was reached (when it already was) or the projected
+    time at that rate (NULL when the rate would not reach it this month).
+    ``usage`` must be free of copies and NULL credits. Everything is one
+    grouping per warehouse-month plus a join to the (small) thresholds.
+    """
+    rows = usage.select("warehouse_name", "used_at", "credits",
+                        F.trunc(F.to_date("used_at"), "month").alias("month"))
+    latest = rows.groupBy("warehouse_name").agg(F.max("used_at").alias("last_used_at"))
+    current = rows.join(latest, "warehouse_name").where(
+        F.col("month") == F.trunc(F.to_date("last_used_at"), "month"))
+    month_start = F.col("month").cast("timestamp_ntz")
+    month_end = F.add_months(F.col("month"), 1).cast("timestamp_ntz")
+    as_of = F.col("last_used_at") + F.expr("INTERVAL 1 HOUR")
+    summary = current.groupBy("warehouse_name", "month").agg(
+        F.max("last_used_at").alias("last_used_at"),
+        F.sum("credits").cast(CREDITS_TYPE).alias("credits_to_date"))
+    summary = summary.select(
+        "warehouse_name", "month", as_of.alias("as_of"), "credits_to_date",
+        _hours_between(month_start, as_of).alias("elapsed_hours"),
+        _hours_between(as_of, month_end).alias("remaining_hours"))
+    rate = F.col("credits_to_date").cast("double") / F.col("elapsed_hours")
+    summary = summary.withColumn("hourly_rate", F.when(F.col("elapsed_hours") > 0, rate)) \
+        .withColumn("projected_month_total",
+                    F.col("credits_to_date").cast("double")
+                    + F.coalesce(F.col("hourly_rate"), F.lit(0.0)) * F.col("remaining_hours"))
+    reached = threshold_crossings(usage, thresholds).select(
+        "warehouse_name", "month", "action", "reached_at")
+    per_action = summary.join(F.broadcast(thresholds), "warehouse_name").join(
+        reached, ["warehouse_name", "month", "action"], "left")
+    missing = F.col("threshold").cast("double") - F.col("credits_to_date").cast("double")
+    hours_to_go = missing / F.col("hourly_rate")
+    projected = F.when(F.col("reached_at").isNotNull(), F.col("reached_at")).when(
+        (F.col("hourly_rate") > 0) & (hours_to_go <= F.col("remaining_hours")),
+        F.col("as_of") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
+                                            (hours_to_go * 3600).cast("decimal(18,6)")))
+    return per_action.select(
+        "monitor_name", "warehouse_name", "month", "as_of", "credits_to_date", "hourly_rate",
+        "projected_month_total", "action", "threshold",
+        F.col("reached_at").isNotNull().alias("already_reached"),
+        projected.alias("projected_at"))
+
+
+def credit_usage_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return credit_forecast(
+        usage_rows(read_table(spark, folder, "credit_usage")),
+        monitor_thresholds(read_table(spark, folder, "resource_monitors")))

@@ -76,3 +76,25 @@ def test_quota_crossing_inside_an_instant_with_negative_adjustment(spark):
     got = U.threshold_crossings(usage, U.monitor_thresholds(monitors)).collect()
     assert [(r.action, r.reached_at, r.total_at_reach) for r in got] == [
         ("NOTIFY", t(2024, 1, 1, 1), Decimal("10"))]
+
+
+def test_credit_forecast_projects_from_the_rate_so_far(spark):
+    # Made-up charges: 10 credits per hour for the first 10 hours of June 2024.
+    t = datetime.datetime
+    usage = spark.createDataFrame(
+        [(i, "WH", t(2024, 6, 1, i), Decimal("10")) for i in range(10)],
+        "usage_id bigint, warehouse_name string, used_at timestamp_ntz, credits decimal(18,6)")
+    monitors = spark.createDataFrame([("m", "WH", Decimal("1000.00"), "MONTHLY", 5, 100)],
+                                     "monitor_name string, warehouse_name string, credit_quota decimal(12,2), "
+                                     "frequency string, notify_pct int, suspend_pct int")
+    rows = {r.action: r for r in U.credit_forecast(usage, U.monitor_thresholds(monitors)).collect()}
+    notify, suspend = rows["NOTIFY"], rows["SUSPEND"]
+    assert notify.as_of == t(2024, 6, 1, 10)
+    assert notify.credits_to_date == Decimal("100")
+    assert notify.hourly_rate == pytest.approx(10.0)
+    assert notify.projected_month_total == pytest.approx(100 + 10.0 * (30 * 24 - 10))
+    # 5% of 1000 = 50 was reached at 04:00 (running total 50 at the fifth charge).
+    assert notify.already_reached and notify.projected_at == t(2024, 6, 1, 4)
+    # 1000 credits: 900 more at 10 per hour is 90 hours after 10:00.
+    assert not suspend.already_reached
+    assert suspend.projected_at == t(2024, 6, 1, 10) + datetime.timedelta(hours=90)
