@@ -23,11 +23,6 @@ def strip_whitespace(c: Column) -> Column:
     return F.btrim(c, F.lit(SURROUNDING_WHITESPACE))
 
 
-def strip_spaces(c: Column) -> Column:
-    """Remove leading and trailing U+0020 spaces only; tabs stay."""
-    return F.trim(c)
-
-
 def email_key(c: Column) -> Column:
     """Trimmed, lower-cased email; NULL for NULL or empty results."""
     key = F.lower(strip_whitespace(c))
@@ -64,8 +59,3 @@ def statement_fingerprint(text: Column) -> Column:
     out = F.regexp_replace(out, "[0-9]+", "?")
     out = F.regexp_replace(out, _WHITESPACE_RUN, " ")
     return F.btrim(out, F.lit(" "))
-
-
-def code_point_length(c: Column) -> Column:
-    """Length in Unicode code points (Spark's ``char_length``)."""
-    return F.char_length(c)

@@ -2,7 +2,6 @@ import datetime
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tessera.operators import history as H
 from tessera.plans import loads as L

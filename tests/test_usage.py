@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tessera.plans import usage as U
-from tests.compare import duckdb_rows, rows_of, same_rows
+from tests.compare import duckdb_rows, same_rows
 
 QUERIES = [
     (U.recent_queries, U.RECENT_QUERIES_SQL),
