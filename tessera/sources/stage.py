@@ -45,13 +45,20 @@ LOADED, SKIPPED, EMPTY = "loaded", "skipped", "empty"
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
     """The stage as it stands: per path, the upload with the latest
-    ``modified_at`` (ties: higher ``file_id``)."""
-    best = uploads.groupBy("file_path").agg(F.max(F.struct(
-        F.col("modified_at"), F.col("file_id"), F.col("content"))).alias("u"))
-    return best.select(
-        "file_path", F.octet_length("u.content").cast("bigint").alias("size_bytes"),
-        F.col("u.modified_at").cast("timestamp_ntz").alias("modified_at"),
-        F.col("u.content").alias("content"))
+    ``modified_at`` (ties: higher ``file_id``).
+
+    The winner is chosen from the small columns only (path, time, id); the
+    uploads are then kept by a semi-join on (path, id), so file bodies never
+    go through the aggregation, and are not shuffled at all when the winners'
+    keys are small enough for Spark to broadcast.
+    """
+    winners = uploads.groupBy("file_path").agg(
+        F.max(F.struct("modified_at", "file_id")).alias("w")).select(
+        "file_path", F.col("w.file_id").alias("file_id"))
+    kept = uploads.join(winners, ["file_path", "file_id"], "left_semi")
+    return kept.select(
+        "file_path", F.octet_length("content").cast("bigint").alias("size_bytes"),
+        F.col("modified_at").cast("timestamp_ntz").alias("modified_at"), "content")
 
 
 def stage_listing(files: DataFrame) -> DataFrame:
