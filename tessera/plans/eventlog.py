@@ -56,36 +56,55 @@ def epoch_millis_of_utc(ts: Column) -> Column:
             + F.floor(F.date_part(F.lit("SECOND"), ts) * 1000)).cast("bigint")
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """Events of every log file under ``path``, tagged with their file."""
+def read_events(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    """Events of every log file under ``path``, tagged with their file.
+
+    The statement log reads the events in three passes; with ``staging`` the
+    JSON is parsed once into a Parquet copy there, and the passes scan that
+    instead of parsing the text three times.
+    """
     events = spark.read.schema(EVENT_SCHEMA).option("recursiveFileLookup", "true").json(path)
-    return events.withColumn("log_file", F.col("_metadata.file_path"))
+    events = events.withColumn("log_file", F.col("_metadata.file_path"))
+    if staging:
+        events.write.mode("overwrite").parquet(staging)
+        events = spark.read.parquet(staging)
+    return events
 
 
 def statements_from_events(events: DataFrame) -> DataFrame:
-    """One row per SQL execution: text, status, elapsed ms, bytes, compute name, start."""
+    """One row per SQL execution: text, status, elapsed ms, bytes, compute name, start.
+
+    Three passes over the events: SQL start and end events folded per
+    execution; job starts (stage ids) and task ends (bytes read) folded per
+    stage and then per execution; application starts for the compute name.
+    """
+    is_start = F.col("Event") == SQL_START
+    is_end = F.col("Event") == SQL_END
+    sql = events.where(is_start | is_end).groupBy(
+        "log_file", F.col("executionId").alias("execution_id")).agg(
+        F.max(F.when(is_start, F.col("time"))).alias("start_ms"),
+        F.max(F.when(is_start, F.col("description"))).alias("query_text"),
+        F.max(F.when(is_end, F.col("time"))).alias("end_ms"),
+        F.max(F.when(is_end, F.col("errorMessage"))).alias("errorMessage"))
+    is_job = F.col("Event") == "SparkListenerJobStart"
+    is_task = F.col("Event") == "SparkListenerTaskEnd"
+    per_stage = events.where(is_job | is_task).select(
+        "log_file",
+        F.explode(F.when(is_job, F.col("Stage IDs")).otherwise(F.array(F.col("Stage ID"))))
+        .alias("stage_id"),
+        F.when(is_job, F.col("Properties").getItem("spark.sql.execution.id").cast("bigint"))
+        .alias("execution_id"),
+        F.when(is_task, F.col("Task Metrics.Input Metrics.Bytes Read")).alias("bytes"),
+    ).groupBy("log_file", "stage_id").agg(
+        F.max("execution_id").alias("execution_id"), F.sum("bytes").alias("bytes"))
+    bytes_per_execution = per_stage.where(F.col("execution_id").isNotNull()).groupBy(
+        "log_file", "execution_id").agg(F.sum("bytes").alias("bytes_scanned"))
     apps = events.where(F.col("Event") == "SparkListenerApplicationStart").select(
         "log_file", F.col("App Name").alias("warehouse_name"), F.col("App ID").alias("app_id"))
-    starts = events.where(F.col("Event") == SQL_START).select(
-        "log_file", F.col("executionId").alias("execution_id"),
-        F.col("description").alias("query_text"), F.col("time").alias("start_ms"))
-    ends = events.where(F.col("Event") == SQL_END).select(
-        "log_file", F.col("executionId").alias("execution_id"), F.col("time").alias("end_ms"),
-        "errorMessage")
-    stages = events.where(F.col("Event") == "SparkListenerJobStart").select(
-        "log_file",
-        F.col("Properties").getItem("spark.sql.execution.id").cast("bigint").alias("execution_id"),
-        F.explode("Stage IDs").alias("stage_id")).where(F.col("execution_id").isNotNull())
-    bytes_per_stage = events.where(F.col("Event") == "SparkListenerTaskEnd").groupBy(
-        "log_file", F.col("Stage ID").alias("stage_id")).agg(
-        F.sum("Task Metrics.Input Metrics.Bytes Read").alias("bytes"))
-    bytes_per_execution = stages.dropDuplicates(["log_file", "execution_id", "stage_id"]) \
-        .join(bytes_per_stage, ["log_file", "stage_id"]).groupBy("log_file", "execution_id") \
-        .agg(F.sum("bytes").alias("bytes_scanned"))
     status = (F.when(F.col("end_ms").isNull(), F.lit("RUNNING"))
               .when(F.coalesce(F.length("errorMessage"), F.lit(0)) > 0, F.lit("FAIL"))
               .otherwise(F.lit("SUCCESS")))
-    return (starts.join(ends, ["log_file", "execution_id"], "left")
+    return (sql.where(F.col("start_ms").isNotNull())
             .join(bytes_per_execution, ["log_file", "execution_id"], "left")
             .join(apps, "log_file", "left")
             .select("app_id", "execution_id", "query_text", status.alias("execution_status"),
@@ -95,5 +114,9 @@ def statements_from_events(events: DataFrame) -> DataFrame:
                     utc_from_epoch_millis(F.col("start_ms")).alias("start_time")))
 
 
-def query_log(spark: SparkSession, path: str) -> DataFrame:
-    return statements_from_events(read_events(spark, path))
+def query_log(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    """The statement log of the event logs under ``path`` (see the module notes).
+
+    Pass ``staging`` (a folder) to parse very large logs once into Parquet.
+    """
+    return statements_from_events(read_events(spark, path, staging))
