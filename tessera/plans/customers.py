@@ -1,5 +1,6 @@
 """Customer data checks: shared mailboxes, email domains, identity groups,
-key violations, samples and sketch-based estimates.
+key violations, samples, and distinct counts reported within an allowed
+estimate error (computed exactly where that is cheaper than a sketch).
 
 Distinct counts are computed in two grouping steps (first by the group and
 the value, then by the group) rather than with one DISTINCT aggregate, so that
