@@ -56,15 +56,43 @@ def epoch_millis_of_utc(ts: Column) -> Column:
             + F.floor(F.date_part(F.lit("SECOND"), ts) * 1000)).cast("bigint")
 
 
+def _event_lines(batches):
+    """Lines of event log files; ``.zstd`` files (Spark's default event log
+    compression) are decompressed here, plain files are decoded as they are."""
+    import io
+
+    import pandas as pd
+
+    chunk = 50_000
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            data = bytes(content)
+            if path.endswith(".zstd") or path.endswith(".zst"):
+                import zstandard
+
+                reader = zstandard.ZstdDecompressor().stream_reader(
+                    io.BytesIO(data), read_across_frames=True)
+                data = reader.read()
+            lines = [ln for ln in data.decode("utf-8").splitlines() if ln]
+            for i in range(0, len(lines), chunk):
+                part = lines[i:i + chunk]
+                yield pd.DataFrame({"log_file": [path] * len(part), "line": part})
+
+
 def read_events(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
     """Events of every log file under ``path``, tagged with their file.
 
-    The statement log reads the events in three passes; with ``staging`` the
-    JSON is parsed once into a Parquet copy there, and the passes scan that
-    instead of parsing the text three times.
+    Files are read whole (Spark rolls event logs into files of bounded size)
+    and split into lines inside tasks; each line is parsed in the JVM with a
+    fixed schema. The statement log reads the events in three passes; with
+    ``staging`` the lines are parsed once into a Parquet copy there, and the
+    passes scan that instead.
     """
-    events = spark.read.schema(EVENT_SCHEMA).option("recursiveFileLookup", "true").json(path)
-    events = events.withColumn("log_file", F.col("_metadata.file_path"))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path) \
+        .select("path", "content")
+    lines = files.mapInPandas(_event_lines, "log_file string, line string")
+    events = lines.select("log_file", F.from_json("line", EVENT_SCHEMA).alias("e")) \
+        .select("log_file", "e.*")
     if staging:
         events.write.mode("overwrite").parquet(staging)
         events = spark.read.parquet(staging)
