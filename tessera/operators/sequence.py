@@ -67,16 +67,12 @@ def _tail_schema(ranged: DataFrame, wanted: list[str]) -> T.StructType:
 
 def _tails(wanted: list[str]):
     def run(batches):
-        import pandas as pd
-
         last = None
         for pdf in batches:
             if len(pdf):
                 last = pdf.iloc[[-1]][["_pid", *wanted]]
         if last is not None:
             yield last.reset_index(drop=True)
-        else:
-            yield pd.DataFrame({c: [] for c in ["_pid", *wanted]})
     return run
 
 
@@ -178,8 +174,6 @@ def _group_tails(keys: list[str], value: str):
                     last, tail = g, 0
                 tail += int(v) if v == v and v is not None else 0
         if pid is None:
-            yield pd.DataFrame({c: [] for c in ["_pid", "_single", "_tail_sum",
-                                                *[f"_last_{i}" for i in range(len(keys))]]})
             return
         row = {"_pid": [pid], "_single": [single], "_tail_sum": [tail]}
         for i, v in enumerate(last):

@@ -199,11 +199,14 @@ def list_location(spark: SparkSession, uri: str) -> list[tuple[str, int, int]]:
 
     Listed with the Hadoop FileSystem API, so names starting with ``_`` or
     ``.`` and zero-byte files are included; Spark's file sources skip those.
+    A location that does not exist holds no files.
     """
     jvm = spark._jvm
     root = jvm.org.apache.hadoop.fs.Path(uri)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
     found = []
+    if not fs.exists(root):
+        return found
     it = fs.listFiles(root, True)
     while it.hasNext():
         status = it.next()

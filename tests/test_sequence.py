@@ -56,3 +56,10 @@ def test_running_sum_bridges_empty_partitions(spark):
     df = spark.createDataFrame([("a", i, 1) for i in range(5)], "k string, pos bigint, v bigint")
     got = with_running_sum(df, ["k"], [F.col("pos").asc()], "v", partitions=20)
     assert sorted((r.pos, r._running) for r in got.collect()) == [(i, i + 1) for i in range(5)]
+
+
+def test_ordered_passes_on_empty_input(spark):
+    from tessera.operators.sequence import with_running_sum
+    df = spark.createDataFrame([], "k bigint, pos bigint, v bigint")
+    assert with_previous(df, "k", [F.col("pos").asc()], ["v"], partitions=3).count() == 0
+    assert with_running_sum(df, ["k"], [F.col("pos").asc()], "v", partitions=3).count() == 0
