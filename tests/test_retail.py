@@ -1,3 +1,5 @@
+from decimal import Decimal
+
 import pytest
 
 from tessera.plans import retail
@@ -45,3 +47,14 @@ def test_basket_pairs_pruning_is_exact_on_small_seeds(spark, sf):
     got = [tuple(r) for r in retail.top_basket_pairs(items, k=30, seed_products=2).collect()]
     want = duckdb_rows(sf, retail.BASKET_PAIRS_SQL.replace("LIMIT 100", "LIMIT 30"))
     assert sorted((a, b, n) for a, b, n, _ in got) == sorted((a, b, n) for a, b, n, _ in want)
+
+
+def test_ties_break_by_smaller_ids(spark):
+    # Made-up items: pairs (1, 2), (1, 3) and (3, 5) all tie on one order each.
+    items = spark.createDataFrame([
+        (1, 10, 5, 1, Decimal("10.00")), (2, 10, 3, 2, Decimal("5.00")),
+        (3, 11, 1, 1, Decimal("1.00")), (4, 11, 2, 1, Decimal("1.00")),
+        (5, 12, 1, 1, Decimal("1.00")), (6, 12, 3, 1, Decimal("0.00")),
+    ], "order_item_id bigint, order_id bigint, product_id bigint, quantity bigint, unit_price decimal(10,2)")
+    pairs = [tuple(r)[:3] for r in retail.top_basket_pairs(items, k=2).collect()]
+    assert pairs == [(1, 2, 1), (1, 3, 1)]
