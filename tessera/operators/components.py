@@ -5,12 +5,16 @@ links. Groups of records sharing a key are linked as a star (every member to
 the group's smallest id), so a key shared by many records yields one edge per
 record instead of one per pair.
 
-The components are found by min-label propagation with pointer jumping:
-every vertex takes the smallest label among itself and its neighbours, then
-the label of its label. Labels only decrease and always name a vertex of the
-same component, so the fixed point labels every vertex with its component's
-smallest id. Each round checkpoints the labels to cut the lineage; the only
-value that reaches the driver per round is the number of changed labels.
+The components are found by alternating edge contraction. Every edge points
+from a larger id to a smaller one. A large-star step moves the larger
+neighbours of a vertex to the smallest id the vertex knows; a small-star step
+does the same with its smaller neighbours. Both keep the components, and both
+shrink long chains by more than half, so a chain of n records needs about
+log(n) rounds. When a round changes nothing, every vertex points straight at
+its component's smallest id. Each round is written to the shared folder and read back: that cuts
+the lineage and gives the next joins a real size (a checkpointed frame keeps an
+estimate that multiplies with every join). A count and a checksum of the edges
+are all that reaches the driver.
 """
 
 from __future__ import annotations
@@ -18,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import shared_dir
+from tessera.session import run_dir
+from tessera.sources.tables import overwrite
 
 
 def star_edges(df: DataFrame, id_col: str, key: Column) -> DataFrame:
@@ -33,27 +38,39 @@ def star_edges(df: DataFrame, id_col: str, key: Column) -> DataFrame:
     return keyed.join(centers, "_key").where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _lowest(edges: DataFrame) -> DataFrame:
+    """(v, low): the smallest id each vertex points at.
+
+    Grouping by the id and its hash makes Spark shuffle the result again for a
+    join on the id alone. Only joins fed by such shuffles on both sides can
+    have their skewed partitions split at run time.
+    """
+    return (edges.groupBy(F.col("child").alias("v"), F.hash("child"))
+            .agg(F.min("parent").alias("low")).select("v", "low"))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex ``id`` with the smallest id of its component.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst``
-    (undirected). Returns (id, component).
+    (undirected, NULLs and self-links ignored). Returns (id, component).
     """
-    shared_dir(vertices.sparkSession)  # makes sure a checkpoint folder is set
-    both_ways = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        from_neighbours = both_ways.join(labels, both_ways.src == labels.id).select(
-            F.col("dst").alias("id"), "label")
-        lowered = labels.unionByName(from_neighbours).groupBy("id").agg(
-            F.min("label").alias("label"))
-        target = lowered.select(F.col("id").alias("t_id"), F.col("label").alias("t_label"))
-        jumped = lowered.join(target, lowered.label == target.t_id).select(
-            "id", F.least("label", "t_label").alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+    folder, step = run_dir(vertices.sparkSession, "components"), 0
+    links = overwrite(edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("child"), F.least("src", "dst").alias("parent"),
+    ).distinct(), f"{folder}/0")
+    seen = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("child", "parent").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+        large = links.join(_lowest(links), F.col("parent") == F.col("v"), "left").select(
+            "child", F.coalesce("low", "parent").alias("parent")).distinct()
+        small = large.join(_lowest(large), F.col("child") == F.col("v")).select(
+            F.explode(F.array(F.struct("child", F.col("low").alias("parent")),
+                              F.struct(F.col("parent").alias("child"), F.col("low").alias("parent")))))
+        step += 1
+        links = overwrite(small.select("col.*").where("child != parent").distinct(), f"{folder}/{step}")
+    return vertices.join(links, F.col("id") == F.col("child"), "left").select(
+        "id", F.coalesce("parent", "id").alias("component"))
