@@ -106,5 +106,5 @@ def mix(docs: DataFrame, id_col: str = "doc_id", weights: tuple[float, ...] = WE
     taken = (repetitions(docs, id_col, weights, seed).where("repeats > 0")
              .select(F.col(id_col).alias("taken_id"), F.col("draw").alias("taken_draw"), "repeats").distinct())
     return (docs.join(taken, F.col(id_col).eqNullSafe(F.col("taken_id")) & (draws(id_col, seed) == F.col("taken_draw")))
-            .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
-            .select(*[docs[c] for c in docs.columns]))
+            .select(F.explode(F.array_repeat(F.struct(*[docs[c] for c in docs.columns]), taken["repeats"])).alias("row"))
+            .select("row.*"))

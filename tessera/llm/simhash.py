@@ -18,7 +18,8 @@ a slice, no link between different components is lost, and equal texts take
 part once.
 
 NULL and empty texts, and texts of white space only, have fingerprint zero and
-are linked like any others. Repeated rows share their component.
+are linked like any others. Repeated rows share their component. A row without
+an id links nothing: it gets the component of an equal fingerprint, or NULL.
 """
 
 from __future__ import annotations
@@ -191,9 +192,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", words: int = WORDS,
     """(id, fp, component_id) per row: component_id is the smallest id of the row's component."""
     folder = run_dir(docs.sparkSession, "near-duplicates")
     prints = overwrite(fingerprints(docs, id_col, words), f"{folder}/prints")
-    distinct = overwrite(prints.groupBy("fp").agg(F.min("id").alias("id")), f"{folder}/distinct")
+    distinct = overwrite(prints.where("id IS NOT NULL").groupBy("fp").agg(F.min("id").alias("id")), f"{folder}/distinct")
     named = distinct.join(components(distinct, max_bits), "id").select("fp", "component")
-    return prints.join(named, "fp").select(
+    return prints.join(named, "fp", "left").select(
         F.col("id").alias(id_col), "fp", F.col("component").alias("component_id"))
 
 
@@ -206,7 +207,8 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 def keep_representatives(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """One row of ``docs`` per component: the one with the smallest id.
 
-    Rows that repeat that id are reduced to one of them.
+    Rows that repeat that id are reduced to one of them. Rows without an id stay.
     """
     kept = near_duplicates(docs, id_col).where(F.col(id_col) == F.col("component_id"))
-    return docs.join(kept.select(id_col).distinct(), id_col, "left_semi").dropDuplicates([id_col])
+    named = docs.join(kept.select(id_col).distinct(), id_col, "left_semi").dropDuplicates([id_col])
+    return named.select(docs.columns).unionByName(docs.where(F.col(id_col).isNull()))
