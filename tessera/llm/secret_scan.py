@@ -11,8 +11,8 @@ white space and quotes between them. A token's features are its shape, length
 and alphabet, the words beside it, and whether its text looks like code. The
 best tags come from Viterbi's algorithm.
 
-The model is trained on a sample of at most :data:`SAMPLE` documents that hold
-such tokens, with the patterns' spans as labels; context and shape carry it to
+The model is trained on such tokens from a sample of about :data:`SAMPLE`
+documents, with the patterns' spans as labels; context and shape carry it to
 secrets that the patterns miss. Every text is then scanned as a whole. NULL
 counts as an empty text. Without any training chain, only the patterns apply.
 """
@@ -30,7 +30,8 @@ from tessera.llm.batches import map_rows
 from tessera.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "model")
-SAMPLE = 4000
+SAMPLE = 40_000         # documents looked at for training, picked by a hash
+CHAINS = 32_000         # chains trained on, at most
 CHAIN = 32              # longer chains are left out of the training sample
 STEPS = 120             # gradient steps
 
@@ -162,12 +163,13 @@ def fit(examples: list[tuple[list[list[str]], list[int]]]) -> Tagger | None:
 
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> Tagger | None:
-    """A tagger fitted to at most ``sample`` of the texts that hold a long token with a digit."""
-    texts = (docs.where(F.col("text").rlike(r"[0-9][A-Za-z0-9+/_.-]{11}|[A-Za-z0-9+/_.-]{11}[0-9]"))
-             .select("text", F.xxhash64("text").alias("draw")).orderBy("draw", "text").limit(sample))
+    """A tagger fitted to the chains in about ``sample`` documents."""
+    share = min(1.0, sample / max(1, docs.count()))
+    texts = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).select("text")
 
     def start():
-        def each(text, draw):
+        def each(text):
+            text = text or ""
             spans, code = pattern_spans(text), file_feature(text)
             for chain in chains(text):
                 if len(chain) > CHAIN:
@@ -180,7 +182,7 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> Tagger | None:
                 yield [features(text, t, code) for t in chain], tags
         return each
 
-    rows = map_rows(texts, "chain array<array<string>>, tags array<int>", start).limit(8 * sample).collect()
+    rows = map_rows(texts, "chain array<array<string>>, tags array<int>", start).limit(CHAINS).collect()
     return fit([(r.chain, r.tags) for r in rows])
 
 
