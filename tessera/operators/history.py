@@ -42,7 +42,7 @@ def distinct_changes(changes: DataFrame, key: str) -> DataFrame:
 def replay(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """State after all given changes: one row per present key, plus ``_version``.
 
-    ``changes`` must already be free of copies.
+    Copies of a change row do not matter: the last change is a maximum.
     """
     last = changes.groupBy(key).agg(
         F.max(F.struct(
@@ -57,22 +57,20 @@ def replay(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 
 def state_as_of_time(changes: DataFrame, key: str, columns: Sequence[str], instant) -> DataFrame:
     """The table as it stood at ``instant`` (changes at exactly that time count)."""
-    upto = distinct_changes(changes, key).where(F.col("_changed_at") <= ntz_literal(instant))
+    upto = changes.where(F.col("_changed_at") <= ntz_literal(instant))
     return replay(upto, key, columns)
 
 
 def state_as_of_version(changes: DataFrame, key: str, columns: Sequence[str],
                         version: int | None = None) -> DataFrame:
     """The table after ``version`` (all changes when ``version`` is None)."""
-    rows = distinct_changes(changes, key)
-    if version is not None:
-        rows = rows.where(F.col("_version") <= F.lit(version))
+    rows = changes if version is None else changes.where(F.col("_version") <= F.lit(version))
     return replay(rows, key, columns)
 
 
 def changes_since(changes: DataFrame, key: str, version: int) -> DataFrame:
     """Distinct change rows after ``version``; reading does not consume them."""
-    return distinct_changes(changes, key).where(F.col("_version") > F.lit(version))
+    return distinct_changes(changes.where(F.col("_version") > F.lit(version)), key)
 
 
 def update_where(state: DataFrame, key: str, predicate: Column,
@@ -120,7 +118,7 @@ def net_changes(changes: DataFrame, key: str, columns: Sequence[str],
     Only keys with a change in (from, to] can differ, so both states are
     rebuilt for those keys alone (a left-semi join on the changed keys).
     """
-    rows = distinct_changes(changes, key)
+    rows = changes
     touched = rows.where((F.col("_version") > from_version) & (F.col("_version") <= to_version)) \
         .select(key).distinct()
     scoped = rows.join(touched, key, "left_semi")

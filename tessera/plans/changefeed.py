@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import history as H
 from tessera.session import run_dir
-from tessera.sources.tables import append, overwrite, read_table
+from tessera.sources.tables import append, read_table, read_version, save_version
 
 KEY = "customer_id"
 IMAGE = ["first_name", "last_name", "email", "signup_date"]
@@ -71,14 +71,11 @@ def merge_into_snapshot(spark: SparkSession, snapshot_path: str, changes: DataFr
     The snapshot keeps, per key, the deciding change (its image, action and
     version), so merging is a replay of the snapshot's rows plus the new
     changes: reapplying changes already merged, or merging in other batches,
-    gives the same snapshot. The new snapshot goes to a fresh folder, which is
-    returned; Spark cannot overwrite a table it is reading.
+    gives the same snapshot. Each merge starts from the table's last version
+    and saves the next one, which is returned.
     """
-    from tessera.sources.tables import read_or_empty
-
-    rows = H.distinct_changes(changes.select(*ALL_COLUMNS), KEY)
-    schema = rows.schema
-    previous = read_or_empty(spark, snapshot_path, schema)
+    rows = changes.select(*ALL_COLUMNS)
+    previous = read_version(spark, snapshot_path, rows.schema)
     merged = previous.unionByName(rows)
     deciding = merged.groupBy(KEY).agg(F.max(F.struct(
         F.col("_version").alias("v"), H.action_rank(F.col("_action")).alias("r"),
@@ -87,8 +84,7 @@ def merge_into_snapshot(spark: SparkSession, snapshot_path: str, changes: DataFr
     out = deciding.select(KEY, *[F.col(f"last.{c}").alias(c) for c in IMAGE],
                           F.col("last.v").alias("_version"),
                           *[F.col(f"last.{c}").alias(c) for c in ["_changed_at", "_action", "_is_update"]])
-    target = f"{snapshot_path.rstrip('/')}.v{datetime.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
-    return overwrite(out, target)
+    return save_version(out, snapshot_path)
 
 
 def snapshot_view(snapshot: DataFrame) -> DataFrame:
@@ -115,9 +111,9 @@ FROM (""" + _LAST_PER_KEY.format(rows=_DEDUP + " WHERE _version <= 200") + ")"
 def branch_state(parent_changes: DataFrame, fork_version: int, branch_changes: DataFrame | None
                  ) -> DataFrame:
     """State of a branch: the parent's changes up to the fork, then the branch's own."""
-    rows = H.distinct_changes(parent_changes, KEY).where(F.col("_version") <= fork_version)
+    rows = parent_changes.where(F.col("_version") <= fork_version)
     if branch_changes is not None:
-        rows = rows.unionByName(H.distinct_changes(branch_changes, KEY))
+        rows = rows.unionByName(branch_changes)
     return H.replay(rows, KEY, IMAGE).drop("_version")
 
 
@@ -291,3 +287,35 @@ def order_status_update(spark: SparkSession, folder: str, version: int = 1) -> D
     return cancel_old_open_orders(
         read_table(spark, folder, "shop_orders"), datetime.date(2024, 7, 1), version,
         f"{base}/shop_orders", f"{base}/shop_order_changes")
+
+
+# --- customer_snapshot_runs --------------------------------------------------
+
+def run_monthly_merges(spark: SparkSession, changes: DataFrame, snapshot_path: str) -> DataFrame:
+    """Merge the feed into the saved snapshot month by month; one row per run.
+
+    Each run starts from the snapshot that the one before it saved.
+    """
+    month = F.trunc(F.to_date("_changed_at"), "month")
+    rows = changes.select(*ALL_COLUMNS)
+    report, before = None, snapshot_view(read_version(spark, snapshot_path, rows.schema))
+    for first_day in [r[0] for r in rows.select(month.alias("m")).distinct().orderBy("m").collect()]:
+        after = snapshot_view(merge_into_snapshot(spark, snapshot_path, rows.where(month == F.lit(first_day))))
+        old, new = (side.select(KEY, F.struct(*IMAGE).alias(name))
+                    for side, name in ((before, "old"), (after, "new")))
+        counts = old.join(new, KEY, "full_outer").agg(
+            F.count_if(F.col("old").isNull()).alias("inserted"),
+            F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new")))
+            .alias("updated"),
+            F.count_if(F.col("new").isNull()).alias("deleted"), F.count("new").alias("customers_after"))
+        run = counts.select(F.lit(first_day).alias("month"), "inserted", "deleted", "updated", "customers_after")
+        report = run if report is None else report.unionByName(run)
+        before = after
+    return report if report is not None else spark.createDataFrame(
+        [], "month date, inserted bigint, deleted bigint, updated bigint, customers_after bigint")
+
+
+def customer_snapshot_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """What each monthly merge of the change feed changed in the customer snapshot."""
+    return run_monthly_merges(spark, _changes(spark, folder),
+                              f"{run_dir(spark, 'customer_snapshot_runs')}/customers_snapshot")

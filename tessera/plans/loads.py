@@ -98,6 +98,39 @@ def contact_load_errors(spark: SparkSession, folder: str) -> DataFrame:
     return run_contact_load(spark, stage(spark, folder), run_dir(spark, "contact_load")).errors
 
 
+ERRORS_SCHEMA = ("file_id bigint, file_path string, line_no bigint, error_code string, "
+                 "column_name string, rejected_record string, load_id string")
+
+
+def report_errors(uploads: DataFrame, report_path: str) -> None:
+    """Save the bad records of one or more loads under their load ids.
+
+    ``uploads`` has ``load_id`` and ``file_id`` beside a file's columns. A load
+    that is run again replaces its own rows; other loads keep theirs.
+    """
+    keys = ["load_id", "file_id", "file_path"]
+    errors = S.load_delimited(S.select_files(uploads, PIPE_CONTACT_PATTERN), S.PIPE_CONTACTS, keys=keys).errors
+    # A load without errors still replaces what an earlier run of it reported.
+    loads = uploads.select("load_id").distinct()
+    (errors.unionByName(loads, allowMissingColumns=True).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(report_path))
+
+
+def past_errors(spark: SparkSession, report_path: str, load_id: str | None = None) -> DataFrame:
+    """The saved errors of one load, or of all."""
+    found = spark.read.schema(ERRORS_SCHEMA).parquet(report_path).where("error_code IS NOT NULL").select(
+        "load_id", "file_id", "file_path", "line_no", "error_code", "column_name", "rejected_record")
+    return found if load_id is None else found.where(F.col("load_id") == load_id)
+
+
+def past_load_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records of the loads of all months, one load per month of upload."""
+    report = f"{run_dir(spark, 'past_load_errors')}/load_errors"
+    report_errors(read_table(spark, folder, "stage_files").withColumn(
+        "load_id", F.date_format("modified_at", "yyyy-MM")), report)
+    return past_errors(spark, report)
+
+
 # --- comma-delimited contacts -----------------------------------------------
 
 
@@ -184,7 +217,7 @@ def incremental_load(spark: SparkSession, uploads: DataFrame, target: str) -> Da
     ledger = read_or_empty(spark, ledger_path, ledger_schema)
     offered = uploads.select(
         "file_path", F.col("size_bytes").cast("bigint").alias("size_bytes"),
-        F.col("modified_at").cast("timestamp_ntz").alias("modified_at"), "content")
+        F.col("modified_at").cast("timestamp_ntz").alias("modified_at"), "content").dropDuplicates(UPLOAD_KEYS)
     new = offered.join(ledger.select(*UPLOAD_KEYS), UPLOAD_KEYS, "left_anti")
     selected = S.select_files(new, PIPE_CONTACT_PATTERN)
     run = uuid.uuid4().hex
@@ -192,7 +225,7 @@ def incremental_load(spark: SparkSession, uploads: DataFrame, target: str) -> Da
                               staging=f"{target}/_parsed/run={run}")
     rows_path = f"{target}/contacts/run={run}"
     result.rows.write.mode("overwrite").parquet(rows_path)
-    result.errors.write.mode("append").parquet(f"{target}/load_errors")
+    result.errors.write.mode("overwrite").parquet(f"{target}/load_errors/run={run}")
     outcomes = result.outcomes.select(*UPLOAD_KEYS, "outcome", F.lit(run).alias("run"))
     outcomes.write.mode("append").parquet(ledger_path)
     return spark.read.parquet(ledger_path).where(F.col("run") == run)
@@ -206,6 +239,13 @@ def loaded_contacts(spark: SparkSession, target: str) -> DataFrame:
         "id", *S.CONTACT_FIELDS, "file_path", "line_no", "modified_at")
 
 
+def loaded_errors(spark: SparkSession, target: str) -> DataFrame:
+    """Bad records of every upload the ledger records; a run that died before
+    its ledger entry reports nothing, as the next run loads its uploads again."""
+    ledger = spark.read.parquet(f"{target}/ledger").select(*UPLOAD_KEYS, "run")
+    return spark.read.parquet(f"{target}/load_errors").join(ledger, [*UPLOAD_KEYS, "run"], "left_semi")
+
+
 def incremental_contact_load(spark: SparkSession, folder: str) -> DataFrame:
     """Offer every upload, then rerun: the rerun finds nothing new and adds nothing."""
     target = run_dir(spark, "incremental_contact_load")
@@ -328,19 +368,6 @@ FROM c
 """
 
 
-def run_external_load(spark: SparkSession, uri: str, target: str) -> DataFrame:
-    """The external load as a job: the loaded rows, or no rows when the load
-    is refused for a bad record (the refusal is logged; nothing is written)."""
-    import logging
-
-    try:
-        return load_external_location(spark, uri, target)
-    except BadLoadError as err:
-        logging.getLogger(__name__).error("external contact load refused: %s", err)
-        schema = ", ".join(f"{c} string" for c in S.EXTERNAL_CONTACT_FIELDS) + \
-            ", file_path string, line_no bigint"
-        return spark.createDataFrame([], schema)
-
 EXTERNAL_CONTACT_LOAD_SQL = _records_sql(
     r"starts_with(file_path, 'stage/contacts/') AND regexp_full_match(file_path, '.*\.csv')", "|") + r"""
 SELECT """ + ", ".join(f"nullif(fields[{i + 1}], '') AS {n}" for i, n in enumerate(S.EXTERNAL_CONTACT_FIELDS)) + r""",

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import rules as R
-from tessera.session import run_dir
-from tessera.sources.tables import overwrite, read_or_empty, read_table
+from tessera.session import kept_dir, run_dir
+from tessera.sources.tables import overwrite, read_or_empty, read_table, save_version
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -84,19 +84,19 @@ order_validation = _validation_job(
 
 
 def quarantine(validated: DataFrame, rejects_path: str) -> tuple[DataFrame, DataFrame]:
-    """Overwrite ``rejects_path`` with the rejected rows.
+    """Replace the rejects table at ``rejects_path`` with the rejected rows.
 
     Returns (clean, saved rejects); the rejects frame is a scan of what was
     written, so it always equals the saved table.
     """
     clean, rejected = R.split(validated)
-    return clean, overwrite(rejected, rejects_path)
+    return clean, save_version(rejected, rejects_path)
 
 
 def customer_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected customers, saved as customers_rejects (replacing the last run)."""
     validated = customer_validation(spark, folder)
-    _, saved = quarantine(validated, f"{run_dir(spark, 'customers_rejects')}/customers_rejects")
+    _, saved = quarantine(validated, f"{kept_dir(spark, folder)}/customers_rejects")
     return saved
 
 
@@ -134,7 +134,7 @@ def audit_validation_run(spark: SparkSession, data: DataFrame, rules_table: Data
         F.count(F.lit(1)).alias("read"),
         F.count_if(F.col("validation_status") == R.PASS).alias("passed"),
     )
-    observed.where(F.col("validation_status") != R.PASS).write.mode("overwrite").parquet(rejects_path)
+    save_version(observed.where(F.col("validation_status") != R.PASS), rejects_path)
     metrics = counts.get
     read, passed = int(metrics["read"]), int(metrics["passed"])
     return append_audit_row(spark, audit_path, table, read, passed, read - passed, now)
@@ -142,7 +142,7 @@ def audit_validation_run(spark: SparkSession, data: DataFrame, rules_table: Data
 
 def validation_audit_run(spark: SparkSession, folder: str) -> DataFrame:
     """Validate customers, save rejects and append an audit row; return that row."""
-    base = run_dir(spark, "validation_audit_run")
+    base = kept_dir(spark, folder)
     return audit_validation_run(
         spark, read_table(spark, folder, "customers").select(*CUSTOMER_COLUMNS),
         read_table(spark, folder, "validation_rules"), "customers",
@@ -170,7 +170,7 @@ def email_validation_summary_of(spark: SparkSession, customers: DataFrame, audit
 
 
 def email_validation_summary(spark: SparkSession, folder: str) -> DataFrame:
-    audit = f"{run_dir(spark, 'email_validation_summary')}/pipeline_audit_log"
+    audit = f"{kept_dir(spark, folder)}/pipeline_audit_log"
     return email_validation_summary_of(spark, read_table(spark, folder, "customers"), audit)
 
 
@@ -328,3 +328,21 @@ FROM products
 ORDER_CONFIG_MAPPING_SQL = """
 SELECT order_id, customer_id, order_date, status, upper(status) AS STATUS_STD FROM shop_orders
 """
+
+
+def audit_history(log: DataFrame) -> DataFrame:
+    """Each run of the audit log with its counts' change from the table's previous run.
+
+    The log has one row per run, so a table's runs fit one window.
+    """
+    runs = Window.partitionBy("source_table").orderBy("run_timestamp", "run_id")
+    changes = [(F.col(f"records_{n}") - F.lag(f"records_{n}").over(runs)).alias(f"{n}_change")
+               for n in ("read", "passed", "rejected")]
+    return log.select(
+        "run_id", F.col("run_timestamp").cast("timestamp_ntz").alias("run_timestamp"), "source_table",
+        "records_read", "records_passed", "records_rejected", "status",
+        F.lag("run_id").over(runs).alias("previous_run_id"), *changes)
+
+
+def pipeline_audit_history(spark: SparkSession, folder: str) -> DataFrame:
+    return audit_history(read_table(spark, folder, "audit_log"))

@@ -9,6 +9,7 @@ as in local tests.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -64,3 +65,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under :func:`shared_dir` for one run of ``job``."""
     return f"{shared_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def kept_dir(spark: SparkSession, folder: str) -> str:
+    """Where jobs over the tables in ``folder`` keep tables that later runs build on."""
+    return f"{shared_dir(spark)}/kept/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"

@@ -57,7 +57,7 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
         "file_path", F.col("w.file_id").alias("file_id"))
     kept = uploads.join(winners, ["file_path", "file_id"], "left_semi")
     return kept.select(
-        "file_path", F.octet_length("content").cast("bigint").alias("size_bytes"),
+        "file_path", F.col("size_bytes").cast("bigint").alias("size_bytes"),
         F.col("modified_at").cast("timestamp_ntz").alias("modified_at"), "content")
 
 
@@ -68,7 +68,7 @@ def stage_listing(files: DataFrame) -> DataFrame:
 
 def whole_path_match(path: Column, pattern: str) -> Column:
     """True when the regular expression matches the entire path (case-sensitive)."""
-    return path.rlike(f"^(?:{pattern})$")
+    return path.rlike(rf"^(?:{pattern})\z")
 
 
 def select_files(files: DataFrame, pattern: str, prefix: str | None = None) -> DataFrame:
@@ -100,7 +100,7 @@ def file_lines(files: DataFrame, keys: list[str]) -> DataFrame:
                              F.posexplode("_pieces").alias("_pos", "_piece"))
     kept = exploded.where(~((F.col("_pos") == F.col("_n") - 1) & (F.col("_piece") == "")))
     return kept.select(*keys, (F.col("_pos") + 1).cast("bigint").alias("line_no"),
-                       F.regexp_replace("_piece", "\r$", "").alias("line"))
+                       F.regexp_replace("_piece", r"\r\z", "").alias("line"))
 
 
 @dataclasses.dataclass(frozen=True)
@@ -133,7 +133,7 @@ def parse_records(lines: DataFrame, keys: list[str], fmt: DelimitedFormat) -> Da
     records = lines.where(F.col("line_no") > fmt.header_lines).withColumn(
         "fields", _split_literal(F.col("line"), fmt.delimiter))
     first = F.col("fields")[0]
-    bad_id = ~first.rlike("^[+-]?[0-9]+$") | first.try_cast("bigint").isNull()
+    bad_id = ~first.rlike(r"^[+-]?[0-9]+\z") | first.try_cast("bigint").isNull()
     error = F.when(F.size("fields") != fmt.n_fields, F.lit("FIELD_COUNT"))
     if fmt.typed_id:
         error = error.when(bad_id, F.lit("BAD_ID"))

@@ -134,16 +134,19 @@ def _alert_batch(monitors: DataFrame, store: str, alerts: str):
 def _apply_usage(spark: SparkSession, rows: DataFrame, monitors: DataFrame, store: str,
                  alerts: str) -> None:
     """Add a batch's new charges to the store and refresh the touched months."""
-    kept = read_or_empty(spark, store, USAGE_SCHEMA).select("usage_id", "warehouse_name", "month")
+    # The months a batch touches are few (late rows reach back days, not
+    # years); as a small local frame they carry no link to the store scan.
+    # They come from all rows of the batch: a batch replayed after a failure
+    # may find its charges stored but its alerts not yet written.
+    months = [r.month for r in rows.select("month").distinct().collect()]
+    if not months:
+        return
+    kept = read_or_empty(spark, store, USAGE_SCHEMA).where(F.col("month").isin(months)).select(
+        "usage_id", "warehouse_name", "month")
     # Pinned before the store is appended to, so the anti-join is not
     # re-evaluated against the rows this batch adds.
     new = rows.join(kept, ["usage_id", "warehouse_name", "month"], "left_anti").persist()
     try:
-        # The months a batch touches are few (late rows reach back days, not
-        # years); as a small local frame they carry no link to the store scan.
-        months = [r.month for r in new.select("month").distinct().collect()]
-        if not months:
-            return
         new.select("usage_id", "warehouse_name", "used_at", "credits", "recorded_at", "month") \
             .hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(store)
         usage = spark.read.parquet(store).where(F.col("month").isin(months))

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import api as A
+from tessera.sources import documents as D
 from tessera.sources import rest
 from tests.compare import rows_of, same_rows
 
@@ -55,3 +56,28 @@ def test_users_match_customers_by_normalised_email(spark):
         "customer_id bigint, email string")
     got = sorted(tuple(r) for r in A.match_users_to_customers(users, customers).collect())
     assert got == [(1, 10, "ada@x.org", "Oslo", "Acme"), (1, 11, "ada@x.org", "Oslo", "Acme")]
+
+
+def test_only_whole_json_texts_are_accepted(spark):
+    # Made-up bodies; those that are not one valid JSON value give no document.
+    bodies = {
+        '{"id":1}{"id":2}': None, '[{"id":1}] x]': None, "5 garbage": None, "": None, "[1,]": None, "[NaN]": None,
+        '{"id":1,"id":2}': ['{"id":1,"id":2}'], " [ ] ": [], ' [1.50, {"b" : "x  y"}]\n': ["1.50", '{"b":"x  y"}'],
+        '"a"': ['"a"'], "[" + ",".join(['{"id":7}'] * 1000) + "]": ['{"id":7}'] * 1000,
+    }
+    for text, want in bodies.items():
+        assert D.split_document(text) == want
+    rows = spark.createDataFrame([(1, '{"id":1,"id":2,"name":1.50}'), (2, '{"name":1e3,"id":"3"}'), (3, "x")],
+                                 "k int, body string")
+    docs, bad = D.documents(rows, ["k"], "body")
+    got = docs.select("k", D.integer_at(F.col("doc"), "$.id"), D.text_at(F.col("doc_text"), "$.name")).collect()
+    assert sorted(map(tuple, got)) == [(1, 2, "1.50"), (2, None, "1e3")]
+    assert [r.k for r in bad.collect()] == [3]
+
+
+def test_users_table_keeps_earlier_upserts(spark, scratch):
+    def user(key, name):
+        return spark.createDataFrame([(key, None, 1, 0, name, None, None, None)], A.USERS_SCHEMA)
+
+    A.upsert_users(spark, f"{scratch}/u", user(1, "Ada"))
+    assert {r.name for r in A.upsert_users(spark, f"{scratch}/u", user(2, "Bo")).collect()} == {"Ada", "Bo"}

@@ -76,11 +76,9 @@ def test_snapshot_merge_is_idempotent(spark, sf, scratch):
     changes = spark.read.parquet(f"{sf}/customer_changes.parquet")
     path = f"{scratch}/snap"
     early = changes.where(F.col("_version") <= 150)
-    first = CF.merge_into_snapshot(spark, path, early)
-    first.write.mode("overwrite").parquet(path)
-    second = CF.merge_into_snapshot(spark, path, changes)
-    second.write.mode("overwrite").parquet(path + "_2")
-    third = CF.merge_into_snapshot(spark, path + "_2", changes)
+    CF.merge_into_snapshot(spark, path, early)
+    second = CF.merge_into_snapshot(spark, path, changes.where(F.col("_version") > 150))
+    third = CF.merge_into_snapshot(spark, path, changes)
     assert rows_of(CF.snapshot_view(third)) == rows_of(CF.current_state(changes))
     assert rows_of(CF.snapshot_view(second)) == rows_of(CF.current_state(changes))
 
@@ -130,3 +128,18 @@ def test_validity_history_intervals(spark):
                  for r in H.validity_history(ch, "customer_id",
                                              ["first_name", "last_name", "email", "signup_date"]).collect())
     assert got == [("x", 1, 3, False), ("y", 3, 5, False), ("z", 9, None, True)]
+
+
+def test_monthly_merges_build_on_each_other(spark, scratch):
+    # Made-up customers: 1 is changed in February, 2 leaves, 3 comes and goes within a month.
+    def row(key, name, version, month, action, update=False):
+        return (key, name, None, None, None, version, datetime.datetime(2024, month, version), action, update)
+
+    feed = [row(1, "Ada", 1, 1, "INSERT"), row(2, "Bo", 1, 1, "INSERT"), row(1, "Ada", 2, 2, "DELETE", True),
+            row(1, "Eva", 2, 2, "INSERT", True), row(2, "Bo", 3, 2, "DELETE"), row(3, "Cy", 3, 2, "INSERT"),
+            row(3, "Cy", 4, 2, "DELETE"), row(3, "Cy", 4, 2, "DELETE")]
+    changes = spark.createDataFrame(feed, "customer_id long, first_name string, last_name string, email string, "
+                                    "signup_date date, _version long, _changed_at timestamp_ntz, _action string, "
+                                    "_is_update boolean")
+    got = sorted(tuple(r) for r in CF.run_monthly_merges(spark, changes, f"{scratch}/s").collect())
+    assert got == [(datetime.date(2024, 1, 1), 2, 0, 0, 2), (datetime.date(2024, 2, 1), 0, 1, 1, 1)]

@@ -145,3 +145,22 @@ def test_json_contacts(spark):
     assert got == [("s/contacts_1.json", 0, 1, "A@x", "Oslo"), ("s/contacts_1.json", 1, None, None, None),
                    ("s/contacts_1.json", 2, None, None, None), ("s/contacts_3.json", 0, 6, None, '{"n":1}')]
     assert sorted(r.file_path for r in bad.collect()) == ["s/contacts_2.json", "s/contacts_5.json"]
+
+
+def test_error_reports_are_kept_per_load(spark, scratch):
+    # Made-up uploads; the id with a carriage return in it is no number.
+    def upload(load, file_id, body):
+        path = f"stage/contacts/a/contacts{file_id}.csv"
+        text = "header\n" + body
+        return spark.createDataFrame([(load, file_id, path, len(text), datetime.datetime(2024, 1, 1), text)],
+                                     "load_id string, file_id long, file_path string, size_bytes long, "
+                                     "modified_at timestamp_ntz, content string")
+
+    rest = "|b" * 9
+    report = f"{scratch}/errors"
+    L.report_errors(upload("2024-01", 1, f"12\r{rest}\r\n7{rest}\r\n"), report)
+    L.report_errors(upload("2024-02", 2, "1|2"), report)
+    assert [(r.file_id, r.line_no, r.error_code, r.rejected_record) for r in
+            L.past_errors(spark, report, "2024-01").collect()] == [(1, 2, "BAD_ID", f"12\r{rest}")]
+    L.report_errors(upload("2024-02", 2, f"1{rest}"), report)
+    assert [r.load_id for r in L.past_errors(spark, report).collect()] == ["2024-01"]

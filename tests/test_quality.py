@@ -23,7 +23,7 @@ def test_quarantine_partitions_input(spark, request, which):
 
 
 def test_audit_run_counts_match_rejects(spark, sf, scratch):
-    from tessera.sources.tables import read_table
+    from tessera.sources.tables import read_table, read_version
     customers = read_table(spark, sf, "customers").select(*Q.CUSTOMER_COLUMNS)
     rules = read_table(spark, sf, "validation_rules")
     audit = f"{scratch}/audit"
@@ -31,7 +31,7 @@ def test_audit_run_counts_match_rejects(spark, sf, scratch):
                                    f"{scratch}/rejects", audit).collect()[0]
     second = Q.audit_validation_run(spark, customers, rules, "customers",
                                     f"{scratch}/rejects", audit).collect()[0]
-    saved = spark.read.parquet(f"{scratch}/rejects").count()
+    saved = read_version(spark, f"{scratch}/rejects", customers.schema).count()
     assert first.records_read == customers.count()
     assert first.records_read == first.records_passed + first.records_rejected
     assert first.records_rejected == saved
@@ -262,3 +262,19 @@ def test_mapping_skips_rule_without_transformation(spark, odd):
         "product_id", "product_name", "category", "unit_price",
         F.trim("product_name"), F.upper("category"))
     assert rows_of(out) == rows_of(want)
+
+
+def test_audit_log_grows_over_runs(spark, sf):
+    first, second = (Q.validation_audit_run(spark, sf).collect()[0].run_id for _ in range(2))
+    assert second == first + 1
+
+
+def test_audit_history_compares_runs_of_one_table(spark):
+    stamp = datetime.datetime(2024, 1, 1)
+    log = spark.createDataFrame([
+        (1, stamp, "customers", 10, 8, 2, "COMPLETED"), (2, stamp, "products", 5, 5, 0, "COMPLETED"),
+        (3, stamp, "customers", 12, None, 1, "FAILED"), (4, stamp, "customers", 12, 9, 3, None)],
+        "run_id long, run_timestamp timestamp_ntz, source_table string, records_read long, "
+        "records_passed long, records_rejected long, status string")
+    got = {r[0]: tuple(r)[7:] for r in Q.audit_history(log).collect()}
+    assert got == {1: (None,) * 4, 2: (None,) * 4, 3: (1, 2, None, -1), 4: (3, 0, None, 2)}

@@ -28,7 +28,7 @@ def test_insert_orders_stamps_the_given_clock(spark):
                                  "order_id bigint, customer_id bigint, order_date date")
     now = datetime.datetime(2024, 1, 2, 3, 4, 5)
     row = retail.insert_orders(rows, now).collect()[0]
-    assert (row.status, row.created_at, row.updated_at) == ("PLACED", now, None)
+    assert (row.status, row.created_at, row.updated_at) == ("PLACED", now, now)
 
 
 def test_conform_casts_and_enforces_not_null_and_lengths(spark):

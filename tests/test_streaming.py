@@ -1,3 +1,6 @@
+import datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +105,23 @@ def test_hourly_counts_survive_restarts_and_out_of_order_arrivals(spark, sf, scr
         J.start_hourly_failures(stream, result, checkpoint, {"availableNow": True}).awaitTermination()
     got = rows_of(spark.read.parquet(result).where(F.col("failed") > 0))
     assert got == duckdb_rows(sf, J.HOURLY_FAILED_QUERIES_STREAM_SQL)
+
+
+def test_quota_alerts_survive_a_stop_between_their_two_writes(spark, scratch, monkeypatch):
+    # Made-up charges that reach half and all of a small quota.
+    monitors = spark.createDataFrame(
+        [("m", "W", Decimal("10.00"), "MONTHLY", 50, 100)],
+        "monitor_name string, warehouse_name string, credit_quota decimal(12,2), frequency string, "
+        "notify_pct int, suspend_pct int")
+    day = datetime.datetime(2024, 1, 5)
+    batch = spark.createDataFrame(
+        [(1, "W", day, Decimal("6"), day), (2, "W", day.replace(hour=2), Decimal("5"), day)],
+        "usage_id long, warehouse_name string, used_at timestamp_ntz, credits decimal(18,6), recorded_at timestamp_ntz")
+    write = J._alert_batch(monitors, f"{scratch}/usage", f"{scratch}/alerts")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(J.U, "threshold_crossings", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            write(batch, 0)
+    write(batch, 0)
+    assert spark.read.parquet(f"{scratch}/usage").count() == 2
+    assert len(J.read_alerts(spark, scratch).collect()) == 2
