@@ -282,7 +282,7 @@ def threshold_crossings(usage: DataFrame, thresholds: DataFrame) -> DataFrame:
     a busy warehouse is split across tasks), summed exactly in millionths.
     Negative adjustments are handled: the first row at or above the
     threshold counts, even when later rows fall below it again. The
-    thresholds (one row per monitor and action) are broadcast.
+    thresholds (one row per monitor and action) are few, so Spark broadcasts them.
     """
     rows = usage.select(
         "warehouse_name", "used_at", "usage_id",
@@ -291,7 +291,7 @@ def threshold_crossings(usage: DataFrame, thresholds: DataFrame) -> DataFrame:
     running = with_running_sum(rows, ["warehouse_name", "month"],
                                [F.col("used_at").asc(), F.col("usage_id").asc()], "micro")
     total = (F.col("_running").cast("decimal(38,0)") / MICRO).cast(CREDITS_TYPE)
-    hits = running.withColumn("total", total).join(F.broadcast(thresholds), "warehouse_name") \
+    hits = running.withColumn("total", total).join(thresholds, "warehouse_name") \
         .where(F.col("total") >= F.col("threshold"))
     first = hits.groupBy("monitor_name", "warehouse_name", "month", "action", "threshold").agg(
         F.min(F.struct("used_at", "usage_id", "total")).alias("first"))
@@ -378,7 +378,7 @@ def credit_forecast(usage: DataFrame, thresholds: DataFrame) -> DataFrame:
                     + F.coalesce(F.col("hourly_rate"), F.lit(0.0)) * F.col("remaining_hours"))
     reached = threshold_crossings(usage, thresholds).select(
         "warehouse_name", "month", "action", "reached_at")
-    per_action = summary.join(F.broadcast(thresholds), "warehouse_name").join(
+    per_action = summary.join(thresholds, "warehouse_name").join(
         reached, ["warehouse_name", "month", "action"], "left")
     missing = F.col("threshold").cast("double") - F.col("credits_to_date").cast("double")
     hours_to_go = missing / F.col("hourly_rate")
