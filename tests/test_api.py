@@ -81,3 +81,16 @@ def test_users_table_keeps_earlier_upserts(spark, scratch):
 
     A.upsert_users(spark, f"{scratch}/u", user(1, "Ada"))
     assert {r.name for r in A.upsert_users(spark, f"{scratch}/u", user(2, "Bo")).collect()} == {"Ada", "Bo"}
+
+
+def test_each_url_is_fetched_once(spark, scratch):
+    calls = f"{scratch}/calls"
+
+    def fetch(url):  # made-up responses
+        with open(calls, "a") as log:
+            log.write(url + "\n")
+        return (200, '[{"id": 1}]') if url == "a" else (404, "")
+
+    landed, failures = A.ingest_urls(spark.createDataFrame([("a",), ("b",)], "url string"), scratch, fetch)
+    assert landed.count() == 1 and [r.url for r in failures.collect()] == ["b"]
+    assert sorted(open(calls).read().split()) == ["a", "b"]
