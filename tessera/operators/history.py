@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.times import ntz_literal
-from tessera.operators.sequence import with_previous
+from tessera.operators.sequence import with_neighbours
 
 INSERT = "INSERT"
 DELETE = "DELETE"
@@ -139,21 +139,46 @@ def net_changes(changes: DataFrame, key: str, columns: Sequence[str],
     return deletes.unionByName(inserts)
 
 
+# Versions whose changes of one key are ordered together.
+VERSIONS_PER_BLOCK = 1024
+
+
+def with_adjacent_changes(changes: DataFrame, key: str, carry: Sequence[str]) -> DataFrame:
+    """Distinct change rows with ``_previous`` and ``_next`` of the same key, in
+    (version, DELETE before INSERT) order."""
+    rows = distinct_changes(changes, key).withColumn("_rank", action_rank(F.col("_action")))
+    block = F.floor(F.col("_version") / VERSIONS_PER_BLOCK)
+    return with_neighbours(rows, [key], block, ["_version", "_rank"], carry).drop("_rank")
+
+
 def validity_history(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per INSERT image with ``valid_from`` and ``valid_to``.
 
-    ``valid_to`` is the time of the key's next change row after the INSERT
-    (NULL while it is still current): the previous row in descending
-    (version, action) order, found by a range-partitioned pass that splits
-    keys with very many changes across tasks.
+    ``valid_to`` is the time of the key's next change row after the INSERT,
+    NULL while it is still current.
     """
-    rows = distinct_changes(changes, key).withColumn("_rank", action_rank(F.col("_action")))
-    with_next = with_previous(rows, key, [F.col("_version").desc(), F.col("_rank").desc()],
-                              ["_changed_at"])
-    return with_next.where(F.col("_action") == INSERT).select(
+    return with_adjacent_changes(changes, key, ["_changed_at"]).where(F.col("_action") == INSERT).select(
         key, *columns, F.col("_changed_at").alias("valid_from"),
-        F.col("_prev__changed_at").alias("valid_to"),
-        F.col("_prev__changed_at").isNull().alias("is_current"))
+        F.col("_next._changed_at").alias("valid_to"), F.col("_next").isNull().alias("is_current"))
+
+
+def image_intervals(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """One row per known image of a key, with the versions and times it held.
+
+    An INSERT starts its image, and the key's next change row ends it. A DELETE
+    that does not directly follow an INSERT ends an image from before the
+    recorded history, whose start is NULL.
+    """
+    rows = with_adjacent_changes(changes, key, ["_version", "_changed_at", "_action"])
+    starts = F.col("_action") == INSERT
+    unknown_start = ~starts & ~F.coalesce(F.col("_previous._action") == INSERT, F.lit(False))
+    return rows.where(starts | unknown_start).select(
+        key, *columns,
+        F.when(starts, F.col("_version")).alias("from_version"),
+        F.when(starts, F.col("_next._version")).otherwise(F.col("_version")).alias("to_version"),
+        F.when(starts, F.col("_changed_at")).alias("valid_from"),
+        F.when(starts, F.col("_next._changed_at")).otherwise(F.col("_changed_at")).alias("valid_to"),
+        (starts & F.col("_next").isNull()).alias("is_current"))
 
 
 def sequence_violations(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -164,13 +189,12 @@ def sequence_violations(changes: DataFrame, key: str, columns: Sequence[str]) ->
     needs only the previous row in (version, DELETE before INSERT) order,
     plus a count of actions per (key, version) for unpaired update halves.
     """
-    rows = distinct_changes(changes, key).withColumn("_rank", action_rank(F.col("_action")))
-    prev = with_previous(rows, key, [F.col("_version").asc(), F.col("_rank").asc()],
-                         ["_action", *columns])
-    present = F.coalesce(F.col("_prev__action") == INSERT, F.lit(False))
+    rows = distinct_changes(changes, key)
+    prev = with_adjacent_changes(changes, key, ["_action", *columns])
+    present = F.coalesce(F.col("_previous._action") == INSERT, F.lit(False))
     same = F.lit(True)
     for c in columns:
-        same = same & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+        same = same & F.col(c).eqNullSafe(F.col(f"_previous.{c}"))
     kinds = F.array(
         F.when((F.col("_action") == DELETE) & ~present, F.lit("DELETE_ABSENT")),
         F.when((F.col("_action") == INSERT) & present, F.lit("INSERT_PRESENT")),

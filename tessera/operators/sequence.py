@@ -1,211 +1,58 @@
-"""The previous row of each row within its key, without a per-key window.
+"""Neighbouring rows and running totals within a key, in two levels.
 
 ``Window.partitionBy(key)`` sends every row of a key to one task, so a key
-holding a large share of the data is processed by a single core. Here the
-rows are range-partitioned on (key, order), which splits a hot key across
-partitions, sorted inside each partition, and each row takes the row before
-it. The first row of a partition takes the last row of the nearest non-empty
-earlier partition; those tails are one row per partition, the only values
-that reach the driver.
-
-The range-partitioned rows are checkpointed (a reliable checkpoint in the
-session's checkpoint folder) so that the tails and the final pass read the
-same partitioning, and the lineage is cut.
+holding a large share of the data is processed by a single core. Here each key
+is cut into blocks: ranges of the order that hold a bounded number of rows,
+such as an hour of charges or a thousand versions. One window runs inside the
+blocks; a second one, over a single row per block, tells each block what the
+blocks before (or after) it hand over.
+
+``block`` is a column that never falls as the order rises. Rows with a NULL key
+form no sequence: each of them only sees its own block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tessera.session import shared_dir
-
 
-def _sort_exprs(key: str, order: Sequence[Column]) -> list[Column]:
-    return [F.col(key).asc(), *order]
 
-
-def with_previous(df: DataFrame, key: str, order: Sequence[Column], carry: Sequence[str],
-                  partitions: int | None = None) -> DataFrame:
-    """``df`` plus ``_has_prev`` and ``_prev_<c>`` for every ``c`` in ``carry``.
-
-    ``order`` lists sort expressions (e.g. ``F.col("v").asc()``) that break
-    all ties inside a key; the previous row is the one just before in
-    (key, order), within the same key.
+def with_neighbours(df: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str],
+                    carry: Sequence[str]) -> DataFrame:
+    """``df`` plus ``_previous`` and ``_next``: the ``carry`` columns of the rows
+    just before and after in ``order``, as a struct, NULL at the key's ends.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *_sort_exprs(key, order))
-              .sortWithinPartitions(*_sort_exprs(key, order))
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint())
-    wanted = [key, *[c for c in carry if c != key]]
-    # Tails: the last row (in sort order) of every non-empty partition.
-    tail_rows = ranged.mapInPandas(_tails(wanted), _tail_schema(ranged, wanted)).collect()
-    tails = {r["_pid"]: r.asDict() for r in tail_rows}
-    boundary: dict[int, dict] = {}
-    last = None
-    for pid in range(n):
-        boundary[pid] = last
-        if pid in tails:
-            last = tails[pid]
-    fields = ranged.schema.fields
-    extra = [T.StructField("_has_prev", T.BooleanType())] + [
-        T.StructField(f"_prev_{c}", ranged.schema[c].dataType) for c in carry]
-    out_schema = T.StructType([f for f in fields if f.name != "_pid"] + extra)
-    return ranged.mapInPandas(_previous(key, list(carry), boundary, out_schema.names), out_schema)
-
-
-def _tail_schema(ranged: DataFrame, wanted: list[str]) -> T.StructType:
-    return T.StructType([T.StructField("_pid", T.IntegerType())]
-                        + [ranged.schema[c] for c in wanted])
-
-
-def _tails(wanted: list[str]):
-    def run(batches):
-        last = None
-        for pdf in batches:
-            if len(pdf):
-                last = pdf.iloc[[-1]][["_pid", *wanted]]
-        if last is not None:
-            yield last.reset_index(drop=True)
-    return run
-
-
-def _previous(key: str, carry: list[str], boundary: dict, names: list[str]):
-    def run(batches):
-        import pandas as pd
-
-        def values(series):
-            # Python objects, with pandas' missing markers turned into None.
-            return [None if (v is None or v is pd.NaT or (isinstance(v, float) and v != v)) else v
-                    for v in series.tolist()]
-
-        carried = None  # the row before the current batch, as a dict
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            if carried is None:
-                carried = boundary.get(int(pdf["_pid"].iloc[0]))
-            keys = values(pdf[key])
-            prev_keys = [carried[key] if carried else None] + keys[:-1]
-            has_prev = [p is not None and p == k for p, k in zip(prev_keys, keys)]
-            out = pdf.drop(columns=["_pid"])
-            out["_has_prev"] = has_prev
-            for c in carry:
-                col = values(pdf[c])
-                prev = [carried[c] if carried else None] + col[:-1]
-                out[f"_prev_{c}"] = pd.Series(
-                    [p if h else None for p, h in zip(prev, has_prev)], dtype=object, index=pdf.index)
-            carried = {key: keys[-1], **{c: values(pdf[c])[-1] for c in carry}}
-            yield out[names]
-    return run
-
-
-def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
-                     partitions: int | None = None) -> DataFrame:
+    place = [*keys, "_block"]
+    rows = df.withColumn("_block", block)
+    image, rank = F.struct(*carry), F.struct(*order)
+    ends = rows.groupBy(*place).agg(
+        F.min_by(image, rank).alias("_first"), F.max_by(image, rank).alias("_last"))
+    blocks = Window.partitionBy(*keys).orderBy("_block")
+    ends = ends.select(*place, F.lag("_last").over(blocks).alias("_before"),
+                       F.lead("_first").over(blocks).alias("_after"))
+    inside = Window.partitionBy(*place).orderBy(*order)
+    return (rows.withColumn("_previous", F.lag(image).over(inside))
+            .withColumn("_next", F.lead(image).over(inside))
+            .join(ends, place, "left")
+            .withColumn("_previous", F.coalesce("_previous", "_before"))
+            .withColumn("_next", F.coalesce("_next", "_after"))
+            .drop("_block", "_before", "_after"))
+
+
+def with_running_sum(df: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str],
+                     value: Column) -> DataFrame:
     """``df`` plus ``_running``: the sum of ``value`` over the rows of the same
-    ``keys`` up to and including this one, in ``order``.
-
-    ``value`` must be an integer column (scale exact decimals to integers
-    first), so the sums are exact. Rows are range-partitioned on
-    (keys, order): a group with a large share of the rows is split across
-    tasks. Each partition reports one row (its last group and that group's
-    sum inside the partition, and whether the partition holds that group
-    alone); the carry into each partition is folded from those rows on the
-    driver, and every task then adds its own running sums.
+    ``keys`` up to and including this one, in ``order``. NULL values add nothing.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [*[F.col(k).asc() for k in keys], *order]
-    ranged = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-              .withColumn("_pid", F.spark_partition_id()).checkpoint())
-    summary_schema = T.StructType(
-        [T.StructField("_pid", T.IntegerType()), T.StructField("_single", T.BooleanType()),
-         T.StructField("_tail_sum", T.LongType())]
-        + [T.StructField(f"_last_{i}", ranged.schema[k].dataType) for i, k in enumerate(keys)])
-    summaries = ranged.mapInPandas(_group_tails(list(keys), value), summary_schema).collect()
-    by_pid = {r["_pid"]: r for r in summaries}
-    carry: dict[int, tuple] = {}
-    group, total = None, 0
-    for pid in range(n):
-        carry[pid] = (group, total)
-        r = by_pid.get(pid)
-        if r is None:
-            continue
-        last = tuple(r[f"_last_{i}"] for i in range(len(keys)))
-        if r["_single"] and last == group:
-            total += r["_tail_sum"]
-        else:
-            group, total = last, r["_tail_sum"]
-    out_schema = T.StructType([f for f in ranged.schema.fields if f.name != "_pid"]
-                              + [T.StructField("_running", T.LongType())])
-    return ranged.mapInPandas(_running(list(keys), value, carry, out_schema.names), out_schema)
-
-
-def _group_ids(pdf, keys):
-    """Row-wise key tuples of a pandas frame, with missing values as None."""
-    cols = [pdf[k].tolist() for k in keys]
-    return [tuple(None if (v is None or (isinstance(v, float) and v != v)) else v for v in row)
-            for row in zip(*cols)]
-
-
-def _group_tails(keys: list[str], value: str):
-    def run(batches):
-        import pandas as pd
-
-        pid, last, tail, single, seen = None, None, 0, True, False
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            pid = int(pdf["_pid"].iloc[0])
-            groups = _group_ids(pdf, keys)
-            values = pdf[value].tolist()
-            for g, v in zip(groups, values):
-                if not seen or g != last:
-                    if seen:
-                        single = False
-                    seen = True
-                    last, tail = g, 0
-                tail += int(v) if v == v and v is not None else 0
-        if pid is None:
-            return
-        row = {"_pid": [pid], "_single": [single], "_tail_sum": [tail]}
-        for i, v in enumerate(last):
-            row[f"_last_{i}"] = [v]
-        yield pd.DataFrame(row)
-    return run
-
-
-def _running(keys: list[str], value: str, carry: dict, names: list[str]):
-    def run(batches):
-        import numpy as np
-
-        state = None  # (group, running total) at the end of the previous row
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            if state is None:
-                state = carry.get(int(pdf["_pid"].iloc[0]), (None, 0))
-            groups = _group_ids(pdf, keys)
-            values = np.nan_to_num(pdf[value].to_numpy(dtype="float64"), nan=0.0).astype("int64") \
-                if pdf[value].dtype.kind == "f" else pdf[value].fillna(0).to_numpy(dtype="int64")
-            starts = np.array([g != p for g, p in zip(groups, [state[0], *groups[:-1]])])
-            sums = np.cumsum(values)
-            # Subtract the cumulative sum before each group's first row, then
-            # add the carried total for a group continuing from before.
-            base = np.maximum.accumulate(np.where(starts, np.arange(len(values)), 0))
-            before = (sums - values)[base]
-            running = sums - before
-            if groups[0] == state[0]:
-                running = running + np.where(base == 0, state[1], 0)
-            out = pdf.drop(columns=["_pid"])
-            out["_running"] = running
-            state = (groups[-1], int(running[-1]))
-            yield out[names]
-    return run
+    place = [*keys, "_block"]
+    rows = df.withColumn("_block", block).withColumn("_value", F.coalesce(value, F.lit(0)))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*place).agg(F.sum("_value").alias("_total")).select(
+        *place, F.sum("_total").over(earlier).alias("_before"))
+    inside = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.withColumn("_running", F.sum("_value").over(inside))
+            .join(totals, place, "left")
+            .withColumn("_running", F.col("_running") + F.coalesce("_before", F.lit(0)))
+            .drop("_block", "_value", "_before"))

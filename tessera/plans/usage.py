@@ -268,29 +268,21 @@ def monitor_thresholds(monitors: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-# Credits carry six decimals; running totals are summed exactly as integers
-# of millionths of a credit.
-MICRO = 1_000_000
-
-
 def threshold_crossings(usage: DataFrame, thresholds: DataFrame) -> DataFrame:
     """First row of each warehouse-month whose running credit total reaches a
     threshold, in (used_at, usage_id) order.
 
-    ``usage`` must be free of copies and NULL credits. Running totals come
-    from a range-partitioned running sum (no window per warehouse-month, so
-    a busy warehouse is split across tasks), summed exactly in millionths.
+    ``usage`` must be free of copies and NULL credits. Running totals are
+    summed by the hour first, so a busy warehouse is split across tasks.
     Negative adjustments are handled: the first row at or above the
     threshold counts, even when later rows fall below it again. The
     thresholds (one row per monitor and action) are few, so Spark broadcasts them.
     """
-    rows = usage.select(
-        "warehouse_name", "used_at", "usage_id",
-        F.trunc(F.to_date("used_at"), "month").alias("month"),
-        (F.col("credits") * MICRO).cast("bigint").alias("micro"))
-    running = with_running_sum(rows, ["warehouse_name", "month"],
-                               [F.col("used_at").asc(), F.col("usage_id").asc()], "micro")
-    total = (F.col("_running").cast("decimal(38,0)") / MICRO).cast(CREDITS_TYPE)
+    rows = usage.select("warehouse_name", "used_at", "usage_id", "credits",
+                        F.trunc(F.to_date("used_at"), "month").alias("month"))
+    running = with_running_sum(rows, ["warehouse_name", "month"], F.date_trunc("hour", "used_at"),
+                               ["used_at", "usage_id"], F.col("credits"))
+    total = F.col("_running").cast(CREDITS_TYPE)
     hits = running.withColumn("total", total).join(thresholds, "warehouse_name") \
         .where(F.col("total") >= F.col("threshold"))
     first = hits.groupBy("monitor_name", "warehouse_name", "month", "action", "threshold").agg(

@@ -1,65 +1,54 @@
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tessera.operators.sequence import with_previous
-from tests.compare import rows_of
-
-
-def _lagged(df, key, order, carry):
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.select("*", F.lag(F.lit(1)).over(w).isNotNull().alias("_has_prev"),
-                     *[F.lag(c).over(w).alias(f"_prev_{c}") for c in carry])
-
-
-def test_previous_row_matches_window_lag_with_a_hot_key(spark):
-    # Made-up sequence rows: key 0 holds half of all rows, with NULL values.
-    rows = [(0 if i % 2 == 0 else i % 37, i, None if i % 5 == 0 else f"v{i}", i * 1.5)
-            for i in range(4000)]
-    df = spark.createDataFrame(rows, "k bigint, pos bigint, label string, amount double")
-    got = with_previous(df, "k", [F.col("pos").asc()], ["label", "amount", "pos"], partitions=9)
-    want = _lagged(df, "k", [F.col("pos").asc()], ["label", "amount", "pos"])
-    cols = ["k", "pos", "_has_prev", "_prev_label", "_prev_amount", "_prev_pos"]
-    assert rows_of(got.select(*cols)) == rows_of(want.select(*cols))
-    # The hot key is spread over several tasks.
-    spread = got.where(F.col("k") == 0).select(F.spark_partition_id().alias("p")).distinct().count()
-    assert spread > 1
-
-
-def test_descending_order_gives_next_row(spark):
-    df = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 1)], "k bigint, v bigint")
-    got = with_previous(df, "k", [F.col("v").desc()], ["v"], partitions=3)
-    assert sorted((r.k, r.v, r._prev_v) for r in got.collect()) == [
-        (1, 1, 2), (1, 2, 3), (1, 3, None), (2, 1, None)]
-
-
-def test_empty_partitions_are_bridged(spark):
-    df = spark.createDataFrame([(1, i) for i in range(3)], "k bigint, v bigint")
-    got = with_previous(df, "k", [F.col("v").asc()], ["v"], partitions=16)
-    assert sorted((r.v, r._prev_v) for r in got.collect()) == [(0, None), (1, 0), (2, 1)]
-
-
-def test_running_sum_matches_window_sum_with_a_hot_group(spark):
-    from tessera.operators.sequence import with_running_sum
-    # Made-up rows: group ("a", 1) holds half of them; values include negatives.
-    rows = [("a" if i % 2 == 0 else f"g{i % 11}", 1 if i % 2 == 0 else i % 3, i, (i * 37) % 101 - 50)
-            for i in range(3000)]
-    df = spark.createDataFrame(rows, "k1 string, k2 bigint, pos bigint, v bigint")
-    got = with_running_sum(df, ["k1", "k2"], [F.col("pos").asc()], "v", partitions=7)
-    w = Window.partitionBy("k1", "k2").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    want = df.withColumn("_running", F.sum("v").over(w))
-    assert rows_of(got.select("k1", "k2", "pos", "_running")) == \
-        rows_of(want.select("k1", "k2", "pos", "_running"))
-
-
-def test_running_sum_bridges_empty_partitions(spark):
-    from tessera.operators.sequence import with_running_sum
-    df = spark.createDataFrame([("a", i, 1) for i in range(5)], "k string, pos bigint, v bigint")
-    got = with_running_sum(df, ["k"], [F.col("pos").asc()], "v", partitions=20)
-    assert sorted((r.pos, r._running) for r in got.collect()) == [(i, i + 1) for i in range(5)]
-
-
-def test_ordered_passes_on_empty_input(spark):
-    from tessera.operators.sequence import with_running_sum
-    df = spark.createDataFrame([], "k bigint, pos bigint, v bigint")
-    assert with_previous(df, "k", [F.col("pos").asc()], ["v"], partitions=3).count() == 0
-    assert with_running_sum(df, ["k"], [F.col("pos").asc()], "v", partitions=3).count() == 0
+from tessera.operators.sequence import with_neighbours, with_running_sum
+
+# Made-up rows: key 0 holds half of them; every fifth label is NULL.
+ROWS = [(0 if i % 2 == 0 else i % 37, i, None if i % 5 == 0 else f"v{i}", i * 37 % 101 - 50)
+        for i in range(3000)]
+SCHEMA = "k bigint, pos bigint, label string, v bigint"
+
+
+def _by_key():
+    found = {}
+    for row in ROWS:
+        found.setdefault(row[0], []).append(row)
+    return found.values()
+
+
+def test_neighbours_cross_blocks_of_a_hot_key(spark):
+    df = spark.createDataFrame(ROWS, SCHEMA).repartition(7)
+    got = with_neighbours(df, ["k"], F.floor(F.col("pos") / 100), ["pos"], ["pos", "label"])
+    want = {}
+    for rows in _by_key():
+        ends = [None, *[(r[1], r[2]) for r in rows], None]
+        want |= {r[1]: (ends[i], ends[i + 2]) for i, r in enumerate(rows)}
+    assert {r.pos: (r._previous and tuple(r._previous), r._next and tuple(r._next))
+            for r in got.collect()} == want
+
+
+def test_running_sum_crosses_blocks_of_a_hot_key(spark):
+    df = spark.createDataFrame(ROWS, SCHEMA).repartition(7)
+    got = with_running_sum(df, ["k"], F.floor(F.col("pos") / 100), ["pos"], F.col("v"))
+    want = {}
+    for rows in _by_key():
+        total = 0
+        for r in rows:
+            total += r[3]
+            want[r[1]] = total
+    assert {r.pos: r._running for r in got.collect()} == want
+
+
+def test_running_sum_without_keys_numbers_all_rows(spark):
+    df = spark.createDataFrame([(i * i,) for i in range(50)], "pos bigint")
+    got = with_running_sum(df, [], F.floor(F.col("pos") / 100), ["pos"], F.lit(1))
+    assert sorted((r.pos, r._running) for r in got.collect()) == [(i * i, i + 1) for i in range(50)]
+
+
+def test_empty_input_and_null_values(spark):
+    df = spark.createDataFrame([(1, 1, None, None), (1, 2, None, 5)], SCHEMA)
+    block = F.col("pos")
+    assert [r._running for r in with_running_sum(df, ["k"], block, ["pos"], F.col("v"))
+            .orderBy("pos").collect()] == [0, 5]
+    none = df.where("k = 2")
+    assert with_neighbours(none, ["k"], block, ["pos"], ["v"]).count() == 0
+    assert with_running_sum(none, ["k"], block, ["pos"], F.col("v")).count() == 0
