@@ -1,4 +1,4 @@
-"""Timestamp literals that do not depend on the session time zone."""
+"""Timestamp literals and differences that do not depend on the session time zone."""
 
 from __future__ import annotations
 
@@ -18,3 +18,12 @@ def ntz_literal(value: datetime.datetime) -> Column:
     cast to ``timestamp_ntz`` does not.
     """
     return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Exact seconds from ``start`` to ``end``, both zone-less timestamps.
+
+    ``timestamp_diff`` reads them in the session's zone, where a day may have
+    23 or 25 hours.
+    """
+    return (end - start).cast("interval second").cast("decimal(18,6)")
