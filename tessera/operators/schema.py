@@ -9,39 +9,36 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.sequence import with_running_sum
+
 
 class ConstraintError(ValueError):
     """A row breaks a declared constraint; nothing was written."""
 
 
+# Ids, or lines of a file, that are numbered together.
+ROWS_PER_BLOCK = 1_000_000
+
+
+def assign_ids(rows: DataFrame, start: int, id_col: str, old_id: str) -> DataFrame:
+    """Dense ids ``start + 1, start + 2, ...`` in the order of the integer column ``old_id``."""
+    return _numbered(rows, start, id_col, F.floor(F.col(old_id) / ROWS_PER_BLOCK), [old_id])
+
+
 def assign_ids_in_file_order(rows: DataFrame, start: int, id_col: str,
                              file_col: str = "file_path", line_col: str = "line_no") -> DataFrame:
-    """Dense ids ``start + 1, start + 2, ...`` in (file, line) order, with no gaps.
+    """Dense ids ``start + 1, start + 2, ...`` in (file, line) order, with no gaps."""
+    block = F.struct(file_col, F.floor(F.col(line_col) / ROWS_PER_BLOCK))
+    return _numbered(rows, start, id_col, block, [file_col, line_col])
 
-    The offsets come from one row per file (a prefix sum over the file list),
-    so no window spans the rows. Inside a file the position is the line's
-    distance from the file's first loaded line when the loaded lines are
-    contiguous, which holds for whole-file loads; otherwise it falls back to
-    a per-file ``row_number``.
-    """
-    per_file = rows.groupBy(file_col).agg(
-        F.count(F.lit(1)).alias("_records"),
-        F.min(line_col).alias("_first"), F.max(line_col).alias("_last"))
-    gaps = per_file.where(F.col("_last") - F.col("_first") + 1 != F.col("_records")).limit(1).count()
-    before = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select(
-        file_col, "_first", F.coalesce(F.sum("_records").over(before), F.lit(0)).alias("_offset"))
-    joined = rows.join(offsets, file_col)
-    if gaps:
-        position = F.row_number().over(Window.partitionBy(file_col).orderBy(line_col))
-    else:
-        position = F.col(line_col) - F.col("_first") + 1
-    return joined.withColumn(
-        id_col, (F.lit(start) + F.col("_offset") + position).cast("bigint")
-    ).drop("_first", "_offset")
+
+def _numbered(rows: DataFrame, start: int, id_col: str, block: Column, order: list[str]) -> DataFrame:
+    """Rows are numbered within their block; only block sizes are summed in one task."""
+    numbered = with_running_sum(rows, [], block, order, F.lit(1))
+    return numbered.withColumn(id_col, (F.col("_running") + F.lit(start)).cast("bigint")).drop("_running")
 
 
 def check_lengths(df: DataFrame, max_lengths: Mapping[str, int]) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions.money import line_total
 from tessera.functions.times import seconds_between
 from tessera.operators import history as H
-from tessera.operators.sequence import with_running_sum
+from tessera.operators.schema import assign_ids
 from tessera.plans.changefeed import ORDER_COLUMNS, cancel_old_open_orders
 from tessera.plans.retail import insert_orders
 from tessera.plans.usage import lower_medians
@@ -83,16 +83,6 @@ def order_fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- replacement_orders -------------------------------------------------------
 
-# Ids whose rows are numbered together.
-IDS_PER_BLOCK = 1_000_000
-
-
-def with_new_ids(rows: DataFrame, old_id: str, last_id: int, new_id: str) -> DataFrame:
-    """``rows`` plus ``new_id``: the ids after ``last_id`` without gaps, by ``old_id``."""
-    numbered = with_running_sum(rows, [], F.floor(F.col(old_id) / IDS_PER_BLOCK), [old_id], F.lit(1))
-    return numbered.withColumn(new_id, (F.col("_running") + F.lit(last_id)).cast("bigint")).drop("_running")
-
-
 def replace_refunded_orders(orders: DataFrame, items: DataFrame, saved: str,
                             order_date: datetime.date) -> DataFrame:
     """Enter refunded orders again, with their lines; one row per new line.
@@ -105,10 +95,10 @@ def replace_refunded_orders(orders: DataFrame, items: DataFrame, saved: str,
     last_item = items.agg(F.max("order_item_id")).first()[0] or 0
     refunded = orders.where(F.col("status") == "REFUNDED").select(
         F.col("order_id").alias("replaces_order_id"), "customer_id", F.lit(order_date).alias("order_date"))
-    new = overwrite(with_new_ids(refunded, "replaces_order_id", last_order, "order_id"), f"{saved}/replacements")
+    new = overwrite(assign_ids(refunded, last_order, "order_id", "replaces_order_id"), f"{saved}/replacements")
     copied = items.withColumnRenamed("order_id", "replaces_order_id").join(
         new.select("replaces_order_id", "order_id"), "replaces_order_id")
-    lines = with_new_ids(copied.withColumnRenamed("order_item_id", "old_id"), "old_id", last_item, "order_item_id") \
+    lines = assign_ids(copied.withColumnRenamed("order_item_id", "old_id"), last_item, "order_item_id", "old_id") \
         .select("order_item_id", "order_id", "product_id", "quantity", "unit_price",
                 line_total(F.col("quantity"), F.col("unit_price")).alias("line_total"))
     # The lines come first: a total that does not fit fails the job before any order is saved.

@@ -468,8 +468,9 @@ def top_basket_pairs(items: DataFrame, k: int = 100, seed_products: int = 16) ->
     Counting every pair of every basket is quadratic in basket size. A pair
     held by ``c`` orders needs both products in at least ``c`` orders, so:
 
-    1. count the pairs among the ``seed_products`` most frequent products;
-       the k-th best of those counts, ``t``, is a lower bound on the k-th best
+    1. count the pairs among the ``seed_products`` most frequent products, and
+       among four times as many as long as they form fewer than ``k`` pairs; the
+       k-th best of those counts, ``t``, is a lower bound on the k-th best
        count overall;
     2. count pairs only among products found in at least ``t`` orders. Every
        pair of the true top k (ties included) is among them.
@@ -479,11 +480,15 @@ def top_basket_pairs(items: DataFrame, k: int = 100, seed_products: int = 16) ->
     """
     baskets = items.select("order_id", "product_id").distinct()
     support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    seed = support.orderBy(F.desc("n"), F.asc("product_id")).limit(max(seed_products, 2))
-    seed_pairs = _pair_counts(baskets.join(F.broadcast(seed.select("product_id")), "product_id",
-                                           "left_semi"))
-    kth = seed_pairs.orderBy(F.desc("orders")).limit(k).agg(
-        F.count(F.lit(1)).alias("n"), F.min("orders").alias("t")).first()
+    products, size = support.count(), max(seed_products, 2)
+    while True:
+        seed = support.orderBy(F.desc("n"), F.asc("product_id")).limit(size).select("product_id")
+        best = _pair_counts(baskets.join(seed, "product_id", "left_semi")).orderBy(F.desc("orders")).limit(k)
+        kth = best.agg(F.count(F.lit(1)).alias("n"), F.min("orders").alias("t")).first()
+        if kth["n"] >= k or size >= products:
+            break
+        size *= 4
+    # With fewer than k pairs in all baskets together, every pair counts.
     floor = kth["t"] if kth["n"] >= k else 1
     frequent = support.where(F.col("n") >= floor).select("product_id")
     pairs = _pair_counts(baskets.join(frequent, "product_id", "left_semi"))

@@ -68,3 +68,11 @@ def read_version(spark: SparkSession, path: str, schema) -> DataFrame:
     if done:
         return spark.read.schema(schema).parquet(f"{path}/v{done[-1]:08d}")
     return spark.createDataFrame([], schema)
+
+
+def read_all_versions(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Scan every complete version at ``path``: a table that grows by whole batches."""
+    done = _versions(spark, path)[1]
+    if done:
+        return spark.read.schema(schema).parquet(*[f"{path}/v{n:08d}" for n in done])
+    return spark.createDataFrame([], schema)
