@@ -56,43 +56,49 @@ def epoch_millis_of_utc(ts: Column) -> Column:
             + F.floor(F.date_part(F.lit("SECOND"), ts) * 1000)).cast("bigint")
 
 
+LINES_PER_BATCH = 10_000
+
+
 def _event_lines(batches):
-    """Lines of event log files; ``.zstd`` files (Spark's default event log
-    compression) are decompressed here, plain files are decoded as they are."""
+    """Lines of event log files, read as a stream; ``.zstd`` files (Spark's default
+    event log compression) are decompressed on the way."""
     import io
+    from itertools import islice
 
     import pandas as pd
 
-    chunk = 50_000
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            data = bytes(content)
-            if path.endswith(".zstd") or path.endswith(".zst"):
+            data = io.BytesIO(content)
+            if path.endswith((".zstd", ".zst")):
                 import zstandard
 
-                reader = zstandard.ZstdDecompressor().stream_reader(
-                    io.BytesIO(data), read_across_frames=True)
-                data = reader.read()
-            lines = [ln for ln in data.decode("utf-8").splitlines() if ln]
-            for i in range(0, len(lines), chunk):
-                part = lines[i:i + chunk]
-                yield pd.DataFrame({"log_file": [path] * len(part), "line": part})
+                data = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True)
+            lines = io.TextIOWrapper(data, "utf-8", newline="\n")
+            while part := list(islice(lines, LINES_PER_BATCH)):
+                yield pd.DataFrame({"path": path, "line": part})
+
+
+def application_log(path: Column) -> Column:
+    """What names an application's log: the folder of its rolled files, or its only file."""
+    folder = F.regexp_extract(path, "^(.*/eventlog_v2_[^/]+)/[^/]+$", 1)
+    return F.when(folder != "", folder).otherwise(path)
 
 
 def read_events(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
-    """Events of every log file under ``path``, tagged with their file.
+    """Events of every log file under ``path``, tagged with their application's log.
 
-    Files are read whole (Spark rolls event logs into files of bounded size)
-    and split into lines inside tasks; each line is parsed in the JVM with a
-    fixed schema. The statement log reads the events in three passes; with
+    Spark rolls event logs into files of bounded size, so a statement may start in
+    one file and end in the next. Files are split into lines inside tasks; each
+    line is parsed in the JVM with a fixed schema. The statement log reads the events in three passes; with
     ``staging`` the lines are parsed once into a Parquet copy there, and the
     passes scan that instead.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path) \
         .select("path", "content")
-    lines = files.mapInPandas(_event_lines, "log_file string, line string")
-    events = lines.select("log_file", F.from_json("line", EVENT_SCHEMA).alias("e")) \
-        .select("log_file", "e.*")
+    lines = files.mapInPandas(_event_lines, "path string, line string")
+    events = lines.select(application_log(F.col("path")).alias("app_log"), F.from_json("line", EVENT_SCHEMA).alias("e")) \
+        .select("app_log", "e.*")
     if staging:
         events.write.mode("overwrite").parquet(staging)
         events = spark.read.parquet(staging)
@@ -109,7 +115,7 @@ def statements_from_events(events: DataFrame) -> DataFrame:
     is_start = F.col("Event") == SQL_START
     is_end = F.col("Event") == SQL_END
     sql = events.where(is_start | is_end).groupBy(
-        "log_file", F.col("executionId").alias("execution_id")).agg(
+        "app_log", F.col("executionId").alias("execution_id")).agg(
         F.max(F.when(is_start, F.col("time"))).alias("start_ms"),
         F.max(F.when(is_start, F.col("description"))).alias("query_text"),
         F.max(F.when(is_end, F.col("time"))).alias("end_ms"),
@@ -117,24 +123,24 @@ def statements_from_events(events: DataFrame) -> DataFrame:
     is_job = F.col("Event") == "SparkListenerJobStart"
     is_task = F.col("Event") == "SparkListenerTaskEnd"
     per_stage = events.where(is_job | is_task).select(
-        "log_file",
+        "app_log",
         F.explode(F.when(is_job, F.col("Stage IDs")).otherwise(F.array(F.col("Stage ID"))))
         .alias("stage_id"),
         F.when(is_job, F.col("Properties").getItem("spark.sql.execution.id").cast("bigint"))
         .alias("execution_id"),
         F.when(is_task, F.col("Task Metrics.Input Metrics.Bytes Read")).alias("bytes"),
-    ).groupBy("log_file", "stage_id").agg(
+    ).groupBy("app_log", "stage_id").agg(
         F.max("execution_id").alias("execution_id"), F.sum("bytes").alias("bytes"))
     bytes_per_execution = per_stage.where(F.col("execution_id").isNotNull()).groupBy(
-        "log_file", "execution_id").agg(F.sum("bytes").alias("bytes_scanned"))
+        "app_log", "execution_id").agg(F.sum("bytes").alias("bytes_scanned"))
     apps = events.where(F.col("Event") == "SparkListenerApplicationStart").select(
-        "log_file", F.col("App Name").alias("warehouse_name"), F.col("App ID").alias("app_id"))
+        "app_log", F.col("App Name").alias("warehouse_name"), F.col("App ID").alias("app_id"))
     status = (F.when(F.col("end_ms").isNull(), F.lit("RUNNING"))
               .when(F.coalesce(F.length("errorMessage"), F.lit(0)) > 0, F.lit("FAIL"))
               .otherwise(F.lit("SUCCESS")))
     return (sql.where(F.col("start_ms").isNotNull())
-            .join(bytes_per_execution, ["log_file", "execution_id"], "left")
-            .join(apps, "log_file", "left")
+            .join(bytes_per_execution, ["app_log", "execution_id"], "left")
+            .join(apps, "app_log", "left")
             .select("app_id", "execution_id", "query_text", status.alias("execution_status"),
                     (F.col("end_ms") - F.col("start_ms")).alias("total_elapsed_time"),
                     F.coalesce(F.col("bytes_scanned"), F.lit(0)).cast("bigint").alias("bytes_scanned"),
