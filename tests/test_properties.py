@@ -25,14 +25,15 @@ def test_mapping_and_validation_are_one_pass_without_python(spark, sf):
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_dense_ids_use_no_window_over_the_rows(spark, sf):
+def test_dense_ids_bring_only_counts_into_one_task(spark, sf):
     from tessera.operators.schema import assign_ids_in_file_order
     contacts = spark.createDataFrame(
         [(f"f{i % 3}", 2 + i // 3) for i in range(30)], "file_path string, line_no bigint")
     out = assign_ids_in_file_order(contacts, 100, "customer_id")
     plan = _plan(out)
-    # The only window runs over the per-file counts, after an aggregate.
-    assert plan.count("Window ") <= 1
+    # What one task gets in whole are the blocks' row counts, straight from an aggregate.
+    gathered = plan.split("Exchange SinglePartition")[1:]
+    assert len(gathered) == 1 and "Aggregate" in gathered[0].splitlines()[1]
     ids = sorted((r.file_path, r.line_no, r.customer_id) for r in out.collect())
     assert [i for _, _, i in ids] == list(range(101, 131))
 
