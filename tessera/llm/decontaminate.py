@@ -3,7 +3,8 @@
 A document is contaminated when one of its windows is the same as a benchmark
 item in most of its text. Texts are lower-cased (A-Z only) and cut into words at
 ASCII white space; shingles are runs of five words. A window has as many
-shingles as the item it is compared with.
+shingles as the item it is compared with; a document that is shorter than the
+item is one window as a whole.
 
 Each item and window gets a 64-bit SimHash of its shingles. The fingerprint is
 cut into eight blocks; a window within :data:`MAX_BITS` bits of an item differs
@@ -108,19 +109,20 @@ class Items:
         hits = np.cumsum(hits)
         best: dict[int, tuple] = {}
         for size, (own, prints, tables) in self.by_size.items():
-            if size > len(hashes):
-                break
-            # common / (2 size - common) >= SIMILARITY needs this many known shingles
-            least = 2 * size * SIMILARITY / (1 + SIMILARITY) - 1e-9
-            starts = np.flatnonzero(hits[size:] - hits[:-size] >= least)
+            width = min(size, len(hashes))
+            # common / (size + width - common) >= SIMILARITY needs this many known shingles
+            least = (size + width) * SIMILARITY / (1 + SIMILARITY) - 1e-9
+            if least > width:
+                break       # this item and all longer ones are too long for the text
+            starts = np.flatnonzero(hits[width:] - hits[:-width] >= least)
             if not len(starts):
                 continue
-            found = window_prints(hashes, starts, size)
+            found = window_prints(hashes, starts, width)
             for w, k in self._candidates(found, prints, tables):
-                alike = similarity(hashes[starts[w]: starts[w] + size], self.hashes[own[k]])
+                alike = similarity(hashes[starts[w]: starts[w] + width], self.hashes[own[k]])
                 if alike >= SIMILARITY and alike > best.get(own[k], (0,))[0]:
-                    best[own[k]] = alike, int(starts[w])
-        return [(self.ids[k], s, at, len(self.hashes[k]) + WORDS - 1) for k, (s, at) in sorted(best.items())]
+                    best[own[k]] = alike, int(starts[w]), width + WORDS - 1
+        return [(self.ids[k], *found) for k, found in sorted(best.items())]
 
     @staticmethod
     def _candidates(found: np.ndarray, prints: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:

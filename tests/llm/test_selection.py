@@ -32,6 +32,8 @@ def test_benchmark_items_are_found_like_by_all_windows(spark):
             words[5:5] = inner
         texts.append(" ".join(words).upper() if i % 5 == 0 else "\n ".join(words))
     texts += [None, "", items[3] * 500]
+    short = range(len(texts), len(texts) + 8)       # whole documents, one word shorter than an item
+    texts += [part for item in items[:4] for part in (item.split(" ", 1)[1], item.rsplit(" ", 1)[0])]
 
     def alike(a, b):
         a, b = [[tuple(x[i:i + 5]) for i in range(len(x) - 4)] for x in (a, b)]
@@ -43,8 +45,9 @@ def test_benchmark_items_are_found_like_by_all_windows(spark):
         words = (text or "").lower().split()
         for k, item in enumerate(items[:4]):
             item = item.split()
-            if any(alike(words[i:i + len(item)], item) >= 0.8 for i in range(len(words) - len(item) + 1)):
+            if any(alike(words[i:i + len(item)], item) >= 0.8 for i in range(max(1, len(words) - len(item) + 1))):
                 want.add((d, k))
+    assert {(d, i // 2) for i, d in enumerate(short)} <= want
     docs = documents(spark, texts)
     benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
     got = decontaminate.contaminations(docs, benchmark)
