@@ -21,6 +21,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
@@ -80,6 +81,15 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     return {r.entry: r.odds for r in rows}
 
 
+def nearest(hits: list[int], pronouns: list[int]) -> int:
+    """The smallest distance between two ascending lists of positions; 1000 if one is empty."""
+    if not hits or not pronouns:
+        return 1000
+    after = np.searchsorted(pronouns, hits)
+    ends = np.concatenate(([-np.inf], pronouns, [np.inf]))
+    return int(np.minimum(hits - ends[after], ends[after + 1] - hits).min())
+
+
 def features(text: str | None, lexicon: dict[str, float]) -> list[float]:
     """The dense features of one text."""
     text = text or ""
@@ -89,7 +99,7 @@ def features(text: str | None, lexicon: dict[str, float]) -> list[float]:
     scores = {w: max((lexicon[e] for e in entries(w) if e in lexicon), default=0.0) for w in set(words)}
     hits = [i for i, w in enumerate(words) if scores[w]]
     pronouns = [i for i, w in enumerate(words) if w in SECOND_PERSON] if hits else []
-    near = min((abs(i - j) for i in hits[:200] for j in pronouns[:200]), default=1000)
+    near = nearest(hits, pronouns)
     signs = Counter(re.findall(r"[!?]|[^\w\s]", text))
     loud = signs["!"] + signs["?"]
     return [

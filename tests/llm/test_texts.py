@@ -107,6 +107,16 @@ def test_conversations_are_rendered_and_parts_join(spark):
     assert chat.repair(table.limit(0)).count() == 0
 
 
+def test_pronoun_beside_an_insult_counts_anywhere():
+    # A made-up insult.
+    lexicon = {"gromp": 3.0}
+    early = "your word " * 300 + "word " * 50
+    assert toxicity.features(early + "you gromp", lexicon)[5] == 1 / 2
+    assert toxicity.features("gromp word word " * 300 + "you word", lexicon)[5] == 1 / 4
+    assert toxicity.features(early + "gromp", lexicon)[5] == 1 / 53
+    assert toxicity.features("gromp word", lexicon)[5] == 1 / 1001
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(4)
     # Made-up insults.
