@@ -4,8 +4,8 @@ Markup is stripped, leaving one line per block of the page. The text lengths
 of :data:`WIDTH` neighbouring lines are summed; where the sums surge, a body of
 text starts, and where they dive, it ends. The body with the most text is the
 article. Its short lines at either end (a title, a closing sentence) fall
-outside surge and dive, so it is widened to all lines of the page element that
-holds it.
+outside surge and dive, so it is widened to all lines of the <article> or <main>
+that has most of it or, without one, of the innermost element around all of it.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts,
 styles and reader comments are told by their elements or by the words in their
@@ -47,7 +47,8 @@ class Lines(HTMLParser):
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, bool, tuple[int, ...]]] = []     # tag, left out, holders
         self.text: list[str] = []
-        self.linked = self.holders = 0
+        self.holders: list[str] = []                                # tag of each holder
+        self.linked = 0
 
     def end_line(self):
         line = " ".join("".join(self.text).split())
@@ -70,8 +71,8 @@ class Lines(HTMLParser):
         out = out or tag in LEFT_OUT or tag == "header" and not inside \
             or tag not in ("html", "body", "article", "main") and bool(words & LEFT_OUT_WORDS)
         if tag in HOLDERS:
-            self.holders += 1
-            holders = (*holders, self.holders)
+            holders = (*holders, len(self.holders))
+            self.holders.append(tag)
         self.open.append((tag, out, holders))
 
     def handle_endtag(self, tag):
@@ -111,16 +112,17 @@ def main_text(html: str | None) -> str:
             bodies.append((sum(lengths[start:i]), -start, i))
             start = None                                # and dives
     _, start, end = max(bodies)
-    # The innermost page element that holds most of the body's text.
+    # The outermost article (or else main) with most of the body's text, or what is around all of it.
     weight: dict[int, int] = {}
     for i in range(-start, end):
         for holder in lines[i][2]:
             weight[holder] = weight.get(holder, 0) + lengths[i]
     half = sum(lengths[-start:end]) / 2
-    holder = max((h for h, n in weight.items() if n > half), default=None)
-    body = [text for text, _, holders in lines if holder in holders] if holder else \
-        [text for text, _, _ in lines[-start:end]]
-    return "\n".join(body)
+    most = [(page.holders[h], h) for h, n in weight.items() if n > half and page.holders[h] in ("article", "main")]
+    around = set.intersection(*(set(holders) for _, _, holders in lines[-start:end]))
+    holder = min(most)[1] if most else max(around, default=None)
+    body = lines[-start:end] if holder is None else [line for line in lines if holder in line[2]]
+    return "\n".join(line[0] for line in body)
 
 
 def extract(pages: DataFrame, id_col: str = "page_id") -> DataFrame:

@@ -69,6 +69,14 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert {r.page_id: r.text for r in main_text.extract(pages).collect()} == {1: want, 2: ""}
 
 
+def test_main_text_has_all_sections():
+    first, second = f"<p>{LONG}</p>" * 6, f"<p>{LONG}</p>" * 2
+    want = "\n".join(["Title", *[LONG] * 8])
+    for tag in ("article", "main", "div"):
+        page = f"<body><nav>Menu</nav><{tag}><h1>Title</h1><section>{first}</section><section>{second}</section></{tag}>"
+        assert main_text.main_text(page + "<footer>End</footer></body>") == want
+
+
 def test_repairs_are_the_cheapest():
     rng = random.Random(3)
 
