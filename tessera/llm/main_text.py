@@ -8,9 +8,12 @@ outside surge and dive, so it is widened to all lines of the <article> or <main>
 that has most of it or, without one, of the innermost element around all of it.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts,
-styles and reader comments are told by their elements or by the words in their
-class, id or role, and count as lines without text; so do lines that are mostly
-links outside the article. NULL pages and pages without text give ''.
+styles and reader comments are told by their elements or by a class, id or role
+made up of listed words only (cookie-notice, but not no-sidebar), and are left
+out. Names do not count for headings, nor for paragraphs and inline elements of
+an article, and blocks left out by name are taken when the page has no other
+text. Lines that are mostly links do not make a body. NULL pages and pages
+without text give ''.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ SURGE = 80              # characters in WIDTH lines; less if the whole page has
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark
     q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 HOLDERS = frozenset("article main section div td body".split())
 LEFT_OUT = frozenset("""head title script style noscript template nav footer aside form button select textarea
     iframe object svg canvas dialog menu""".split())
@@ -37,15 +41,25 @@ LEFT_OUT_WORDS = frozenset("""ad ads advert advertisement advertising adverts ba
     comments complementary consent contentinfo cookie cookies disqus footer form gdpr menu modal nav navbar
     navigation newsletter notice popup promo promoted related respond search share sharing sidebar signup social
     sponsor sponsored subscribe toolbar widget""".split())
+# Words that may stand beside those in a name: site-footer, comment-list.
+BESIDE = frozenset("site main top bottom global post posts list links buttons box bar".split())
+
+KEPT, NAMED, OUT = range(3)     # text, left out by its name, left out by its element
+
+
+def is_furniture(name: str) -> bool:
+    """Is a class, id or role made up of listed words only?"""
+    words = set(re.findall(r"[a-z0-9]+", name.lower()))
+    return bool(words & LEFT_OUT_WORDS) and words <= LEFT_OUT_WORDS | BESIDE
 
 
 class Lines(HTMLParser):
-    """Collects the lines of a page: (text, characters in links, holders)."""
+    """Collects the lines of a page: (text, characters in links, holders, left out by name)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, bool, tuple[int, ...]]] = []     # tag, left out, holders
+        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
+        self.open: list[tuple[str, int, tuple[int, ...]]] = []      # tag, KEPT or how left out, holders
         self.text: list[str] = []
         self.holders: list[str] = []                                # tag of each holder
         self.linked = 0
@@ -53,7 +67,8 @@ class Lines(HTMLParser):
     def end_line(self):
         line = " ".join("".join(self.text).split())
         if line:
-            self.lines.append((line, self.linked, self.open[-1][2] if self.open else ()))
+            out = next((out for tag, out, _ in reversed(self.open) if tag not in INLINE), KEPT)
+            self.lines.append((line, self.linked, self.open[-1][2] if self.open else (), out == NAMED))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -63,13 +78,16 @@ class Lines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        _, out, holders = self.open[-1] if self.open else ("", False, ())
+        _, out, holders = self.open[-1] if self.open else ("", KEPT, ())
         inside = any(t == "article" for t, _, _ in self.open)
         if tag in ("article", "main") and out and not inside:
-            out = False     # whatever came before was not closed
-        words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z0-9]+", v.lower())}
-        out = out or tag in LEFT_OUT or tag == "header" and not inside \
-            or tag not in ("html", "body", "article", "main") and bool(words & LEFT_OUT_WORDS)
+            out = KEPT      # whatever came before was not closed
+        if tag in LEFT_OUT or tag == "header" and not inside:
+            out = OUT
+        elif not out and tag not in ("html", "body", "article", "main") and tag not in HEADINGS \
+                and not (inside and (tag == "p" or tag in INLINE)) \
+                and any(is_furniture(n) for k, v in attrs if k in ("class", "id", "role") and v for n in v.split()):
+            out = OUT if tag in INLINE else NAMED
         if tag in HOLDERS:
             holders = (*holders, len(self.holders))
             self.holders.append(tag)
@@ -86,7 +104,7 @@ class Lines(HTMLParser):
                 break       # an inline end tag closes nothing beyond its block
 
     def handle_data(self, data):
-        if self.open and self.open[-1][1]:
+        if self.open and self.open[-1][1] == OUT:
             return
         self.text.append(data)
         if any(t == "a" for t, _, _ in self.open[-4:]):
@@ -99,8 +117,8 @@ def main_text(html: str | None) -> str:
     page.feed(re.sub(r"<[^<>]*\Z", "", html or ""))     # a tag that is cut off is no text
     page.close()
     page.end_line()
-    lines = page.lines
-    lengths = [0 if 2 * linked > len(text) else len(text) for text, linked, _ in lines]
+    lines = [line for line in page.lines if not line[3]] or page.lines
+    lengths = [0 if 2 * linked > len(text) else len(text) for text, linked, *_ in lines]
     if not any(lengths):
         return ""
     sums = [sum(lengths[i:i + WIDTH]) for i in range(len(lengths))]
@@ -119,7 +137,7 @@ def main_text(html: str | None) -> str:
             weight[holder] = weight.get(holder, 0) + lengths[i]
     half = sum(lengths[-start:end]) / 2
     most = [(page.holders[h], h) for h, n in weight.items() if n > half and page.holders[h] in ("article", "main")]
-    around = set.intersection(*(set(holders) for _, _, holders in lines[-start:end]))
+    around = set.intersection(*(set(holders) for _, _, holders, _ in lines[-start:end]))
     holder = min(most)[1] if most else max(around, default=None)
     body = lines[-start:end] if holder is None else [line for line in lines if holder in line[2]]
     return "\n".join(line[0] for line in body)

@@ -77,6 +77,15 @@ def test_main_text_has_all_sections():
         assert main_text.main_text(page + "<footer>End</footer></body>") == want
 
 
+def test_main_text_goes_by_whole_names():
+    assert main_text.main_text(f'<body><div class="content no-sidebar"><p>{LONG}</p></div></body>') == LONG
+    page = f'''<article><h2 id="related-work">Related</h2><p>{LONG}</p><h2 id="search-results">Results</h2>
+      <p class="comment">{LONG}</p><h2 id="search">Search</h2><p>{LONG}</p></article>
+      <div class="site-footer">{LONG}</div><ul class="comment-list"><li>{LONG}</ul>'''
+    assert main_text.main_text(page) == "\n".join(["Related", LONG, "Results", LONG, "Search", LONG])
+    assert main_text.main_text(f'<body><div class="widget"><p>{LONG}</p></div></body>') == LONG
+
+
 def test_repairs_are_the_cheapest():
     rng = random.Random(3)
 
