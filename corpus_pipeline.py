@@ -15,7 +15,7 @@ from tessera.sources.tables import overwrite, read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents mainly in one known language."""
+    """Documents in one or several known languages."""
     return language.keep_identified(docs)
 
 

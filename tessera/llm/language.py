@@ -30,7 +30,6 @@ SMOOTHING = 0.1         # added to each trigram count
 PENALTY = 4.0           # cost of one more language, times log(trigrams)
 STEPS = 30              # at most this many estimation steps for one language set
 UNKNOWN = "und"
-MIN_SHARE = 0.4         # a document whose main language holds less is rejected
 
 
 @cache
@@ -158,22 +157,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are mainly in one known language.
+    """The rows of ``docs`` that :func:`identify` gives a language, whether one or several.
 
-    A row is rejected when its text is NULL, has no letter, or its main
-    language holds less than :data:`MIN_SHARE` of it.
+    That is every text with a letter, if there is any to learn from; so no
+    proportions are needed here.
     """
-    model = train(docs.where(~held_out()))
-    names = sorted(model)
-    table = np.stack([model[k] for k in names], axis=1) if names else None
-    shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
         for batch in batches:
-            counted = (trigram_counts(t.as_py()) for t in batch.column("text"))
             yield batch.filter(pa.array(
-                [table is not None and c is not None and mixture(c, table).max() >= MIN_SHARE
-                 for c in counted], pa.bool_()))
+                [any(map(str.isalpha, t.as_py() or "")) for t in batch.column("text")], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    kept = docs.mapInArrow(keep, docs.schema)
+    return docs.limit(0) if kept.where(~held_out() & F.col("lang").isNotNull()).isEmpty() else kept

@@ -4,7 +4,8 @@ import random
 
 import pyarrow as pa
 
-SYLLABLES = {"en": "the ing and tion er ou sh".split(), "de": "sch ung ein ver keit zu ß".split()}
+SYLLABLES = {"en": "the ing and tion er ou sh".split(), "de": "sch ung ein ver keit zu ß".split(),
+             "es": "ción que los ñ ar mente por".split()}
 
 
 def prose(rng: random.Random, lang: str, words: int) -> str:

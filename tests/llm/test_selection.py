@@ -19,6 +19,15 @@ def test_language_of_unseen_and_mixed_texts(spark):
     assert language.keep_identified(docs.limit(0)).count() == 0
 
 
+def test_texts_in_three_languages_are_kept(spark):
+    rng = random.Random(5)
+    langs = ["en", "de", "es"] * 40
+    mixed = " ".join(prose(rng, lang, 100) for lang in ("en", "de", "es"))
+    docs = documents(spark, [*(prose(rng, lang, 80) for lang in langs), mixed, None, "12 34 !?"], langs=[*langs, None, None, None])
+    assert {r.doc_id for r in language.keep_identified(docs).collect()} == set(range(121))
+    assert language.keep_identified(docs.where("lang IS NULL")).count() == 0
+
+
 def test_benchmark_items_are_found_like_by_all_windows(spark):
     rng = random.Random(2)
     items = [prose(rng, "en", n) for n in (15, 30, 30, 60)] + [None, "too short here"]
