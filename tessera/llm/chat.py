@@ -11,11 +11,15 @@ Turns are ordered by turn number (NULL first), then role and text; exact
 repeats of a row count once. Roles are compared without case or outer white
 space; NULL and unknown roles must be given a role. NULL texts are empty.
 
-A conversation is cut into parts of :data:`PART` turn numbers. The cheapest
-cost of getting from any state to any other is computed per part, which is all
-that is needed to choose the states at the cuts; then each part is repaired on
-its own. A conversation of any length is thus spread over many tasks, and its
-rendered parts, joined in order, are what one pass would give.
+A conversation of up to :data:`PART` turns is one row, whatever its turn numbers
+are. A longer one is cut into parts of about that many turns, by their place in the conversation
+and never inside a turn number. The cheapest cost of getting from any state to any
+other is computed per part, which is all that is needed to choose the states at the
+cuts; then each part is repaired on its own. So a conversation of any length is
+spread over many tasks, and its rendered parts, joined in order, are what one pass
+would give.
+
+Without turns there are no rows. Turns without a conv_id form one conversation.
 """
 
 from __future__ import annotations
@@ -26,10 +30,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.sequence import with_running_sum
 from tessera.session import run_dir
 from tessera.sources.tables import overwrite, read_table
 
-PART = 1024
+PART = 4096
 
 ROLES = ("system", "user", "assistant")
 START, SYSTEM, USER, ASSISTANT = range(4)                               # the role of the turn before
@@ -138,6 +143,26 @@ def by_part(rows: DataFrame, schema: str, work: Callable[[tuple, list[tuple]], t
     return rows.repartition("conv_id", "part").sortWithinPartitions(*order).mapInArrow(run, schema)
 
 
+def with_parts(turns: DataFrame) -> DataFrame:
+    """``turns`` (conv_id, turn and more) with column ``part``, from 0, by their place in the conversation.
+
+    Turns are counted per turn number first, and only conversations of more than
+    :data:`PART` turns are looked at any further.
+    """
+    folder = run_dir(turns.sparkSession, "chat")
+    turns = turns.withColumn("conv", F.struct("conv_id"))       # equal for NULL, too
+    counts = overwrite(turns.groupBy("conv", "turn").count(), f"{folder}/counts")
+    long = counts.groupBy("conv").agg(F.sum("count").alias("turns")).where(F.col("turns") > PART)
+    # Blocks of neighbouring turns, so that no task has to order a long conversation alone.
+    blocks = overwrite(counts.join(long, "conv", "left_semi").repartitionByRange("conv", "turn")
+                       .withColumn("block", F.spark_partition_id()), f"{folder}/blocks")
+    parts = with_running_sum(blocks, ["conv"], F.col("block"), ["turn"], F.col("count")).select(
+        F.col("conv").alias("part_conv"), F.col("turn").alias("part_turn"),
+        F.floor((F.col("_running") - F.col("count")) / PART).alias("part"))
+    return turns.join(parts, (F.col("conv") == F.col("part_conv")) & F.col("turn").eqNullSafe(F.col("part_turn")), "left"
+                      ).drop("conv", "part_conv", "part_turn").withColumn("part", F.coalesce("part", F.lit(0)))
+
+
 def repair(turns: DataFrame) -> DataFrame:
     """``turns`` (conv_id, turn, role, text) as rendered conversations.
 
@@ -146,9 +171,8 @@ def repair(turns: DataFrame) -> DataFrame:
     """
     kind = turns.schema["conv_id"].dataType.simpleString()
     role = F.coalesce(F.array_position(F.array(*map(F.lit, ROLES)), F.lower(F.trim("role"))), F.lit(0)).cast("int")
-    rows = turns.select(
-        "conv_id", F.coalesce(F.floor(F.col("turn") / PART), F.lit(-(1 << 40))).alias("part"), "turn",
-        role.alias("role"), F.coalesce("text", F.lit("")).alias("text")).distinct()
+    rows = with_parts(turns.select("conv_id", "turn", "role", "text").distinct()).select(
+        "conv_id", "part", "turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
 
     def crossing(key, held):
         return *key, [cheapest([r for _, r in held], s)[0] for s in range(4)]

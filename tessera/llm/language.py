@@ -29,6 +29,7 @@ BUCKETS = 1 << 14       # hashed trigrams; bounds the model at this many numbers
 SMOOTHING = 0.1         # added to each trigram count
 PENALTY = 4.0           # cost of one more language, times log(trigrams)
 STEPS = 30              # at most this many estimation steps for one language set
+MAX_NOISE = 0.8         # of a text that is kept; short texts of rare words may hold much
 UNKNOWN = "und"
 
 
@@ -157,16 +158,25 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`identify` gives a language, whether one or several.
+    """The rows of ``docs`` whose text is mostly in known languages, one or several.
 
-    That is every text with a letter, if there is any to learn from; so no
-    proportions are needed here.
+    Learns from the rows with a language that are not held out. Beside the languages,
+    the mixture of each text may hold noise, in which all trigrams are equally likely.
+    Texts without a letter go, and so do those of which noise makes up more than
+    :data:`MAX_NOISE`. If no row has a language, nothing can be told and all rows stay.
     """
+    model = train(docs.where(~held_out()))
+    if not model:
+        return docs
+    table = np.stack([*(model[k] for k in sorted(model)), np.full(BUCKETS, 1 / BUCKETS)], axis=1)
+    shared = docs.sparkSession.sparkContext.broadcast(table)  # BUCKETS numbers per language
+
+    def known(text: str | None) -> bool:
+        counts = trigram_counts(text)
+        return counts is not None and mixture(counts, shared.value)[-1] <= MAX_NOISE
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(
-                [any(map(str.isalpha, t.as_py() or "")) for t in batch.column("text")], pa.bool_()))
+            yield batch.filter(pa.array([known(t.as_py()) for t in batch.column("text")], pa.bool_()))
 
-    kept = docs.mapInArrow(keep, docs.schema)
-    return docs.limit(0) if kept.where(~held_out() & F.col("lang").isNotNull()).isEmpty() else kept
+    return docs.mapInArrow(keep, docs.schema)

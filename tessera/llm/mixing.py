@@ -104,7 +104,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", weights: tuple[float, ...] = WE
         seed: int = SEED) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it."""
     taken = (repetitions(docs, id_col, weights, seed).where("repeats > 0")
-             .select(F.col(id_col).alias("taken_id"), F.col("draw").alias("taken_draw"), "repeats").distinct())
-    return (docs.join(taken, F.col(id_col).eqNullSafe(F.col("taken_id")) & (draws(id_col, seed) == F.col("taken_draw")))
-            .select(F.explode(F.array_repeat(F.struct(*[docs[c] for c in docs.columns]), taken["repeats"])).alias("row"))
-            .select("row.*"))
+             .select(F.col(id_col).alias("id"), "draw", "repeats").distinct())
+    # The columns of docs may have any names, so they travel as one.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), draws(id_col, seed).alias("draw"))
+    return (rows.join(taken, rows["id"].eqNullSafe(taken["id"]) & (rows["draw"] == taken["draw"]))
+            .select(F.explode(F.array_repeat("row", F.col("repeats"))).alias("row")).select("row.*"))

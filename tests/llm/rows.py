@@ -19,4 +19,5 @@ def documents(spark, texts, sources=None, langs=None, ids=None):
         "doc_id": pa.array(ids or range(n), pa.int64()), "text": pa.array(texts, pa.string()),
         "lang": pa.array(langs or [None] * n, pa.string()), "source": pa.array(sources or [None] * n, pa.string()),
         "n_chars": pa.array([len(t or "") for t in texts], pa.int64()),
-        "bucket": pa.array([7] * n, pa.int64()), "repeats": pa.array([7] * n, pa.int64())}))
+        "bucket": pa.array([7] * n, pa.int64()), "repeats": pa.array([7] * n, pa.int64()),
+        "taken_id": pa.array([7] * n, pa.int64())}))

@@ -14,7 +14,11 @@ def test_language_of_unseen_and_mixed_texts(spark):
     got = {r.doc_id: r for r in language.identify(odd, model).collect()}
     assert [got[i].lang_pred for i in range(5)] == ["de", "en", "und", "und", "und"]
     assert {x.lang for x in got[5].languages} == {"de", "en"} and 0.4 < got[5].score < 0.7
-    assert language.keep_identified(docs).count() == 120
+    # Random letters, made up for the test
+    noise = ["xqzv kkkj zzzq", " ".join("".join(rng.choices("qxzjkvw", k=6)) for _ in range(200))]
+    mixed = documents(spark, [*[r.text for r in docs.collect()], *[r.text for r in odd.collect()], *noise],
+                      langs=langs + [None] * 8)
+    assert {r.doc_id for r in language.keep_identified(mixed).collect()} == {*range(122), 125}
     assert {r.lang_pred for r in language.identify(odd, {}).collect()} == {"und"}
     assert language.keep_identified(docs.limit(0)).count() == 0
 
@@ -25,7 +29,7 @@ def test_texts_in_three_languages_are_kept(spark):
     mixed = " ".join(prose(rng, lang, 100) for lang in ("en", "de", "es"))
     docs = documents(spark, [*(prose(rng, lang, 80) for lang in langs), mixed, None, "12 34 !?"], langs=[*langs, None, None, None])
     assert {r.doc_id for r in language.keep_identified(docs).collect()} == set(range(121))
-    assert language.keep_identified(docs.where("lang IS NULL")).count() == 0
+    assert language.keep_identified(docs.where("lang IS NULL")).count() == 3      # nothing to learn from
 
 
 def test_benchmark_items_are_found_like_by_all_windows(spark):

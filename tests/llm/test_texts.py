@@ -107,10 +107,14 @@ def test_conversations_are_rendered_and_parts_join(spark):
     turns = [(1, 0, "User ", "hi"), (1, 1, "assistant", "hello"), (1, 1, "assistant", "hello"),
              (2, 5, "assistant", "first"), (2, None, None, None),
              *((3, i, ("user", "assistant")[i % 2], str(i)) for i in range(3000)), (3, 3000, "user", "last"),
-             (None, 0, "user", "nobody")]
+             (None, 0, "user", "nobody"),
+             *((4, 1_700_000_000_000 + 9000 * i, ("user", "assistant")[i % 2], str(i)) for i in range(9)),
+             (5, 0, "tool", "same"), (5, 0, "function", "same"),
+             *((6, 1_700_000_000_000 + 9000 * i, ("user", "assistant")[i % 2], str(i)) for i in range(9000))]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    got = {}
-    for r in sorted(chat.repair(table).collect(), key=lambda r: r.part):
+    got, rows = {}, chat.repair(table).collect()
+    assert sorted((r.conv_id or 0, r.part) for r in rows) == [*((i, 0) for i in range(6)), (6, 0), (6, 1), (6, 2)]
+    for r in sorted(rows, key=lambda r: r.part):
         got[r.conv_id] = got.get(r.conv_id, "") + r.text
 
     def turn(role, text):
@@ -120,6 +124,9 @@ def test_conversations_are_rendered_and_parts_join(spark):
     assert got[2] == turn("user", "") + turn("assistant", "first")
     assert got[3] == "".join(turn(("user", "assistant")[i % 2], i) for i in range(3000)) + \
         turn("user", "last") + turn("assistant", "")
+    assert got[4] == "".join(turn(("user", "assistant")[i % 2], i) for i in range(9)) + turn("assistant", "")
+    assert got[5].count("same") == 2
+    assert got[6] == "".join(turn(("user", "assistant")[i % 2], i) for i in range(9000))
     assert got[None] == turn("user", "nobody") + turn("assistant", "")
     assert chat.repair(table.limit(0)).count() == 0
 
