@@ -15,9 +15,10 @@ common weight over total weight. Windows that hold too few shingles of any item
 to reach the threshold get no fingerprint.
 
 Benchmark texts are sent to the tasks in portions of :data:`PORTION` characters
-or one item, so a benchmark of any size is compared as a whole. NULL texts and
-texts of fewer than five words, on either side, match nothing. Repeated items
-and rows are each reported.
+or one item, so a benchmark of any size is compared as a whole. Items of fewer than
+five words have no shingle, and common words would be found everywhere: they match a
+document that has them as a whole line, word for word. NULL texts and texts without
+a word match nothing. Repeated items and rows are each reported.
 """
 
 from __future__ import annotations
@@ -42,9 +43,13 @@ PORTION = 8_000_000     # characters of benchmark text compared in one pass
 _CLOSE = np.array([v for v in range(256) if v.bit_count() <= MAX_BITS // 8], np.uint8)
 
 
+def lower_words(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "replace").lower().split()
+
+
 def shingle_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash of each run of five words, in order."""
-    words = (text or "").encode("utf-8", "replace").lower().split()
+    words = lower_words(text)
     if len(words) < WORDS:
         return np.empty(0, np.uint64)
     each = np.fromiter(map(xxh64_intdigest, words, repeat(0)), np.uint64, len(words))
@@ -81,6 +86,11 @@ class Items:
 
     def __init__(self, ids: list, texts: list[str | None]):
         found = [(i, h) for i, h in zip(ids, map(shingle_hashes, texts)) if len(h)]
+        self.short: dict[tuple[bytes, ...], list] = {}      # items without a shingle, by their words
+        for i, text in zip(ids, texts):
+            words = lower_words(text)
+            if 0 < len(words) < WORDS:
+                self.short.setdefault(tuple(words), []).append(i)
         self.ids, self.hashes = [i for i, _ in found], [h for _, h in found]
         self.known = np.unique(np.concatenate(self.hashes)) if found else np.empty(0, np.uint64)
         # A quick first look: which leading 20 bits occur among the known shingles.
@@ -99,6 +109,18 @@ class Items:
 
     def matches(self, text: str | None) -> list[tuple]:
         """(item id, similarity, first word, words) of the best window of each item found."""
+        return self._long_matches(text) + (self._short_matches(text) if self.short else [])
+
+    def _short_matches(self, text: str | None) -> list[tuple]:
+        first, found = 0, {}
+        for line in (text or "").split("\n"):
+            words = tuple(lower_words(line))
+            if words in self.short:
+                found.setdefault(words, first)
+            first += len(words)
+        return [(i, 1.0, first, len(words)) for words, first in found.items() for i in self.short[words]]
+
+    def _long_matches(self, text: str | None) -> list[tuple]:
         hashes = shingle_hashes(text)
         maybe = np.flatnonzero(self.seen[(hashes >> np.uint64(44)).astype(np.int64)])
         if not len(maybe) or not len(self.known):

@@ -44,7 +44,7 @@ def test_benchmark_items_are_found_like_by_all_windows(spark):
                 inner[rng.choice((0, 1, -1, len(inner) // 2))] = "changed"
             words[5:5] = inner
         texts.append(" ".join(words).upper() if i % 5 == 0 else "\n ".join(words))
-    texts += [None, "", items[3] * 500]
+    texts += [None, "", items[3] * 500, "Too  short HERE", "one\ntoo short here \ntwo", "it is too short here"]
     short = range(len(texts), len(texts) + 8)       # whole documents, one word shorter than an item
     texts += [part for item in items[:4] for part in (item.split(" ", 1)[1], item.rsplit(" ", 1)[0])]
 
@@ -61,6 +61,7 @@ def test_benchmark_items_are_found_like_by_all_windows(spark):
             if any(alike(words[i:i + len(item)], item) >= 0.8 for i in range(max(1, len(words) - len(item) + 1))):
                 want.add((d, k))
     assert {(d, i // 2) for i, d in enumerate(short)} <= want
+    want |= {(83, 5), (84, 5)}          # a short item as a whole line
     docs = documents(spark, texts)
     benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
     got = decontaminate.contaminations(docs, benchmark)
