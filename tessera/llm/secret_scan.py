@@ -2,47 +2,52 @@
 
 Three patterns find the usual forms: a value assigned to a password-like name,
 an access key id, and a long hexadecimal run. A linear-chain conditional random
-field then tags the remaining tokens as the begin of a secret, inside one, or
-outside, and adds what it finds beside the patterns' spans.
-
-Only tokens of twelve or more characters with a digit can be part of a secret;
-all others are outside, so a chain is a run of such tokens with nothing but
-white space and quotes between them. A token's features are its shape, length
-and alphabet, the words beside it, and whether its text looks like code. The
-best tags come from Viterbi's algorithm.
-
-The model is trained on such tokens from a sample of about :data:`SAMPLE`
-documents, with the patterns' spans as labels; context and shape carry it to
-secrets that the patterns miss. Every text is then scanned as a whole. NULL
-counts as an empty text. Without any training chain, only the patterns apply.
+field then tags tokens as the begin of a secret, inside one, or outside, and adds
+what it finds beside the patterns' spans.
+
+A chain holds all tokens, ordinary words included, within :data:`AROUND` characters of
+anything that may belong to a secret: a password-like name, a digit, a capital after a small
+letter, or a sign between letters. A token's features are its shape, length and
+alphabet, the tokens beside it, and whether its text looks like code. The best
+tags come from Viterbi's algorithm.
+
+The model is trained on at most :data:`CHAINS` chains from a sample of about
+:data:`SAMPLE` documents, with the patterns' spans as labels. Each chain is also learnt
+without the looks of its tokens, so that context alone can tell secrets of another form.
+Every text is then scanned as a whole. NULL counts as an empty text. Without any
+training chain that holds a secret, only the patterns apply.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tessera.llm.batches import map_rows
-from tessera.sources.tables import read_table
+from tessera.session import run_dir
+from tessera.sources.tables import overwrite, read_table
 
 KINDS = ("assign", "access", "hex", "model")
 SAMPLE = 40_000         # documents looked at for training, picked by a hash
-CHAINS = 32_000         # chains trained on, at most
-CHAIN = 32              # longer chains are left out of the training sample
-STEPS = 120             # gradient steps
+CHAINS = 3000           # chains trained on, at most
+CHAIN = 48              # longer chains are left out of the training sample
+STEPS = 100             # gradient steps
+AROUND = 60             # characters
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.ASCII | re.IGNORECASE)
 NAMES = ("passw", "secret", "token", "api")     # each name holds one of these
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-TOKEN = re.compile(r"[A-Za-z0-9+/_.-]{12,}=*")
-BETWEEN = re.compile(r"[\s\"']*")
-WORD = re.compile(r"[^\W\d]+")
+NAME = re.compile("passw|secret|token|api_?key|credential|pwd", re.IGNORECASE)
+MAYBE = re.compile(rf"(?i:{NAME.pattern})|\d|[a-z][A-Z]|[^\W_][!@#$%^&*+/_~][^\W_]")
+TOKEN = re.compile(r"""[^\s"'`=:;,(){}\[\]<>|]+=*""")
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 
@@ -57,29 +62,68 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
+def value_spans(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The secrets themselves in the patterns' spans, without the names they are assigned to."""
+    return [(ASSIGN.match(text, start).start(2) if kind == 0 else start, end) for start, end, kind in found]
+
+
 def chains(text: str) -> list[list[re.Match]]:
-    """Runs of tokens that can be part of a secret."""
-    found: list[list[re.Match]] = []
-    for token in TOKEN.finditer(text):
-        if token[0].isalpha() or not any(map(str.isdigit, token[0])):
-            continue
-        if found and BETWEEN.match(text, found[-1][-1].end()).end() >= token.start():
-            found[-1].append(token)
-        else:
-            found.append([token])
-    return found
-
-
-def features(text: str, token: re.Match, code: str) -> list[str]:
-    """What the model knows about a token."""
-    word, (start, end) = token[0], token.span()
-    before = WORD.findall(text[max(0, start - 40):start].lower())[-2:]
-    after = WORD.findall(text[end:end + 40].lower())[:1]
-    shape = re.sub(r"(.)\1+", r"\1", re.sub(r"\d", "9", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", word))))
-    alphabet = "".join(sorted({"9" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else c for c in word}))
-    return ["bias", f"length {min(len(word) // 4, 12)}", f"shape {shape[:12]}", f"alphabet {alphabet}",
-            f"variety {min(len(set(word)) // 3, 8)}", f"start {word[:4]}", f"file {code}",
-            f"joined {text[start - 1:start]!r}", *(f"before {w}" for w in before), *(f"after {w}" for w in after)]
+    """The tokens around anything that may belong to a secret."""
+    found, start, end = [], 0, -1
+    for maybe in MAYBE.finditer(text):
+        if maybe.start() < end - AROUND:
+            continue        # well inside the tokens at hand
+        if maybe.start() - AROUND > end:
+            if end >= 0:
+                found.append((start, end))
+            start = maybe.start() - AROUND
+        end = maybe.end() + 2 * AROUND
+    if end >= 0:
+        found.append((start, end))
+    out, done = [], 0
+    for start, end in found:
+        # Whole tokens only.
+        start = max(done, start)
+        while 0 < start < len(text) and start > done and not text[start - 1].isspace():
+            start -= 1
+        chain = []
+        for token in TOKEN.finditer(text, start):
+            if token.start() >= end:
+                break
+            chain.append(token)
+        if chain:
+            out.append(chain)
+            done = chain[-1].end()
+    return out
+
+
+def described(text: str, chain: list[re.Match]) -> list[list[str]]:
+    """What the model knows about each token of a chain; looks come first, then context."""
+    code = file_feature(text)
+    words = ["", "", *("NAME" if NAME.search(t[0]) else t[0][:16].lower() for t in chain), ""]
+    out = []
+    for i, token in enumerate(chain):
+        between = text[chain[i - 1].end() if i else max(0, token.start() - 3):token.start()]
+        sign = "=" if "=" in between or ":" in between else "quote" if "'" in between or '"' in between else "space"
+        out.append([*looks(token[0]), "bias", f"file {code}", f"joined {sign}", f"before {words[i + 1]}",
+                    f"joined {sign} to {words[i + 1]}", f"earlier {words[i]}", f"after {words[i + 3]}"])
+    return out
+
+
+@lru_cache(1 << 16)
+def looks(word: str) -> tuple[str, ...]:
+    """Shape, length, alphabet and variety of a token."""
+    start = word[:200]
+    shape = re.sub(r"(.)\1+", r"\1", "".join(map(sort_of, start)))
+    return (f"shape {shape[:8]}", f"length {min(len(word) // 4, 12)}",
+            f"alphabet {''.join(sorted(set(shape)))}", f"variety {min(len(set(start)) // 3, 8)}")
+
+
+def sort_of(char: str) -> str:
+    return "9" if char.isdigit() else "A" if char.isupper() else "a" if char.isalpha() else char if char in "-_.+/" else "!"
+
+
+LOOKS = len(looks(""))
 
 
 def file_feature(text: str) -> str:
@@ -163,27 +207,34 @@ def fit(examples: list[tuple[list[list[str]], list[int]]]) -> Tagger | None:
 
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> Tagger | None:
-    """A tagger fitted to the chains in about ``sample`` documents."""
+    """A tagger fitted to chains in about ``sample`` documents, half of them with a secret."""
     share = min(1.0, sample / max(1, docs.count()))
     texts = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).select("text")
 
     def start():
         def each(text):
             text = text or ""
-            spans, code = pattern_spans(text), file_feature(text)
+            values = value_spans(text, pattern_spans(text))
             for chain in chains(text):
                 if len(chain) > CHAIN:
                     continue
                 tags, last = [], None
                 for token in chain:
-                    span = next((s for s in spans if s[0] < token.end() and token.start() < s[1]), None)
+                    span = next((s for s in values if s[0] < token.end() and token.start() < s[1]), None)
                     tags.append(OUTSIDE if span is None else INSIDE if span == last else BEGIN)
                     last = span
-                yield [features(text, t, code) for t in chain], tags
+                place = xxh64_intdigest(text[chain[0].start():chain[-1].end()]) >> 1
+                yield place, any(tags), described(text, chain), tags
         return each
 
-    rows = map_rows(texts, "chain array<array<string>>, tags array<int>", start).limit(CHAINS).collect()
-    return fit([(r.chain, r.tags) for r in rows])
+    found = map_rows(texts, "place bigint, secret boolean, chain array<array<string>>, tags array<int>", start)
+    found = overwrite(found, run_dir(docs.sparkSession, "secret-chains"))
+    # The chains that come first by a hash of their text: the same ones in every run.
+    rows = [r for secret in (True, False) for r in
+            found.where(F.col("secret") == secret).orderBy("place").limit(CHAINS // 2).collect()]
+    if not any(r.secret for r in rows):
+        return None
+    return fit([(chain, r.tags) for r in rows for chain in (r.chain, [t[LOOKS:] for t in r.chain])])
 
 
 def spans(text: str | None, tagger: Tagger | None) -> list[tuple[int, int, int]]:
@@ -192,20 +243,22 @@ def spans(text: str | None, tagger: Tagger | None) -> list[tuple[int, int, int]]
     found = pattern_spans(text)
     if tagger is None:
         return found
-    code, more = None, []
+    more = []
     for chain in chains(text):
-        code = code or file_feature(text)
-        begun = None
-        for token, tag in zip(chain, tagger.tags([features(text, t, code) for t in chain])):
-            if tag == OUTSIDE:
-                begun = None
-            elif tag == INSIDE and begun is not None:
-                more[begun] = (more[begun][0], token.end(), 3)
-            else:
-                begun = len(more)
+        begun = False
+        for token, tag in zip(chain, tagger.tags(described(text, chain))):
+            if tag == INSIDE and begun:
+                more[-1] = (more[-1][0], token.end(), 3)
+            elif tag != OUTSIDE:
                 more.append((*token.span(), 3))
-    more = [m for m in more if not any(s < m[1] and m[0] < e for s, e, _ in found)] if found else more
-    return sorted(found + more, key=lambda s: (s[0], s[2]))
+            begun = tag != OUTSIDE
+    taken, at = [], 0           # both lists are sorted
+    for start, end, kind in more:
+        while at < len(found) and found[at][1] <= start:
+            at += 1
+        if not any(s < end and start < e for s, e, _ in found[at:at + 4]):
+            taken.append((start, end, kind))
+    return sorted(found + taken, key=lambda s: (s[0], s[2]))
 
 
 def find_secrets(docs: DataFrame, tagger: Tagger | None, id_col: str = "doc_id") -> DataFrame:

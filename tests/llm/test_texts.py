@@ -1,5 +1,6 @@
 import itertools
 import random
+import time
 
 import pyarrow as pa
 
@@ -22,17 +23,30 @@ def test_patterns_and_model_find_secrets(spark):
     texts += [filled(".".join(str(rng.randint(100, 255)) for _ in range(4))) for _ in range(60)]
     tagger = secret_scan.train(documents(spark, texts))
     assert secret_scan.spans("Token: 'abcdefghijkl' x", tagger) == [(0, 20, 0)]
-    assert secret_scan.spans("password=secret: abcdefghijklmnop", tagger) == []     # the first value is too short
+    assert secret_scan.pattern_spans("password=secret: abcdefghijklmnop") == []     # the first value is too short
     # An access key in lower case and with another start is only known to the model.
     unseen = filled("password " + digits(18, "ABCDEFGH234567"))
     assert [k for _, _, k in secret_scan.spans(unseen, tagger)] == [3]
     assert secret_scan.spans(texts[-1], tagger) == []
+    for unseen in ("hunterxyz", "Tr0ub4dor&3!x$", "correct$horse!battery"):
+        text = filled(f'password = "{unseen}"')
+        assert [(text[s:e], k) for s, e, k in secret_scan.spans(text, tagger)] == [(unseen, 3)]
     odd = documents(spark, [None, "", "ä" * 50 + "0" * 16, "f" * 200_000])
     got = {r.doc_id: [(s.kind, s.start, s.end_at) for s in r.secrets] for r in secret_scan.find_secrets(odd, tagger).collect()}
     assert got == {0: [], 1: [], 2: [("hex", 50, 66)], 3: [("hex", 0, 200_000)]}
     assert secret_scan.train(documents(spark, [None, "plain words"])) is None
 
 
+def test_chains_hold_all_tokens_around():
+    words = [f"w{'x' * (i % 7)}" for i in range(400)]
+    words[100] = words[300] = "a1"
+    text = " ".join(words)
+    found = [[t[0] for t in chain] for chain in secret_scan.chains(text)]
+    assert len(found) == 2 and all("a1" in c and 20 < len(c) < 80 for c in found)
+    assert [t[0] for c in secret_scan.chains("1 " * 5000) for t in c] == ["1"] * 5000
+    assert secret_scan.chains("only plain words here") == []
+
+
 def test_best_tags_match_all_taggings():
     rng = random.Random(2)
     for _ in range(50):
@@ -131,6 +145,29 @@ def test_conversations_are_rendered_and_parts_join(spark):
     assert chat.repair(table.limit(0)).count() == 0
 
 
+def test_blocks_of_a_page_are_told_apart():
+    words, more = "word " * 40, "more " * 90
+
+    def text(html):
+        return main_text.main_text(html).replace(words.strip(), "W").replace(more.strip(), "M")
+
+    assert text(f'<ul><li class="ad">Buy<li>{words}</ul>') == "W"
+    assert text("a < b end") == "a < b end"
+    assert text(f'<div class="no-sidebar"><p>{words}</div><div class="user-comments"><p>{more}</div>'
+                '<div class="ad-slot">x</div>') == "W"
+    assert text(f'<article><h1>T</h1><section>{more}</section><section id="search-results">{words}</section></article>') == "T\nM\nW"
+    assert text(f'<article><h2 id="related-work">H</h2><p>{words}<div class="userComments">{more}</div></article>') == "H\nW"
+    links = '<p><a href="/x">some other page</a></p>' * 5
+    assert text(f"<div><h1>T</h1><p>{more}</p><p>End.</p>{links}<p>Imprint</p></div>") == "T\nM\nEnd."
+
+
+def test_open_elements_take_linear_time():
+    for cell in ("<td>x", "<li><a href=y>x", "<div>x", "<tr><td>x</b>", "<b>x</i>"):
+        start = time.process_time()
+        main_text.main_text("<table><i>" + cell * 8000)
+        assert time.process_time() - start < 3
+
+
 def test_pronoun_beside_an_insult_counts_anywhere():
     # A made-up insult.
     lexicon = {"gromp": 3.0}
