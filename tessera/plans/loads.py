@@ -15,6 +15,7 @@ from tessera.operators.schema import assign_ids_in_file_order, check_lengths
 from tessera.session import run_dir
 from tessera.sources import documents as D
 from tessera.sources import stage as S
+from tessera.sources.splits import load_location
 from tessera.sources.tables import append, read_or_empty, read_table
 
 # Path patterns (whole-path regular expressions) of the contact file kinds.
@@ -158,7 +159,11 @@ def load_external_contacts(spark: SparkSession, files: DataFrame, target: str) -
     is written; otherwise all rows are appended in one write.
     """
     selected = S.select_files(files, EXTERNAL_CONTACT_PATTERN, EXTERNAL_CONTACT_PREFIX)
-    result = S.load_delimited(selected, S.TEXT_CONTACTS, field_names=S.EXTERNAL_CONTACT_FIELDS[1:])
+    return append_all(spark, S.load_delimited(selected, S.TEXT_CONTACTS, field_names=S.EXTERNAL_CONTACT_FIELDS[1:]), target)
+
+
+def append_all(spark: SparkSession, result: S.LoadResult, target: str) -> DataFrame:
+    """Append all rows of a load to ``target``, or raise if it has a bad record."""
     bad = result.errors.select("file_path").limit(1).collect()
     if bad:
         raise BadLoadError(f"bad record in {bad[0].file_path}; nothing loaded")
@@ -167,8 +172,10 @@ def load_external_contacts(spark: SparkSession, files: DataFrame, target: str) -
 
 
 def load_external_location(spark: SparkSession, uri: str, target: str) -> DataFrame:
-    """:func:`load_external_contacts` over the files under ``uri``."""
-    return load_external_contacts(spark, S.read_location(spark, uri), target)
+    """:func:`load_external_contacts` over the files under ``uri``, large ones read by several tasks."""
+    result = load_location(spark, uri, f"{EXTERNAL_CONTACT_PREFIX}{EXTERNAL_CONTACT_PATTERN}", S.TEXT_CONTACTS,
+                           f"{run_dir(spark, 'external-load')}/staging", S.EXTERNAL_CONTACT_FIELDS[1:])
+    return append_all(spark, result, target)
 
 
 # --- JSON contacts ----------------------------------------------------------

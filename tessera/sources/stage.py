@@ -130,8 +130,12 @@ def parse_records(lines: DataFrame, keys: list[str], fmt: DelimitedFormat) -> Da
     ``BAD_ID`` when the first field is not a base-10 integer that fits a
     bigint (optional sign, digits only), else NULL.
     """
-    records = lines.where(F.col("line_no") > fmt.header_lines).withColumn(
-        "fields", _split_literal(F.col("line"), fmt.delimiter))
+    return with_fields(lines.where(F.col("line_no") > fmt.header_lines), fmt)
+
+
+def with_fields(lines: DataFrame, fmt: DelimitedFormat) -> DataFrame:
+    """``lines`` with ``fields`` and ``error_code``, see :func:`parse_records`."""
+    records = lines.withColumn("fields", _split_literal(F.col("line"), fmt.delimiter))
     first = F.col("fields")[0]
     bad_id = ~first.rlike(r"^[+-]?[0-9]+\z") | first.try_cast("bigint").isNull()
     error = F.when(F.size("fields") != fmt.n_fields, F.lit("FIELD_COUNT"))
@@ -166,11 +170,18 @@ def load_delimited(files: DataFrame, fmt: DelimitedFormat, keys: list[str] | Non
     and parsed once however many results are written.
     """
     keys = keys or ["file_path"]
-    names = field_names or CONTACT_FIELDS
     records = parse_records(file_lines(files, keys), keys, fmt)
     if staging:
         records.write.mode("overwrite").parquet(staging)
         records = files.sparkSession.read.parquet(staging)
+    return judge_files(records, files, fmt, keys, id_column, field_names)
+
+
+def judge_files(records: DataFrame, files: DataFrame, fmt: DelimitedFormat, keys: list[str] | None = None,
+                id_column: str = "id", field_names: list[str] | None = None) -> LoadResult:
+    """The result of loading parsed ``records`` (:func:`parse_records`) of ``files``."""
+    keys = keys or ["file_path"]
+    names = field_names or CONTACT_FIELDS
     file_counts = records.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("error_code").isNotNull()).alias("bad_records"))
@@ -223,38 +234,47 @@ def _arrow_uri(path: str) -> str:
     return path
 
 
+def open_file(uri: str):
+    """A byte stream of the file at ``uri``, for use inside tasks."""
+    import pyarrow.fs as pafs
+
+    fs, inner = pafs.FileSystem.from_uri(_arrow_uri(uri))
+    return fs.open_input_stream(inner)
+
+
 def _read_files(batches):
     import pandas as pd
-    import pyarrow.fs as pafs
 
     for pdf in batches:
         contents = []
         for path in pdf["uri"]:
-            fs, inner = pafs.FileSystem.from_uri(_arrow_uri(path))
-            with fs.open_input_stream(inner) as stream:
+            with open_file(path) as stream:
                 contents.append(stream.read().decode("utf-8"))
         yield pd.DataFrame({"uri": pdf["uri"], "content": contents})
 
 
+def file_bodies(uris: DataFrame, count: int) -> DataFrame:
+    """(uri, content) of each of ``count`` files, read whole, one partition per file."""
+    return uris.repartition(max(1, min(count, 4096)), "uri").mapInPandas(_read_files, "uri string, content string")
+
+
+def location_listing(spark: SparkSession, uri: str) -> DataFrame:
+    """The files under ``uri``: uri, file_path (relative to ``uri``), size_bytes, modified_at."""
+    base = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    base = base.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(base).toString().rstrip("/") + "/"
+    listed = spark.createDataFrame(list_location(spark, uri), "uri string, size_bytes bigint, mtime_ms bigint")
+    return listed.select(
+        "uri", F.when(F.col("uri").startswith(base), F.substring("uri", len(base) + 1, 1 << 30))
+        .otherwise(F.col("uri")).alias("file_path"),
+        "size_bytes", F.timestamp_millis("mtime_ms").cast("timestamp_ntz").alias("modified_at"))
+
+
 def read_location(spark: SparkSession, uri: str) -> DataFrame:
     """The files under ``uri`` in the stage shape, paths relative to ``uri``.
 
     The file list is built on the driver; file bodies are read inside tasks
     (one partition per file) and never pass through the driver.
     """
-    listed = list_location(spark, uri)
-    if not listed:
-        return spark.createDataFrame([], STAGE_SCHEMA)
-    base = spark._jvm.org.apache.hadoop.fs.Path(uri)
-    base = base.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(base).toString()
-    base = base.rstrip("/") + "/"
-    meta = spark.createDataFrame(
-        [(p, n, m) for p, n, m in listed], "uri string, size_bytes bigint, mtime_ms bigint")
-    bodies = meta.select("uri").repartition(max(1, min(len(listed), 4096)), "uri").mapInPandas(
-        _read_files, "uri string, content string")
-    return meta.join(bodies, "uri").select(
-        F.when(F.col("uri").startswith(base), F.substring("uri", len(base) + 1, 1 << 30))
-        .otherwise(F.col("uri")).alias("file_path"),
-        "size_bytes",
-        F.timestamp_millis("mtime_ms").cast("timestamp_ntz").alias("modified_at"),
-        "content")
+    files = location_listing(spark, uri)
+    return files.join(file_bodies(files.select("uri"), len(list_location(spark, uri))), "uri").select(
+        "file_path", "size_bytes", "modified_at", "content")
