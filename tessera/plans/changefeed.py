@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import history as H
-from tessera.session import run_dir
+from tessera.session import kept_dir, run_dir
 from tessera.sources.tables import append, read_table, read_version, save_version
 
 KEY = "customer_id"
@@ -93,10 +93,8 @@ def snapshot_view(snapshot: DataFrame) -> DataFrame:
 
 
 def customers_current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the whole change feed into a fresh snapshot table and read it."""
-    snapshot = merge_into_snapshot(
-        spark, f"{run_dir(spark, 'customers_current_state')}/customers_snapshot",
-        _changes(spark, folder))
+    """Merge the change feed into the snapshot table that earlier runs saved, and read it."""
+    snapshot = merge_into_snapshot(spark, f"{kept_dir(spark, folder)}/customers_snapshot", _changes(spark, folder))
     return snapshot_view(snapshot)
 
 
@@ -269,24 +267,24 @@ def cancel_old_open_orders(orders: DataFrame, before: datetime.date, version: in
 
     The new table state goes to ``state_path`` (a new location: Spark cannot
     overwrite a table it reads), the change rows are appended to
-    ``change_log``, and the change rows are returned.
+    ``change_log``, and the change rows are returned. Running a version again
+    replaces its rows there.
     """
     predicate = (F.col("status") == "PLACED") & (F.col("order_date") < F.lit(before))
     new_state, change_rows = H.update_where(
         orders.select(*ORDER_COLUMNS), "order_id", predicate,
         {"status": F.lit("CANCELLED")}, version, changed_at)
     new_state.write.mode("overwrite").parquet(state_path)
-    append(change_rows, change_log)
+    change_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_version").parquet(change_log)
     spark = orders.sparkSession
-    return spark.read.parquet(change_log).where(F.col("_version") == version).select(
+    return spark.read.schema(change_rows.schema).parquet(change_log).where(F.col("_version") == version).select(
         *ORDER_COLUMNS, "_version", "_action", "_is_update")
 
 
 def order_status_update(spark: SparkSession, folder: str, version: int = 1) -> DataFrame:
-    base = run_dir(spark, "order_status_update")
     return cancel_old_open_orders(
         read_table(spark, folder, "shop_orders"), datetime.date(2024, 7, 1), version,
-        f"{base}/shop_orders", f"{base}/shop_order_changes")
+        f"{run_dir(spark, 'order_status_update')}/shop_orders", f"{kept_dir(spark, folder)}/shop_order_changes")
 
 
 # --- customer_snapshot_runs --------------------------------------------------

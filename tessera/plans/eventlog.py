@@ -30,12 +30,18 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("description", T.StringType()),
     T.StructField("time", T.LongType()),
     T.StructField("errorMessage", T.StringType()),
+    T.StructField("Job ID", T.LongType()),
     T.StructField("Stage IDs", T.ArrayType(T.LongType())),
     T.StructField("Properties", T.MapType(T.StringType(), T.StringType())),
     T.StructField("Stage ID", T.LongType()),
+    T.StructField("Task Info", T.StructType([
+        T.StructField("Failed", T.BooleanType()), T.StructField("Killed", T.BooleanType())])),
     T.StructField("Task Metrics", T.StructType([
+        T.StructField("Executor Run Time", T.LongType()),
+        T.StructField("Disk Bytes Spilled", T.LongType()),
         T.StructField("Input Metrics", T.StructType([
             T.StructField("Bytes Read", T.LongType())]))])),
+    T.StructField("_broken", T.StringType()),       # a line that is cut off
 ])
 
 
@@ -85,6 +91,14 @@ def application_log(path: Column) -> Column:
     return F.when(folder != "", folder).otherwise(path)
 
 
+def parse_events(lines: DataFrame) -> DataFrame:
+    """The events of log ``lines`` (app_log, line). Lines that are no complete JSON are left out:
+    an application that dies may leave its last line cut off.
+    """
+    return lines.select("app_log", F.from_json("line", EVENT_SCHEMA, {"columnNameOfCorruptRecord": "_broken"}).alias("e")) \
+        .where("e.Event IS NOT NULL AND e._broken IS NULL").select("app_log", "e.*").drop("_broken")
+
+
 def read_events(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
     """Events of every log file under ``path``, tagged with their application's log.
 
@@ -97,8 +111,7 @@ def read_events(spark: SparkSession, path: str, staging: str | None = None) -> D
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path) \
         .select("path", "content")
     lines = files.mapInPandas(_event_lines, "path string, line string")
-    events = lines.select(application_log(F.col("path")).alias("app_log"), F.from_json("line", EVENT_SCHEMA).alias("e")) \
-        .select("app_log", "e.*")
+    events = parse_events(lines.select(application_log(F.col("path")).alias("app_log"), "line"))
     if staging:
         events.write.mode("overwrite").parquet(staging)
         events = spark.read.parquet(staging)
@@ -148,6 +161,37 @@ def statements_from_events(events: DataFrame) -> DataFrame:
                     utc_from_epoch_millis(F.col("start_ms")).alias("start_time")))
 
 
+def stage_profile(events: DataFrame) -> DataFrame:
+    """One row per application and stage that ran tasks: how they ran, and for which statement.
+
+    Failed and killed tasks count in the sums, but not in the median and the longest time.
+    """
+    task, metrics = "Task Info", "Task Metrics"
+
+    def figure(name: str) -> Column:
+        return F.coalesce(F.col(f"{metrics}.{name}"), F.lit(0))
+
+    failed = F.coalesce(F.col(f"{task}.Failed"), F.lit(False)) | F.coalesce(F.col(f"{task}.Killed"), F.lit(False))
+    tasks = events.where("Event = 'SparkListenerTaskEnd'").select(
+        "app_log", F.col("Stage ID").alias("stage_id"), failed.alias("failed"), figure("Executor Run Time").alias("ms"),
+        figure("Input Metrics.Bytes Read").alias("read"), figure("Disk Bytes Spilled").alias("spilled"))
+    good = F.when(~F.col("failed"), F.col("ms"))
+    stages = tasks.withColumn("good_ms", good).groupBy("app_log", "stage_id").agg(
+        F.count("*").alias("tasks"), F.count_if("failed").alias("failed_tasks"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY good_ms)").cast("bigint").alias("median_ms"),
+        F.max("good_ms").alias("longest_ms"), F.sum("ms").alias("run_ms"), F.sum("read").alias("bytes_read"),
+        F.sum("spilled").alias("bytes_spilled"))
+    jobs = events.where("Event = 'SparkListenerJobStart'").select(
+        "app_log", F.explode("Stage IDs").alias("stage_id"), F.col("Job ID").alias("job"),
+        F.col("Properties")["spark.sql.execution.id"].cast("bigint").alias("execution_id")).groupBy("app_log", "stage_id").agg(
+        F.min(F.struct("job", "execution_id")).alias("first")).select("app_log", "stage_id", "first.execution_id")
+    statements = events.where(F.col("Event") == SQL_START).groupBy(
+        "app_log", F.col("executionId").alias("execution_id")).agg(F.max("description").alias("statement"))
+    return stages.join(jobs, ["app_log", "stage_id"], "left").join(statements, ["app_log", "execution_id"], "left").select(
+        "app_log", "stage_id", "execution_id", "statement", "tasks", "failed_tasks", "median_ms", "longest_ms", "run_ms",
+        "bytes_read", "bytes_spilled")
+
+
 def query_log(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
     """The statement log of the event logs under ``path`` (see the module notes).
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.schema import assign_ids_in_file_order, check_lengths
-from tessera.session import run_dir
+from tessera.session import kept_dir, run_dir
 from tessera.sources import documents as D
 from tessera.sources import stage as S
 from tessera.sources.splits import load_location
-from tessera.sources.tables import append, read_or_empty, read_table
+from tessera.sources.tables import append, read_or_empty, read_table, save_version
 
 # Path patterns (whole-path regular expressions) of the contact file kinds.
 PIPE_CONTACT_PATTERN = r".*/contacts[0-9]+\.csv"
@@ -85,7 +85,16 @@ def run_contact_load(spark: SparkSession, files: DataFrame, target: str) -> S.Lo
 
 def contact_file_load(spark: SparkSession, folder: str) -> DataFrame:
     """Typed contacts of every good pipe file matching the pattern."""
-    return run_contact_load(spark, stage(spark, folder), run_dir(spark, "contact_file_load")).rows
+    return load_into_kept(spark, stage(spark, folder), f"{kept_dir(spark, folder)}/pipe_contacts")
+
+
+def load_into_kept(spark: SparkSession, files: DataFrame, target: str, pattern: str = PIPE_CONTACT_PATTERN,
+                   fmt: S.DelimitedFormat = S.PIPE_CONTACTS) -> DataFrame:
+    """Load the files that the table at ``target`` doesn't have yet; return the rows of all of ``files``."""
+    incremental_load(spark, files, target, pattern, fmt)
+    return loaded_contacts(spark, target).join(
+        files.select("file_path", "modified_at"), ["file_path", "modified_at"], "left_semi").select(
+        "id", *S.CONTACT_FIELDS, "file_path", "line_no")
 
 
 def contact_load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,12 +146,7 @@ def past_load_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def comma_contact_load(spark: SparkSession, folder: str) -> DataFrame:
     files = S.select_files(stage(spark, folder), COMMA_CONTACT_PATTERN, COMMA_CONTACT_PREFIX)
-    target = run_dir(spark, "comma_contact_load")
-    result = S.load_delimited(files, S.COMMA_CONTACTS, staging=f"{target}/_parsed")
-    append(result.rows, f"{target}/contacts")
-    result.outcomes.write.mode("overwrite").parquet(f"{target}/load_outcomes")
-    result.errors.write.mode("overwrite").parquet(f"{target}/load_errors")
-    return spark.read.parquet(f"{target}/contacts")
+    return load_into_kept(spark, files, f"{kept_dir(spark, folder)}/comma_contacts", COMMA_CONTACT_PATTERN, S.COMMA_CONTACTS)
 
 
 # --- external (all-text) contacts -------------------------------------------
@@ -194,11 +198,10 @@ def json_contact_documents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def json_contact_load(spark: SparkSession, folder: str) -> DataFrame:
-    target = run_dir(spark, "json_contact_load")
+    target = kept_dir(spark, folder)
     docs, bad = json_contact_documents(stage(spark, folder))
-    append(docs, f"{target}/json_contacts")
-    bad.write.mode("overwrite").parquet(f"{target}/bad_files")
-    return spark.read.parquet(f"{target}/json_contacts")
+    save_version(bad, f"{target}/json_contacts_bad_files")
+    return save_version(docs, f"{target}/json_contacts")
 
 
 # --- incremental loads with an upload ledger --------------------------------
@@ -206,7 +209,8 @@ def json_contact_load(spark: SparkSession, folder: str) -> DataFrame:
 UPLOAD_KEYS = ["file_path", "size_bytes", "modified_at"]
 
 
-def incremental_load(spark: SparkSession, uploads: DataFrame, target: str) -> DataFrame:
+def incremental_load(spark: SparkSession, uploads: DataFrame, target: str, pattern: str = PIPE_CONTACT_PATTERN,
+                     fmt: S.DelimitedFormat = S.PIPE_CONTACTS) -> DataFrame:
     """Load uploads not yet in the ledger; return this run's outcome per upload.
 
     An upload is identified by (path, size, modification time), so a later
@@ -226,9 +230,9 @@ def incremental_load(spark: SparkSession, uploads: DataFrame, target: str) -> Da
         "file_path", F.col("size_bytes").cast("bigint").alias("size_bytes"),
         F.col("modified_at").cast("timestamp_ntz").alias("modified_at"), "content").dropDuplicates(UPLOAD_KEYS)
     new = offered.join(ledger.select(*UPLOAD_KEYS), UPLOAD_KEYS, "left_anti")
-    selected = S.select_files(new, PIPE_CONTACT_PATTERN)
+    selected = S.select_files(new, pattern)
     run = uuid.uuid4().hex
-    result = S.load_delimited(selected, S.PIPE_CONTACTS, keys=UPLOAD_KEYS,
+    result = S.load_delimited(selected, fmt, keys=UPLOAD_KEYS,
                               staging=f"{target}/_parsed/run={run}")
     rows_path = f"{target}/contacts/run={run}"
     result.rows.write.mode("overwrite").parquet(rows_path)

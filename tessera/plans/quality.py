@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import rules as R
-from tessera.session import kept_dir, run_dir
+from tessera.session import kept_dir
 from tessera.sources.tables import overwrite, read_or_empty, read_table, save_version
 
 AUDIT_SCHEMA = T.StructType([
@@ -46,9 +46,8 @@ def map_table(spark: SparkSession, data: DataFrame, config: DataFrame, table: st
 
 def _mapping_job(table: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return map_table(
-            spark, read_table(spark, folder, table), read_table(spark, folder, "config_master"),
-            table, f"{run_dir(spark, table + '_mapped')}/{table}_mapped")
+        mapped = map_table(spark, read_table(spark, folder, table), read_table(spark, folder, "config_master"), table)
+        return save_version(mapped, f"{kept_dir(spark, folder)}/{table}_mapped")
     job.__name__ = f"{table}_config_mapping"
     job.__doc__ = f"Apply the active mapping rules of {table} and save {table}_mapped."
     return job

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans import loads as L
 from tessera.plans import usage as U
-from tessera.session import run_dir
+from tessera.session import kept_dir, run_dir
 from tessera.sources.tables import read_or_empty, read_table
 from tessera.streaming import change_log as CL
 from tessera.streaming.sources import table_stream
@@ -26,8 +26,8 @@ FEED_START_VERSION = 50
 
 
 def customer_change_log_drain(spark: SparkSession, folder: str) -> DataFrame:
-    """Drain every pending change after the feed's start into the change log."""
-    base = run_dir(spark, "customer_change_log")
+    """Drain every pending change after the feed's start into the change log that earlier runs began."""
+    base = f"{kept_dir(spark, folder)}/customer_change_log"
     stream = table_stream(spark, folder, "customer_changes")
     return CL.drain_once(stream, f"{base}/customers_change_log", f"{base}/checkpoint",
                          FEED_START_VERSION)
