@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.times import ntz_literal
 from tessera.operators import history as H
 from tessera.session import kept_dir, run_dir
 from tessera.sources.tables import append, read_table, read_version, save_version
@@ -297,20 +298,29 @@ def run_monthly_merges(spark: SparkSession, changes: DataFrame, snapshot_path: s
     month = F.trunc(F.to_date("_changed_at"), "month")
     rows = changes.select(*ALL_COLUMNS)
     report, before = None, snapshot_view(read_version(spark, snapshot_path, rows.schema))
+    customers = before.count()
     for first_day in [r[0] for r in rows.select(month.alias("m")).distinct().orderBy("m").collect()]:
-        after = snapshot_view(merge_into_snapshot(spark, snapshot_path, rows.where(month == F.lit(first_day))))
-        old, new = (side.select(KEY, F.struct(*IMAGE).alias(name))
+        start = datetime.datetime(first_day.year, first_day.month, 1)
+        end = (start + datetime.timedelta(days=32)).replace(day=1)
+        # A plain range of times is pushed down to the scan.
+        own = rows.where((F.col("_changed_at") >= ntz_literal(start)) & (F.col("_changed_at") < ntz_literal(end)))
+        after = snapshot_view(merge_into_snapshot(spark, snapshot_path, own))
+        changed = own.select(KEY).distinct()        # no other customer can differ
+        old, new = (side.join(changed, KEY, "left_semi").select(KEY, F.struct(*IMAGE).alias(name))
                     for side, name in ((before, "old"), (after, "new")))
         counts = old.join(new, KEY, "full_outer").agg(
             F.count_if(F.col("old").isNull()).alias("inserted"),
             F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new")))
             .alias("updated"),
-            F.count_if(F.col("new").isNull()).alias("deleted"), F.count("new").alias("customers_after"))
-        run = counts.select(F.lit(first_day).alias("month"), "inserted", "deleted", "updated", "customers_after")
+            F.count_if(F.col("new").isNull()).alias("deleted"))
+        run = counts.select(F.lit(first_day).alias("month"), "inserted", "deleted", "updated")
         report = run if report is None else report.unionByName(run)
         before = after
-    return report if report is not None else spark.createDataFrame(
-        [], "month date, inserted bigint, deleted bigint, updated bigint, customers_after bigint")
+    if report is None:
+        return spark.createDataFrame(
+            [], "month date, inserted bigint, deleted bigint, updated bigint, customers_after bigint")
+    so_far = F.sum(F.col("inserted") - F.col("deleted")).over(Window.orderBy("month"))     # one row per month
+    return report.withColumn("customers_after", so_far + customers)
 
 
 def customer_snapshot_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,3 +94,33 @@ def test_each_url_is_fetched_once(spark, scratch):
     landed, failures = A.ingest_urls(spark.createDataFrame([("a",), ("b",)], "url string"), scratch, fetch)
     assert landed.count() == 1 and [r.url for r in failures.collect()] == ["b"]
     assert sorted(open(calls).read().split()) == ["a", "b"]
+
+
+def test_a_page_that_fails_is_a_row(spark, scratch):
+    # A made-up API of 45 pages; three of them never answer as they should.
+    def fetch(url):
+        page = int(url.rsplit("=", 1)[1])
+        if page == 7:
+            raise TimeoutError("no answer")
+        if page == 8:
+            return 503, "busy"
+        return (200, f'[{{"id": {page}, "name": "user {page}"}}]') if page != 9 else (404, "{}")
+
+    landed, failures = A.ingest_pages(spark, "store://users?page={page}", 45, scratch, fetch, pages_per_task=10, wait=0.0)
+    assert {r.user_id for r in A.project_users(landed).collect()} == set(range(1, 46)) - {7, 8, 9}
+    assert {(r.url[-1], r.http_status, r.reason) for r in failures.collect()} == {
+        ("7", None, "NO_RESPONSE"), ("8", 503, "HTTP_STATUS"), ("9", 404, "HTTP_STATUS")}
+    source = spark.read.format("api_pages").option("url", "{page}").option("last", 45).option("pagesPerTask", 10)
+    assert source.load().rdd.getNumPartitions() == 5
+
+
+def test_patience_is_bounded():
+    seen = []
+
+    def fetch(url):
+        seen.append(url)
+        return (500, "") if len(seen) < 3 else (200, "ok")
+
+    assert rest.patient(fetch, retries=2, wait=0)("x") == (200, "ok")
+    seen.clear()
+    assert rest.patient(fetch, retries=1, wait=0)("x") == (500, "") and len(seen) == 2
