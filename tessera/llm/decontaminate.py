@@ -50,10 +50,14 @@ def lower_words(text: str | None) -> list[bytes]:
 def shingle_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash of each run of five words, in order."""
     words = lower_words(text)
-    if len(words) < WORDS:
+    return combined(np.fromiter(map(xxh64_intdigest, words, repeat(0)), np.uint64, len(words)))
+
+
+def combined(each: np.ndarray) -> np.ndarray:
+    """The shingle hashes of the words with the hashes ``each``."""
+    if len(each) < WORDS:
         return np.empty(0, np.uint64)
-    each = np.fromiter(map(xxh64_intdigest, words, repeat(0)), np.uint64, len(words))
-    out = np.zeros(len(words) - WORDS + 1, np.uint64)
+    out = np.zeros(len(each) - WORDS + 1, np.uint64)
     for i in range(WORDS):
         out = out * np.uint64(0x9E3779B97F4A7C15) + each[i: i + len(out)]
     return out ^ (out >> np.uint64(32))
@@ -92,6 +96,8 @@ class Items:
             if 0 < len(words) < WORDS:
                 self.short.setdefault(tuple(words), []).append(i)
         self.ids, self.hashes = [i for i, _ in found], [h for _, h in found]
+        # Hashes of the items' words. A shingle with any other word is in no item.
+        self.vocabulary = {w: xxh64_intdigest(w, 0) for text in texts for w in lower_words(text)}
         self.known = np.unique(np.concatenate(self.hashes)) if found else np.empty(0, np.uint64)
         # A quick first look: which leading 20 bits occur among the known shingles.
         self.seen = np.zeros(1 << 20, bool)
@@ -121,7 +127,8 @@ class Items:
         return [(i, 1.0, first, len(words)) for words, first in found.items() for i in self.short[words]]
 
     def _long_matches(self, text: str | None) -> list[tuple]:
-        hashes = shingle_hashes(text)
+        words = lower_words(text)
+        hashes = combined(np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint64, len(words)))
         maybe = np.flatnonzero(self.seen[(hashes >> np.uint64(44)).astype(np.int64)])
         if not len(maybe) or not len(self.known):
             return []
@@ -130,6 +137,7 @@ class Items:
         hits[maybe[self.known[at] == hashes[maybe]] + 1] = 1
         hits = np.cumsum(hits)
         best: dict[int, tuple] = {}
+        exact = False       # are all words hashed, or only those of the items?
         for size, (own, prints, tables) in self.by_size.items():
             width = min(size, len(hashes))
             # common / (size + width - common) >= SIMILARITY needs this many known shingles
@@ -139,6 +147,8 @@ class Items:
             starts = np.flatnonzero(hits[width:] - hits[:-width] >= least)
             if not len(starts):
                 continue
+            if not exact:
+                hashes, exact = shingle_hashes(text), True
             found = window_prints(hashes, starts, width)
             for w, k in self._candidates(found, prints, tables):
                 alike = similarity(hashes[starts[w]: starts[w] + width], self.hashes[own[k]])
