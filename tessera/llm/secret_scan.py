@@ -35,9 +35,9 @@ from tessera.sources.tables import overwrite, read_table
 
 KINDS = ("assign", "access", "hex", "model")
 SAMPLE = 40_000         # documents looked at for training, picked by a hash
-CHAINS = 3000           # chains trained on, at most
+CHAINS = 1500           # chains trained on, at most
 CHAIN = 48              # longer chains are left out of the training sample
-STEPS = 100             # gradient steps
+STEPS = 60              # gradient steps
 AROUND = 60             # characters
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -172,8 +172,9 @@ def fit(examples: list[tuple[list[list[str]], list[int]]]) -> Tagger | None:
     step[OUTSIDE, INSIDE] = -20                             # a secret begins with its first token
     emit_past, step_past = np.full_like(emit, 1e-6), np.full_like(step, 1e-6)
     right = np.eye(3)[tagged] * there[..., None]
+    known, scores = known[there], np.zeros((size, longest, 3))      # most chains are shorter than the longest
     for _ in range(STEPS):
-        scores = emit[known].sum(axis=2)
+        scores[there] = emit[known].sum(axis=1)
         moves = np.exp(step)
         # Forward and backward sums, scaled at each token.
         forward, backward = np.ones((size, longest, 3)), np.ones((size, longest, 3))
@@ -190,7 +191,7 @@ def fit(examples: list[tuple[list[list[str]], list[int]]]) -> Tagger | None:
         share *= there[..., None] / share.sum(axis=2, keepdims=True)
         slope = np.zeros_like(emit)
         for tag in range(3):
-            slope[:, tag] = np.bincount(known.ravel(), np.repeat((right - share)[..., tag].ravel(), widest), len(emit))
+            slope[:, tag] = np.bincount(known.ravel(), np.repeat((right - share)[there][:, tag], widest), len(emit))
         slope -= 0.01 * emit
         pairs = forward[:, :-1, :, None] * moves * (own * backward)[:, 1:, None, :]
         pairs *= there[:, 1:, None, None] / np.maximum(pairs.sum(axis=(2, 3), keepdims=True), 1e-300)
