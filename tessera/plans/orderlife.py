@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tessera.functions.money import line_total
 from tessera.functions.times import seconds_between
 from tessera.operators import history as H
+from tessera.operators.medians import lower_medians
 from tessera.operators.schema import assign_ids
 from tessera.plans.changefeed import ORDER_COLUMNS, cancel_old_open_orders
 from tessera.plans.retail import insert_orders
-from tessera.plans.usage import lower_medians
 from tessera.session import run_dir
 from tessera.sources.tables import append, overwrite, read_table
 
@@ -69,10 +69,11 @@ def fulfilment_times(changes: DataFrame) -> DataFrame:
 
     orders = placed.join(reached, "order_id", "left").select(
         month, *REACHED, hours("SHIPPED").alias("to_ship"), hours("DELIVERED").alias("to_deliver"))
+    orders = overwrite(orders, f"{run_dir(changes.sparkSession, 'order_fulfilment_times')}/orders")   # read several times
     found = orders.groupBy("month").agg(
         F.count(F.lit(1)).alias("placed"), *[F.count(s).alias(s.lower()) for s in REACHED])
     for step in ("to_ship", "to_deliver"):
-        medians = lower_medians(orders.where(F.col(step).isNotNull()), "month", step)
+        medians = lower_medians(orders, "month", step)
         found = found.join(medians.withColumnRenamed("median", f"median_hours_{step}"), "month", "left")
     return found
 

@@ -9,60 +9,126 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.times import ntz_literal
 from tessera.operators import history as H
-from tessera.session import run_dir
-from tessera.sources.tables import append, overwrite, read_table
+from tessera.session import kept_dir, run_dir
+from tessera.sources.tables import append, overwrite, read_or_empty, read_table
 
 KEY = "order_id"
 IMAGE = ["customer_id", "order_date", "status"]
 
 
-def save_month_states(changes: DataFrame, path: str, key: str = KEY) -> DataFrame:
-    """Save, for each month, the last change of every ``key`` up to its end; return all of them.
+def month_states(changes: DataFrame, last_month: datetime.date, key: str = KEY,
+                 first_month: datetime.date | None = None) -> DataFrame:
+    """For each month up to ``last_month``: the last change of every ``key`` up to its end.
 
-    The months run from the first to the last with changes. All states come from one pass: the
+    The months start with the first changes, or with ``first_month``. All states come from one pass: the
     changes of a key are reduced to one per month, and each holds until the next.
     """
     month = F.trunc(F.to_date("_changed_at"), "month").alias("month")
     change = F.struct("_version", H.action_rank(F.col("_action")).alias("rank"),
                       *[c for c in changes.columns if c not in (key, "_version")])
     monthly = changes.groupBy(key, month).agg(F.max(change).alias("last"))
-    last_month = changes.agg(F.max(month)).first()[0]
     in_time = Window.partitionBy(key).orderBy("month")
     # A change that arrives with a later month but an earlier version doesn't replace the last one.
     held = monthly.select(
-        key, "month", F.max("last").over(in_time).alias("last"),
+        key, F.greatest("month", F.lit(first_month).cast("date")).alias("month"), F.max("last").over(in_time).alias("last"),
         F.coalesce(F.add_months(F.lead("month").over(in_time), -1), F.lit(last_month)).alias("until"))
-    states = held.select(
+    return held.where("month <= until").select(
         F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"), key, "last.*").drop("rank")
-    states.repartition("month", F.pmod(F.xxhash64(key), F.lit(64))).write.mode("overwrite").partitionBy(
-        "month").parquet(path)
+
+
+def _last_month(changes: DataFrame) -> datetime.date | None:
+    return changes.agg(F.trunc(F.to_date(F.max("_changed_at")), "month")).first()[0]
+
+
+def _save_states(states: DataFrame, path: str, key: str, mode: str) -> None:
+    states.repartition("month", F.pmod(F.xxhash64(key), F.lit(64))).write.mode(mode).partitionBy("month").parquet(path)
+
+
+def save_month_states(changes: DataFrame, path: str, key: str = KEY) -> DataFrame:
+    """Save the states of all months at ``path``, the last one so far included; return them."""
+    _save_states(month_states(changes, _last_month(changes), key), path, key, "overwrite")
     return read_states(changes.sparkSession, path, changes)
 
 
+def extend_month_states(changes: DataFrame, path: str, key: str = KEY) -> None:
+    """Add the states of the months completed since the last run to those at ``path``.
+
+    A month is complete when the feed has changes of a later one; what arrives for it after that is not
+    in its state. Only the last saved state and the changes after it are read.
+    """
+    last = _last_month(changes)
+    if last is None:
+        return
+    complete = _next_month(last, -1)
+    saved = read_or_empty(changes.sparkSession, path, _state_schema(changes))
+    newest = saved.agg(F.max("month")).first()[0]
+    if newest is None:
+        states = month_states(changes.where(_since(last, before=True)), complete, key)
+    elif newest < complete:
+        rows = changes.where(_since(_next_month(newest)) & _since(last, before=True)).unionByName(
+            saved.where(F.col("month") == F.lit(newest)).drop("month"))
+        states = month_states(rows, complete, key, _next_month(newest))
+    else:
+        return
+    _save_states(states, path, key, "append")
+
+
+def _next_month(month: datetime.date, step: int = 1) -> datetime.date:
+    years, index = divmod(month.year * 12 + month.month - 1 + step, 12)
+    return datetime.date(years, index + 1, 1)
+
+
+def _since(month: datetime.date, before: bool = False) -> Column:
+    start = ntz_literal(datetime.datetime(month.year, month.month, 1))
+    return F.col("_changed_at") < start if before else F.col("_changed_at") >= start
+
+
+def _state_schema(changes: DataFrame) -> str:
+    return f"{changes.schema.simpleString()[7:-1]}, month date".replace(":", " ")
+
+
 def read_states(spark: SparkSession, path: str, changes: DataFrame) -> DataFrame:
     """The saved states under ``path``, as change rows with their ``month``."""
-    return spark.read.schema(f"{changes.schema.simpleString()[7:-1]}, month date".replace(":", " ")).parquet(path)
+    return spark.read.schema(_state_schema(changes)).parquet(path)
 
 
 def state_at(changes: DataFrame, path: str, instant: datetime.datetime, key: str = KEY,
              columns: list[str] = IMAGE) -> DataFrame:
     """The table as it stood at ``instant``: the nearest saved state, and only the changes after it."""
     this_month = instant.date().replace(day=1)
-    saved = read_states(changes.sparkSession, path, changes)
+    saved = read_or_empty(changes.sparkSession, path, _state_schema(changes))
     nearest = saved.where(F.col("month") < F.lit(this_month)).agg(F.max("month")).first()[0]
     rows = changes.where(F.col("_changed_at") <= ntz_literal(instant))
     if nearest is not None:
-        after = (nearest.replace(day=28) + datetime.timedelta(days=4)).replace(day=1)
-        rows = rows.where(F.col("_changed_at") >= ntz_literal(datetime.datetime(after.year, after.month, 1)))
+        rows = rows.where(_since(_next_month(nearest)))
         rows = rows.unionByName(saved.where(F.col("month") == F.lit(nearest)).drop("month"))
     return H.replay(rows, key, columns).drop("_version")
 
 
+ORDERS_AT_SQL = """
+WITH c AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _version DESC, _action DESC) AS rn
+  FROM order_changes WHERE _changed_at <= TIMESTAMP '2025-07-15 12:00:00')
+SELECT order_id, customer_id, order_date, status FROM c WHERE rn = 1 AND _action = 'INSERT'
+"""
+
+
+def orders_at(spark: SparkSession, folder: str,
+              instant: datetime.datetime = datetime.datetime(2025, 7, 15, 12)) -> DataFrame:
+    """The tracked orders as they stood at ``instant``.
+
+    Each run first saves the states of the months completed since the last one.
+    """
+    changes, path = read_table(spark, folder, "order_changes"), f"{kept_dir(spark, folder)}/order_month_states"
+    extend_month_states(changes, path)
+    return state_at(changes, path, instant)
+
+
 def backlog(states: DataFrame) -> DataFrame:
     """Per month end and status: orders, and the date of the oldest."""
     return states.where(F.col("_action") == H.INSERT).groupBy(

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.money import TOTAL_TYPE, exact_sum, line_amount, line_total
 from tessera.functions.text import full_name
-from tessera.sources.tables import read_table
+from tessera.session import run_dir
+from tessera.sources.tables import overwrite, read_table
 
 
 def _items(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,7 +479,8 @@ def top_basket_pairs(items: DataFrame, k: int = 100, seed_products: int = 16) ->
     Baskets are only expanded into pairs of frequent products, and the
     scalars that reach the driver are ``t`` and the order count.
     """
-    baskets = items.select("order_id", "product_id").distinct()
+    baskets = overwrite(items.select("order_id", "product_id").distinct(),
+                        f"{run_dir(items.sparkSession, 'basket_pairs')}/baskets")     # read by every count
     support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     products, size = support.count(), max(seed_products, 2)
     while True:
@@ -492,7 +494,7 @@ def top_basket_pairs(items: DataFrame, k: int = 100, seed_products: int = 16) ->
     floor = kth["t"] if kth["n"] >= k else 1
     frequent = support.where(F.col("n") >= floor).select("product_id")
     pairs = _pair_counts(baskets.join(frequent, "product_id", "left_semi"))
-    total_orders = items.select("order_id").distinct().count()
+    total_orders = baskets.select("order_id").distinct().count()
     return pairs.orderBy(F.desc("orders"), F.asc("product_a"), F.asc("product_b")).limit(k).select(
         "product_a", "product_b", "orders",
         (F.col("orders") / F.lit(float(total_orders) if total_orders else None)).alias("support"))

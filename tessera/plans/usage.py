@@ -8,12 +8,14 @@ Both logs may deliver a row twice; copies share their id (``query_id``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import statement_fingerprint
+from tessera.operators.medians import lower_medians
 from tessera.operators.sequence import with_running_sum
-from tessera.sources.tables import read_table
+from tessera.session import run_dir
+from tessera.sources.tables import overwrite, read_table
 
 MIB = 1024 * 1024
 GIB = 1024 * 1024 * 1024
@@ -166,21 +168,6 @@ def query_fingerprint_top(spark: SparkSession, folder: str, k: int = 20) -> Data
 # --- medians, outliers, percentiles ------------------------------------------
 
 
-def lower_medians(values: DataFrame, group: str, value: str) -> DataFrame:
-    """Exact lower median (element ceil(n/2) ascending) of ``value`` per ``group``.
-
-    Values are first counted per (group, value), so the ordered running count
-    spans distinct values, not rows; elapsed times come in 10 ms steps and
-    repeat a lot.
-    """
-    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("_cum", F.sum("_c").over(w)).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy(group)))
-    return ranked.where(F.col("_cum") >= F.ceil(F.col("_n") / 2)).groupBy(group).agg(
-        F.min(value).alias("median"))
-
-
 SLOW_QUERY_OUTLIERS_SQL = """
 WITH d AS (
   SELECT DISTINCT * FROM query_history
@@ -195,11 +182,18 @@ FROM d JOIN m USING (warehouse_name) WHERE d.total_elapsed_time > 10 * m.med
 
 
 def slow_query_outliers(spark: SparkSession, folder: str, factor: int = 10) -> DataFrame:
+    """Successful statements that took over ``factor`` times their warehouse's median.
+
+    Both sides are saved first: the size of the medians is then known, and Spark sends them to the statements
+    instead of gathering a busy warehouse in one task.
+    """
+    base = run_dir(spark, "slow_query_outliers")
     done = distinct_statements(_statements(spark, folder)).where(
         (F.col("execution_status") == "SUCCESS") & F.col("total_elapsed_time").isNotNull()
         & F.col("warehouse_name").isNotNull()).select(
         "query_id", "warehouse_name", "total_elapsed_time")
-    medians = lower_medians(done, "warehouse_name", "total_elapsed_time")
+    done = overwrite(done, f"{base}/statements")
+    medians = overwrite(lower_medians(done, "warehouse_name", "total_elapsed_time"), f"{base}/medians")
     return done.join(medians, "warehouse_name").where(
         F.col("total_elapsed_time") > F.col("median") * factor).select(
         "query_id", "warehouse_name", "total_elapsed_time",

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -51,11 +52,14 @@ def shared_dir(spark: SparkSession) -> str:
     setting, fixed once the context starts), a folder under
     ``spark.sql.warehouse.dir`` is used and registered with
     ``SparkContext.setCheckpointDir``, so RDD checkpoints and the tables
-    written here end up in the same place.
+    written here end up in the same place. Executors on other machines would each write to their
+    own disk, so a cluster needs the setting unless its warehouse is on shared storage.
     """
     current = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, "") or ""
     if not current.strip():
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and urlsplit(warehouse).scheme in ("", "file"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share; {warehouse} is local")
         current = warehouse.rstrip("/") + "/_tessera_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)

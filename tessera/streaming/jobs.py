@@ -8,7 +8,7 @@ result table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,41 +47,61 @@ def customer_change_log_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- hourly failed statements ------------------------------------------------------
 
+STATEMENT_SCHEMA = ("query_id bigint, warehouse_name string, start_time timestamp_ntz, failed boolean, "
+                    "month date, batch bigint")
 HOURLY_SCHEMA = ("warehouse_name string, window_start timestamp_ntz, failed bigint, "
-                 "queries bigint")
+                 "queries bigint, month date")
 
 
 def hourly_statement_counts(statements: DataFrame) -> DataFrame:
-    """Streaming counts of distinct statements and failures per warehouse-hour.
-
-    Copies are removed by ``query_id`` with streaming de-duplication; windows
-    have no watermark, so rows arriving in any order still count in their
-    hour.
-    """
+    """Distinct statements and failures per warehouse-hour, with the ``month`` of the hour."""
     return statements.dropDuplicates(["query_id"]).groupBy(
-        "warehouse_name", F.window("start_time", "1 hour")).agg(
-        F.count_if(F.col("execution_status") == "FAIL").alias("failed"),
-        F.count(F.lit(1)).alias("queries")).select(
-        "warehouse_name", F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-        "failed", "queries")
+        "month", "warehouse_name", F.window("start_time", "1 hour")).agg(
+        F.count_if("failed").alias("failed"), F.count(F.lit(1)).alias("queries")).select(
+        "warehouse_name", F.col("window.start").cast("timestamp_ntz").alias("window_start"), "failed", "queries", "month")
 
 
-def start_hourly_failures(statements: DataFrame, result_path: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``result_path`` equal to the counts so far (rewritten per batch)."""
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
-    return (hourly_statement_counts(statements).writeStream.outputMode("complete")
-            .foreachBatch(write).option("checkpointLocation", checkpoint)
+def _hourly_batch(base: str):
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select("query_id", "warehouse_name", "start_time",
+                            F.coalesce(F.col("execution_status") == "FAIL", F.lit(False)).alias("failed"),
+                            F.trunc(F.to_date("start_time"), "month").alias("month"), F.lit(number).cast("bigint").alias("batch"))
+        written = Observation()
+        _replace_months(rows.observe(written, F.collect_set("month").alias("months")), f"{base}/statements", "month", "batch")
+        months = [f"{base}/statements/month={m}" for m in written.get["months"]]
+        if months:
+            kept = spark.read.schema(STATEMENT_SCHEMA).option("basePath", f"{base}/statements").parquet(*months)
+            _replace_months(hourly_statement_counts(kept), f"{base}/counts", "month")
+    return write
+
+
+def _replace_months(rows: DataFrame, path: str, *parts: str) -> None:
+    """Write ``rows`` in place of what their own partitions hold."""
+    rows.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *parts).parquet(path)
+
+
+def start_hourly_failures(statements: DataFrame, base: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the counts under ``base`` equal to the statements so far.
+
+    A copy of a statement may arrive at any time, so each batch adds its statements to a table
+    partitioned by month, and only the months that it touched are counted again. No state is
+    kept in memory, and a batch that is run again replaces what it wrote.
+    """
+    return (statements.writeStream.foreachBatch(_hourly_batch(base)).option("checkpointLocation", f"{base}/checkpoint")
             .trigger(**(trigger or {"processingTime": "1 minute"})).start())
 
 
+def read_hourly_failures(spark: SparkSession, base: str) -> DataFrame:
+    """The warehouse-hours with at least one failed statement."""
+    return read_or_empty(spark, f"{base}/counts", HOURLY_SCHEMA).where(F.col("failed") > 0).drop("month")
+
+
 def hourly_failed_queries_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "hourly_failed_queries")
-    query = start_hourly_failures(table_stream(spark, folder, "query_history"),
-                                  f"{base}/counts", f"{base}/checkpoint", {"availableNow": True})
-    query.awaitTermination()
-    return read_or_empty(spark, f"{base}/counts", HOURLY_SCHEMA).where(F.col("failed") > 0)
+    start_hourly_failures(table_stream(spark, folder, "query_history"), base, {"availableNow": True}).awaitTermination()
+    return read_hourly_failures(spark, base)
 
 
 # --- contact file ingest ---------------------------------------------------------

@@ -16,6 +16,7 @@ from tessera.streaming import netted
 from tessera.streaming.sources import table_stream
 
 JOBS = [(orderstates.order_backlog, orderstates.ORDER_BACKLOG_SQL),
+        (orderstates.orders_at, orderstates.ORDERS_AT_SQL),
         (orderstates.order_feed_repair, orderstates.ORDER_FEED_REPAIR_SQL),
         (netted.customer_netted_change_log, netted.CUSTOMER_NETTED_CHANGE_LOG_SQL),
         (webshop.web_order_intake, webshop.WEB_ORDER_INTAKE_SQL),
@@ -42,6 +43,16 @@ def test_a_later_instant_needs_only_later_changes(spark, sf, scratch):
     assert ">= 2025-04-01" in plan and "= 2025-03-01)]" in plan     # filters of the two scans
 
 
+def test_states_added_month_by_month_equal_those_of_one_pass(spark, sf, scratch):
+    changes = read_table(spark, sf, "order_changes").dropDuplicates(["order_id", "_version", "_action"])
+    orderstates.extend_month_states(changes.where("false"), f"{scratch}/grown")
+    for until in ("2024-05-20", "2024-06-02", "2024-06-30", "2025-02-11", "2027-01-01"):
+        orderstates.extend_month_states(changes.where(f"_changed_at < '{until}'"), f"{scratch}/grown")
+    whole = orderstates.save_month_states(changes, f"{scratch}/whole")
+    grown = orderstates.read_states(spark, f"{scratch}/grown", changes)
+    assert rows_of(grown) == rows_of(whole.where("month < '2025-12-01'"))
+
+
 def test_repairing_a_repaired_feed_restores_nothing(spark, sf, scratch):
     changes, orders = read_table(spark, sf, "order_changes"), read_table(spark, sf, "shop_orders")
     first = orderstates.repair_feed(changes, orders, f"{scratch}/1")

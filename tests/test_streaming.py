@@ -92,7 +92,7 @@ def test_table_stream_reads_single_file_table(spark, sf):
 def test_hourly_counts_survive_restarts_and_out_of_order_arrivals(spark, sf, scratch):
     from tests.compare import duckdb_rows
     log = spark.read.parquet(f"{sf}/query_history.parquet")
-    incoming, result, checkpoint = f"{scratch}/statements", f"{scratch}/counts", f"{scratch}/ck"
+    incoming, saved = f"{scratch}/incoming", f"{scratch}/saved"
     # Newest statements first, then the oldest, then the middle; copies may
     # land in different pieces.
     pieces = [log.where(F.col("start_time") >= "2025-06-01"),
@@ -102,8 +102,8 @@ def test_hourly_counts_survive_restarts_and_out_of_order_arrivals(spark, sf, scr
     for i, piece in enumerate(pieces):
         _arrive(piece, incoming, i)
         stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true").parquet(incoming)
-        J.start_hourly_failures(stream, result, checkpoint, {"availableNow": True}).awaitTermination()
-    got = rows_of(spark.read.parquet(result).where(F.col("failed") > 0))
+        J.start_hourly_failures(stream, saved, {"availableNow": True}).awaitTermination()
+    got = rows_of(J.read_hourly_failures(spark, saved))
     assert got == duckdb_rows(sf, J.HOURLY_FAILED_QUERIES_STREAM_SQL)
 
 
