@@ -27,8 +27,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Streaming de-duplication keeps one entry per id; RocksDB keeps that
-    # state on local disk instead of the executor heap.
+    # The netted change log keeps a state for every customer; RocksDB keeps
+    # these on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
