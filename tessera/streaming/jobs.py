@@ -63,6 +63,8 @@ def hourly_statement_counts(statements: DataFrame) -> DataFrame:
 
 def _hourly_batch(base: str):
     def write(batch: DataFrame, number: int) -> None:
+        if batch.isEmpty():
+            return
         spark = batch.sparkSession
         rows = batch.select("query_id", "warehouse_name", "start_time",
                             F.coalesce(F.col("execution_status") == "FAIL", F.lit(False)).alias("failed"),
@@ -70,9 +72,8 @@ def _hourly_batch(base: str):
         written = Observation()
         _replace_months(rows.observe(written, F.collect_set("month").alias("months")), f"{base}/statements", "month", "batch")
         months = [f"{base}/statements/month={m}" for m in written.get["months"]]
-        if months:
-            kept = spark.read.schema(STATEMENT_SCHEMA).option("basePath", f"{base}/statements").parquet(*months)
-            _replace_months(hourly_statement_counts(kept), f"{base}/counts", "month")
+        kept = spark.read.schema(STATEMENT_SCHEMA).option("basePath", f"{base}/statements").parquet(*months)
+        _replace_months(hourly_statement_counts(kept), f"{base}/counts", "month")
     return write
 
 

@@ -125,3 +125,11 @@ def test_quota_alerts_survive_a_stop_between_their_two_writes(spark, scratch, mo
     write(batch, 0)
     assert spark.read.parquet(f"{scratch}/usage").count() == 2
     assert len(J.read_alerts(spark, scratch).collect()) == 2
+
+
+def test_hourly_counts_of_an_empty_log(spark, sf, scratch):
+    log = spark.read.parquet(f"{sf}/query_history.parquet")
+    log.where("false").write.parquet(f"{scratch}/incoming")
+    stream = spark.readStream.schema(log.schema).parquet(f"{scratch}/incoming")
+    J.start_hourly_failures(stream, f"{scratch}/saved", {"availableNow": True}).awaitTermination()
+    assert J.read_hourly_failures(spark, f"{scratch}/saved").collect() == []
