@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,16 @@ def test_only_whole_json_texts_are_accepted(spark):
     assert [r.k for r in bad.collect()] == [3]
 
 
+def test_elements_are_handed_on_in_small_batches():
+    # Made-up bodies: one large task gets many of them in one batch.
+    body = "[" + ",".join(['{"id":7,"name":"%s"}' % ("x" * 980)] * 100) + "]"
+    batch = pa.RecordBatch.from_pydict({"k": list(range(202)), "body": [body] * 200 + ["[1", "[]"]})
+    found = list(D.split_rows(iter([batch])))
+    assert max(b.nbytes for b in found) < 1.1 * D.HANDED_ON < batch.nbytes / 5
+    rows = [r for b in found for r in b.to_pylist()]
+    assert [(r["k"], r["element_index"]) for r in rows] == [(k, i) for k in range(200) for i in range(100)] + [(200, None)]
+
+
 def test_users_table_keeps_earlier_upserts(spark, scratch):
     def user(key, name):
         return spark.createDataFrame([(key, None, 1, 0, name, None, None, None)], A.USERS_SCHEMA)
