@@ -10,11 +10,14 @@ values.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import email_domain, email_key, strip_whitespace
 from tessera.operators.components import connected_components, star_edges
+from tessera.operators.parts import in_parts
 from tessera.sources.tables import read_table
 
 _TRIM_WS = "trim(email, ' ' || chr(9) || chr(13) || chr(10))"
@@ -250,33 +253,37 @@ UNION ALL SELECT 'order_items', 'product_id', product_id, 'ORPHAN', count(*)
 """
 
 
+def _value_counts(table: DataFrame, column: str, rows: int) -> DataFrame:
+    """(key_value, row_count) of a foreign key. A value has up to 16 rows, as a frequent one is counted in several tasks."""
+    values = table.where(F.col(column).isNotNull()).select(
+        F.col(column).cast("bigint").alias("key_value"), (F.spark_partition_id() % 16).alias("slice"))
+    return in_parts(values, rows, "key_value", "slice").groupBy("key_value", "slice").agg(
+        F.count(F.lit(1)).alias("row_count")).drop("slice")
+
+
 def key_violations_of(tables: dict[str, DataFrame]) -> DataFrame:
     """Duplicate primary keys and orphan foreign keys, one row per key value.
 
-    Orphans are counted per child value before the anti-join, so the join
-    carries one row per distinct value instead of one per child row.
+    The values of a primary key and of the foreign keys that refer to it are counted
+    side by side: a value with several primary rows is a duplicate, one
+    without any is an orphan. All counts are taken in parts of bounded size.
     """
-    parts = []
+    rows = {name: table.count() for name, table in tables.items()}
+    found = []
     for table, column in PRIMARY_KEYS:
-        parts.append(
-            tables[table].where(F.col(column).isNotNull()).groupBy(column)
-            .agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                    F.col(column).cast("bigint").alias("key_value"),
-                    F.lit("DUPLICATE").alias("violation"), "row_count"))
-    for child, column, parent, parent_column in FOREIGN_KEYS:
-        per_value = tables[child].where(F.col(column).isNotNull()).groupBy(
-            F.col(column).alias("key_value")).agg(F.count(F.lit(1)).alias("row_count"))
-        parents = tables[parent].select(F.col(parent_column).alias("key_value"))
-        parts.append(
-            per_value.join(parents, "key_value", "left_anti")
-            .select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-                    F.col("key_value").cast("bigint"), F.lit("ORPHAN").alias("violation"),
-                    "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        children = [(c, name) for c, name, parent, key in FOREIGN_KEYS if (parent, key) == (table, column)]
+        values = tables[table].where(F.col(column).isNotNull()).select(
+            F.col(column).cast("bigint").alias("key_value"), F.lit(1).cast("bigint").alias("row_count"), F.lit(0).alias("source"))
+        for source, (child, name) in enumerate(children, 1):
+            values = values.unionByName(_value_counts(tables[child], name, rows[child]).withColumn("source", F.lit(source)))
+        counts = in_parts(values, rows[table] + sum(rows[c] for c, _ in children), "key_value").groupBy("key_value").agg(*[
+            F.sum(F.when(F.col("source") == i, F.col("row_count")).otherwise(0)).alias(f"n{i}") for i in range(len(children) + 1)])
+        kinds = [F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "key_value",
+                          F.lit("ORPHAN" if i else "DUPLICATE").alias("violation"),
+                          F.when(F.col("n0") == 0 if i else F.col("n0") > 1, F.col(f"n{i}")).alias("row_count"))
+                 for i, (t, c) in enumerate([(table, column), *children])]
+        found.append(counts.where("n0 != 1").select(F.inline(F.array(*kinds))).where("row_count > 0"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import parts
 from tessera.operators import rules as R
 from tessera.plans import customers as C
 from tessera.plans import quality as Q
@@ -278,3 +279,19 @@ def test_audit_history_compares_runs_of_one_table(spark):
         "records_passed long, records_rejected long, status string")
     got = {r[0]: tuple(r)[7:] for r in Q.audit_history(log).collect()}
     assert got == {1: (None,) * 4, 2: (None,) * 4, 3: (1, 2, None, -1), 4: (3, 0, None, 2)}
+
+
+def test_key_values_are_counted_in_parts_that_follow_the_tables(spark, monkeypatch):
+    # Made-up tables: customer 1 comes twice and has orders, customer 3 only has orders.
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 50)
+    tables = {
+        "customers": spark.createDataFrame([(1,), (1,), (2,), (None,)], "customer_id int"),
+        "products": spark.range(5).toDF("product_id"),
+        "shop_orders": spark.range(100).selectExpr("id AS order_id", "IF(id < 90, 1, IF(id < 99, 3, NULL)) AS customer_id"),
+        "order_items": spark.range(400).selectExpr("id AS order_item_id", "id div 4 + 1 AS order_id", "id % 5 AS product_id")}
+    found = C.key_violations_of(tables)
+    assert sorted(map(tuple, found.collect())) == [
+        ("customers", "customer_id", 1, "DUPLICATE", 2), ("order_items", "order_id", 100, "ORPHAN", 4),
+        ("shop_orders", "customer_id", 3, "ORPHAN", 9)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ENSURE_REQUIREMENTS" not in plan and plan.count("REPARTITION_BY_NUM") >= 7
