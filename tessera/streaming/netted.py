@@ -1,84 +1,58 @@
 """Draining a change feed into a log of each month's net effect.
 
-Every customer has a state of its own in the stream: the last change before the log
-starts and the last one of each month since. That is all that is needed to tell
-what a month did to the customer in the end, so a customer that came and went in the same month
+Each batch saves the last change of every customer and month in it, and of every
+customer before the log starts. That is all that is needed to tell what a month did to
+the customer in the end, so a customer that came and went in the same month
 leaves no trace. Changes may arrive in any order and in batches of any size: each
 batch writes the months that it may have changed anew, as one revision per customer
 and month, and the log consists of the last revisions. The stream's checkpoint keeps
-its position and the states, and a batch that is run again replaces what it wrote.
+its position, and a batch that is run again replaces what it wrote.
 """
 
 from __future__ import annotations
 
-import datetime
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.session import kept_dir
-from tessera.sources.tables import append, read_or_empty
+from tessera.sources.tables import append, overwrite, read_or_empty
 from tessera.streaming.sources import table_stream
 
 KEY = "customer_id"
 IMAGE = ["first_name", "last_name", "email", "signup_date"]
-BEFORE = ""                 # in place of a month: what predates the log
-REVISION = (f"{KEY} bigint, month date, rows_read bigint, "
-            + ", ".join(f"{side}_{c} string" for side in ("old", "new") for c in IMAGE)
-            + ", deleted boolean, inserted boolean")
-SCHEMA = REVISION + ", revision bigint"
+# The month is NULL for what predates the log. Of two changes with the same version, the INSERT (rank 1) is the last.
+CHANGE = f"struct<_version: bigint, rank: int, image: struct<{', '.join(f'{c}: string' for c in IMAGE)}>>"
+CHANGES_SCHEMA = f"{KEY} bigint, month date, rows_read bigint, last {CHANGE}"
+SCHEMA = (f"{KEY} bigint, month date, rows_read bigint, "
+          + ", ".join(f"{side}_{c} string" for side in ("old", "new") for c in IMAGE)
+          + ", deleted boolean, inserted boolean, revision bigint")
 AUDIT_SCHEMA = "month date, records_read bigint, records_logged bigint, run_timestamp timestamp_ntz"
 
 
-def net_months(months: dict[str, list], since: str) -> Iterator[tuple]:
-    """(month, rows read, old image, new image) of each month from ``since`` on; None for no customer.
-
-    ``months`` gives the last change of each month as [rows read, version, rank, image];
-    rank 1 is an INSERT.
-    """
-    last = [0, 0, []]
-    for month in sorted(months):
-        read, *change = months[month]
-        old, last = last, max(last, change, key=lambda c: c[:2])
-        if month != BEFORE and month >= since:
-            yield month, read, (old[2] if old[1] else None), (last[2] if last[1] else None)
-
-
-def _net(after_version: int):
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        months = json.loads(state.get[0]) if state.exists else {}
-        since = "9999"
-        for frame in frames:
-            for version, month, rank, *image in frame.itertuples(index=False, name=None):
-                month = BEFORE if version <= after_version else month
-                since = min(since, month)
-                image = [None if v is None or v != v else v for v in image]
-                read, *last = months.get(month, [0, -1, 0, []])
-                months[month] = [read + 1, *max(last, [int(version), int(rank), image], key=lambda c: c[:2])]
-        state.update((json.dumps(months),))
-        rows = []
-        for month, read, old, new in net_months(months, since):
-            same = old == new
-            rows.append((key[0], datetime.date.fromisoformat(month), read, *(old or [None] * len(IMAGE)),
-                         *(new or [None] * len(IMAGE)), old is not None and not same, new is not None and not same))
-        if rows:
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in REVISION.split(", ")])
-    return update
-
-
-def net_revisions(changes: DataFrame, after_version: int) -> DataFrame:
-    """The streaming revisions of ``changes`` (a streaming frame of change rows)."""
-    rows = changes.select(
-        KEY, "_version", F.date_format(F.trunc(F.to_date("_changed_at"), "month"), "yyyy-MM-dd").alias("month"),
-        F.when(F.col("_action") == "INSERT", 1).otherwise(0).alias("rank"), *[F.col(c).cast("string") for c in IMAGE])
-    # The function gets the columns without the key.
-    return rows.groupBy(KEY).applyInPandasWithState(
-        lambda key, frames, state: _net(after_version)(key, (f.drop(columns=KEY) for f in frames), state),
-        REVISION, "changes string", "update", GroupStateTimeout.NoTimeout)
+def last_changes(changes: DataFrame, after_version: int) -> DataFrame:
+    """Rows read and the last change, per customer and month."""
+    month = F.when(F.col("_version") > after_version, F.trunc(F.to_date("_changed_at"), "month"))
+    rank = F.when(F.col("_action") == "INSERT", 1).otherwise(0)
+    image = F.struct(*[F.col(c).cast("string").alias(c) for c in IMAGE])
+    return changes.groupBy(KEY, month.alias("month")).agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.max(F.struct(F.col("_version").cast("bigint").alias("_version"), rank.alias("rank"), image.alias("image"))).alias("last"))
+
+
+def net_revisions(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The months that ``new`` changes may have changed, given ``earlier`` ones; both as :func:`last_changes` gives them."""
+    known = earlier.join(new.select(F.col(KEY).alias("_key")).distinct(), F.col(KEY).eqNullSafe(F.col("_key")), "left_semi")
+    months = new.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False))).groupBy(KEY, "month").agg(
+        F.sum("rows_read").alias("rows_read"), F.max("last").alias("last"), F.max("is_new").alias("is_new"))
+    upto = Window.partitionBy(KEY).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(KEY).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    sides = months.select(KEY, "month", "rows_read", F.max("last").over(before).alias("old"),
+                          F.max("last").over(upto).alias("new"), F.max("is_new").over(upto).alias("changed"))
+    old, new_image = (F.when(F.col(f"{side}.rank") == 1, F.col(f"{side}.image")) for side in ("old", "new"))
+    return sides.where("changed AND month IS NOT NULL").select(KEY, "month", "rows_read", old.alias("old"), new_image.alias("new")).select(
+        KEY, "month", "rows_read", *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("old", "new") for c in IMAGE],
+        (F.col("old").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).alias("deleted"),
+        (F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).alias("inserted"))
 
 
 def drain_netted(changes: DataFrame, saved: str, after_version: int) -> DataFrame:
@@ -87,12 +61,15 @@ def drain_netted(changes: DataFrame, saved: str, after_version: int) -> DataFram
     Each run that finds something new appends one audit row per month that it changed.
     """
     def write(batch: DataFrame, number: int) -> None:
-        batch.withColumn("revision", F.lit(number).cast("bigint")).write.mode("overwrite").parquet(
+        new = overwrite(last_changes(batch, after_version), f"{saved}/changes/batch={number}")
+        earlier = read_or_empty(batch.sparkSession, f"{saved}/changes", CHANGES_SCHEMA + ", batch bigint").where(
+            F.col("batch") < number).drop("batch")
+        net_revisions(new, earlier).withColumn("revision", F.lit(number).cast("bigint")).write.mode("overwrite").parquet(
             f"{saved}/revisions/batch={number}")
 
     spark = changes.sparkSession
     before = read_or_empty(spark, f"{saved}/revisions", SCHEMA).agg(F.max("revision")).first()[0]
-    net_revisions(changes, after_version).writeStream.outputMode("update").foreachBatch(write).option(
+    changes.writeStream.foreachBatch(write).option(
         "checkpointLocation", f"{saved}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     last = last_revisions(spark, saved)
     changed = last.groupBy("month").agg(
@@ -144,4 +121,4 @@ SELECT month, customer_id, n.first_name, n.last_name, n.email, n.signup_date, 'I
 def customer_netted_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's net changes of customers since version 50 of the feed."""
     return drain_netted(table_stream(spark, folder, "customer_changes"),
-                        f"{kept_dir(spark, folder)}/customer_netted_change_log", 50)
+                        f"{kept_dir(spark, folder)}/customer_net_changes", 50)

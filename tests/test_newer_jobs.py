@@ -5,6 +5,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import duckdb_rows, rows_of, same_rows
 from tessera.operators import history
@@ -92,6 +93,22 @@ def test_netted_log_does_not_depend_on_batches_or_order(spark, scratch):
     assert logs[0] == duckdb_rows_of_folder(f"{scratch}/customer_changes.parquet", netted.CUSTOMER_NETTED_CHANGE_LOG_SQL)
 
 
+def test_a_late_change_nets_later_months_of_its_customer_anew(spark):
+    # Made-up changes: customer 1 gets another name in March, and a late row says that it went in February.
+    def changes(*rows):
+        return netted.last_changes(spark.createDataFrame(
+            [(key, name, None, None, None, version, datetime.datetime(2024, month, 5), action) for key, name, version, month, action in rows],
+            "customer_id long, first_name string, last_name string, email string, signup_date date, _version long, "
+            "_changed_at timestamp_ntz, _action string"), 50)
+
+    earlier = changes((1, "a", 50, 1, "INSERT"), (1, "b", 70, 3, "INSERT"), (2, "c", 71, 3, "INSERT"))
+    first = netted.net_revisions(earlier, earlier.limit(0))
+    again = netted.net_revisions(changes((1, "a", 60, 2, "DELETE")), earlier)
+    columns = ["customer_id", F.month("month"), "old_first_name", "new_first_name", "deleted", "inserted"]
+    assert sorted(map(tuple, first.select(*columns).collect())) == [(1, 3, "a", "b", True, True), (2, 3, None, "c", False, True)]
+    assert sorted(map(tuple, again.select(*columns).collect())) == [(1, 2, "a", None, True, False), (1, 3, None, "b", False, True)]
+
+
 def duckdb_rows_of_folder(path, sql):
     return duckdb_rows(os.path.dirname(path), sql.replace("customer_changes", f"'{path}/*.parquet'"))
 
