@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.money import TOTAL_TYPE, exact_sum, line_amount, line_total
 from tessera.functions.text import full_name
+from tessera.operators.parts import in_parts
 from tessera.session import run_dir
 from tessera.sources.tables import overwrite, read_table
 
@@ -456,11 +457,15 @@ FROM p ORDER BY orders DESC, product_a, product_b LIMIT 100
 """
 
 
-def _pair_counts(baskets: DataFrame) -> DataFrame:
+def _pairs(baskets: DataFrame, rows: int) -> DataFrame:
+    baskets = in_parts(baskets, rows, "order_id")
     a = baskets.select("order_id", F.col("product_id").alias("product_a"))
     b = baskets.select("order_id", F.col("product_id").alias("product_b"))
-    return a.join(b, "order_id").where(F.col("product_a") < F.col("product_b")) \
-        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    return a.join(b, "order_id").where(F.col("product_a") < F.col("product_b")).select("product_a", "product_b")
+
+
+def _pair_counts(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def top_basket_pairs(items: DataFrame, k: int = 100, seed_products: int = 16) -> DataFrame:
@@ -479,13 +484,14 @@ def top_basket_pairs(items: DataFrame, k: int = 100, seed_products: int = 16) ->
     Baskets are only expanded into pairs of frequent products, and the
     scalars that reach the driver are ``t`` and the order count.
     """
-    baskets = overwrite(items.select("order_id", "product_id").distinct(),
+    rows = items.count()
+    baskets = overwrite(in_parts(items.select("order_id", "product_id"), rows, "order_id", "product_id").distinct(),
                         f"{run_dir(items.sparkSession, 'basket_pairs')}/baskets")     # read by every count
     support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     products, size = support.count(), max(seed_products, 2)
     while True:
         seed = support.orderBy(F.desc("n"), F.asc("product_id")).limit(size).select("product_id")
-        best = _pair_counts(baskets.join(seed, "product_id", "left_semi")).orderBy(F.desc("orders")).limit(k)
+        best = _pair_counts(_pairs(baskets.join(seed, "product_id", "left_semi"), rows)).orderBy(F.desc("orders")).limit(k)
         kth = best.agg(F.count(F.lit(1)).alias("n"), F.min("orders").alias("t")).first()
         if kth["n"] >= k or size >= products:
             break
@@ -493,8 +499,10 @@ def top_basket_pairs(items: DataFrame, k: int = 100, seed_products: int = 16) ->
     # With fewer than k pairs in all baskets together, every pair counts.
     floor = kth["t"] if kth["n"] >= k else 1
     frequent = support.where(F.col("n") >= floor).select("product_id")
-    pairs = _pair_counts(baskets.join(frequent, "product_id", "left_semi"))
-    total_orders = baskets.select("order_id").distinct().count()
+    if rows // floor <= 1_000_000:      # no more products can be that frequent; a shuffle would sort the rows of product 1 in one task
+        frequent = F.broadcast(frequent)
+    pairs = _pair_counts(in_parts(_pairs(baskets.join(frequent, "product_id", "left_semi"), rows), rows, "product_a", "product_b"))
+    total_orders = in_parts(baskets.select("order_id"), rows, "order_id").distinct().count()
     return pairs.orderBy(F.desc("orders"), F.asc("product_a"), F.asc("product_b")).limit(k).select(
         "product_a", "product_b", "orders",
         (F.col("orders") / F.lit(float(total_orders) if total_orders else None)).alias("support"))

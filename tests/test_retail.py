@@ -1,7 +1,9 @@
+import re
 from decimal import Decimal
 
 import pytest
 
+from tessera.operators import parts
 from tessera.plans import retail
 from tests.compare import same_rows
 
@@ -57,6 +59,16 @@ def test_ties_break_by_smaller_ids(spark):
     assert pairs == [(1, 2, 1), (1, 3, 1)]
 
 
+def test_baskets_and_pairs_are_counted_in_parts_that_follow_the_table(spark, monkeypatch):
+    # Made-up baskets of three neighbouring products.
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 50)
+    items = spark.range(600).selectExpr("id AS order_item_id", "id div 3 AS order_id", "id % 3 + (id div 3) % 7 AS product_id")
+    found = retail.top_basket_pairs(items, k=5)
+    assert [tuple(r)[:3] for r in found.collect()] == [(1, 2, 58), (2, 3, 58), (3, 4, 58), (4, 5, 57), (5, 6, 56)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(product_a#\d+L, product_b#\d+L, 13\), REPARTITION_BY_NUM", plan)
+
+
 @pytest.fixture()
 def small_shop(spark, scratch):
     # Made-up tables: order 10 has two lines, order 11 an unknown customer, order 12 no line.
