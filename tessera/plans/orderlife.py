@@ -38,7 +38,8 @@ def order_change_history(spark: SparkSession, folder: str,
     log = f"{base}/order_changes"
     cancel_old_open_orders(read_table(spark, folder, "shop_orders"), datetime.date(2024, 7, 1), version,
                            f"{base}/shop_orders", log, changed_at)
-    changes = recorded.unionByName(spark.read.parquet(log).select(*CHANGE_COLUMNS))
+    # With its schema given, a log without rows can be read, too: no order may have been cancelled.
+    changes = recorded.unionByName(spark.read.schema(recorded.schema).parquet(log).select(*CHANGE_COLUMNS))
     return H.image_intervals(changes, "order_id", ORDER_COLUMNS[1:])
 
 
